@@ -16,9 +16,14 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Partition column of a checked write: "passed" or the name of the broken rule.
+CHECK_COLUMN = "check"
+PASSED = "passed"
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by the session's checkpoint setting.
@@ -41,6 +46,11 @@ def scratch_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A fresh, never used folder path under the shared folder."""
+    return f"{scratch_root(spark)}/relata/{label}-{uuid.uuid4().hex[:12]}"
+
+
 class TableStore:
     """Named tables kept as numbered Parquet versions under one root folder."""
 
@@ -49,11 +59,13 @@ class TableStore:
         self.root = root.rstrip("/")
         self._version: dict[str, int] = {}
         self._schema: dict[str, T.StructType] = {}
+        self._data: dict[tuple[str, int], str | None] = {}
+        self._checked: dict[tuple[str, int], str] = {}
 
     @classmethod
     def for_job(cls, spark: SparkSession, job: str) -> "TableStore":
         """A store in a fresh folder of its own for one run of ``job``."""
-        return cls(spark, f"{scratch_root(spark)}/relata/{job}-{uuid.uuid4().hex[:12]}")
+        return cls(spark, new_folder(spark, job))
 
     def path(self, name: str, version: int | None = None) -> str:
         v = self._version[name] if version is None else version
@@ -62,27 +74,46 @@ class TableStore:
     def versions(self, name: str) -> int:
         return self._version.get(name, 0)
 
+    def schema(self, name: str) -> T.StructType:
+        return self._schema[name]
+
     def read(self, name: str, version: int | None = None) -> DataFrame:
-        return self.spark.read.schema(self._schema[name]).parquet(self.path(name, version))
+        v = self._version[name] if version is None else version
+        location = self._data[(name, v)]
+        if location is None:
+            return self.spark.createDataFrame([], self._schema[name])
+        return self.spark.read.schema(self._schema[name]).parquet(location)
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return it read back."""
+    def _next(self, name: str, df: DataFrame) -> tuple[int, str]:
         version = self._version.get(name, 0) + 1
-        df.write.mode("errorifexists").parquet(self.path(name, version))
+        return version, self.path(name, version)
+
+    def _publish(self, name: str, version: int, schema: T.StructType, location: str | None) -> None:
         self._version[name] = version
-        self._schema[name] = df.schema
+        self._schema[name] = schema
+        self._data[(name, version)] = location
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version of ``name`` and return it read back."""
+        version, path = self._next(name, df)
+        df.write.mode("errorifexists").parquet(path)
+        self._publish(name, version, df.schema, path)
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add the rows of ``df`` to the current version of ``name``.
 
-        Columns are matched by name; the table's schema does not change.
+        Columns are matched by name and cast to the table's types; the
+        schema does not change.
         """
         if name not in self._version:
             return self.write(name, df)
+        location = self._data[(name, self._version[name])]
+        if location is None:
+            return self.write(name, df)
         target = self._schema[name]
-        df.select([df[f.name].cast(f.dataType) for f in target.fields]).write.mode("append").parquet(
-            self.path(name)
+        df.select([df[f.name].cast(f.dataType).alias(f.name) for f in target.fields]).write.mode("append").parquet(
+            location
         )
         return self.read(name)
 
@@ -91,6 +122,37 @@ class TableStore:
         empty = self.spark.createDataFrame([], self._schema[name])
         return self.write(name, empty)
 
+    def write_checked(
+        self, name: str, df: DataFrame, failed_rule: Column, columns: list[str] | None = None
+    ) -> dict[str, int]:
+        """Write clean rows as ``name`` and keep failing rows as its quarantine, in one pass.
+
+        ``failed_rule`` names the first rule a row breaks, NULL if none.  The
+        rows are written once, partitioned by a ``check`` column whose value
+        is ``passed`` or the rule; the clean table is the ``passed``
+        partition and :meth:`quarantine` reads the rest.  Only ``columns``
+        (default: all) are written.  Returns the number of rows per check
+        value.
+        """
+        columns = columns or df.columns
+        version, path = self._next(name, df)
+        checked = df.select(*columns, F.coalesce(failed_rule, F.lit(PASSED)).alias(CHECK_COLUMN))
+        checked.write.mode("errorifexists").partitionBy(CHECK_COLUMN).parquet(path)
+        counts = {
+            r[CHECK_COLUMN]: r["count"]
+            for r in self.spark.read.parquet(path).groupBy(CHECK_COLUMN).count().collect()
+        }
+        clean = f"{path}/{CHECK_COLUMN}={PASSED}" if counts.get(PASSED) else None
+        self._publish(name, version, df.select(*columns).schema, clean)
+        self._checked[(name, version)] = path
+        return counts
+
+    def quarantine(self, name: str) -> DataFrame:
+        """Rows of the last checked write of ``name`` that broke a rule, with ``check``."""
+        path = self._checked[(name, self._version[name])]
+        schema = T.StructType(self._schema[name].fields + [T.StructField(CHECK_COLUMN, T.StringType())])
+        return self.spark.read.schema(schema).parquet(path).where(F.col(CHECK_COLUMN) != PASSED)
+
 
 def materialize(spark: SparkSession, df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` to the shared folder and return it read back.
@@ -98,6 +160,6 @@ def materialize(spark: SparkSession, df: DataFrame, label: str = "stage") -> Dat
     Used where a plan is read twice or holds values that must not be
     recomputed differently (such as row tags), and to cut long lineage.
     """
-    path = f"{scratch_root(spark)}/relata/stage-{label}-{uuid.uuid4().hex[:12]}"
+    path = new_folder(spark, f"stage-{label}")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
