@@ -84,18 +84,25 @@ def predicate_violations(df: DataFrame, predicate: Column) -> DataFrame:
     return df.where(~predicate)
 
 
-def reference_values(df: DataFrame, table: str, spec: TableSpec, parent: str) -> DataFrame:
-    """Distinct non-NULL referencing values of ``table`` per column, with row counts.
+def reference_values(df: DataFrame, table: str, spec: TableSpec) -> DataFrame:
+    """Distinct non-NULL referencing values of ``table``, per reference, with row counts.
 
-    All references of the table to ``parent`` are read in one scan and
-    counted per value, so the later anti-join sees one row per value.
+    Every reference of the table is read in the same scan and counted per
+    value (combined map-side), so later joins see one row per value:
+    (parent, table_name, column_name, value, _rows).
     """
-    refs = [r for r in spec.references if r.parent == parent]
     pairs = F.explode(
-        F.array(*[F.struct(F.lit(r.column).alias("column_name"), F.col(r.column).alias("value")) for r in refs])
+        F.array(
+            *[
+                F.struct(
+                    F.lit(r.parent).alias("parent"), F.lit(r.column).alias("column_name"), F.col(r.column).alias("value")
+                )
+                for r in spec.references
+            ]
+        )
     )
-    exploded = df.select(pairs.alias("_p")).select("_p.column_name", "_p.value").where(F.col("value").isNotNull())
-    return exploded.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_rows")).withColumn(
+    exploded = df.select(pairs.alias("_p")).select("_p.*").where(F.col("value").isNotNull())
+    return exploded.groupBy("parent", "column_name", "value").agg(F.count(F.lit(1)).alias("_rows")).withColumn(
         "table_name", F.lit(table)
     )
 
@@ -103,23 +110,26 @@ def reference_values(df: DataFrame, table: str, spec: TableSpec, parent: str) ->
 def orphan_counts(spark: SparkSession, tables: dict[str, DataFrame], specs: dict[str, TableSpec]) -> DataFrame:
     """Rows per declared reference whose non-NULL value matches no parent row.
 
-    One row per reference, zeros included: (table_name, column_name, orphans).
+    One scan per child table for all its references, and one anti-join of
+    all referencing values against all parent keys, both keyed by (parent,
+    value).  One row per reference, zeros included: (table_name,
+    column_name, orphans).
     """
     declared = [(name, r) for name, spec in specs.items() for r in spec.references if name in tables]
-    found = []
-    for parent in sorted({r.parent for _, r in declared}):
-        parent_col = next(r.parent_column for _, r in declared if r.parent == parent)
-        keys = tables[parent].select(F.col(parent_col).alias("value"))
-        values = union_all(
-            [
-                reference_values(tables[name], name, specs[name], parent)
-                for name in specs
-                if name in tables and any(r.parent == parent for r in specs[name].references)
-            ]
-        )
-        found.append(values.join(keys, "value", "left_anti").groupBy("table_name", "column_name").agg(F.sum("_rows").alias("orphans")))
+    values = union_all(
+        [reference_values(tables[name], name, specs[name]) for name in specs if name in tables and specs[name].references]
+    )
+    parents = sorted({(r.parent, r.parent_column) for _, r in declared})
+    keys = union_all(
+        [tables[p].select(F.lit(p).alias("parent"), F.col(c).alias("value")) for p, c in parents]
+    )
+    found = (
+        values.join(keys, ["parent", "value"], "left_anti")
+        .groupBy("table_name", "column_name")
+        .agg(F.sum("_rows").alias("orphans"))
+    )
     listing = spark.createDataFrame([(n, r.column) for n, r in declared], "table_name string, column_name string")
-    return listing.join(union_all(found), ["table_name", "column_name"], "left").select(
+    return listing.join(found, ["table_name", "column_name"], "left").select(
         "table_name", "column_name", F.coalesce(F.col("orphans"), F.lit(0)).cast("bigint").alias("orphans")
     )
 

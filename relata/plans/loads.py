@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relata.concurrency import run_each
 from relata.functions.dates import strip_space
 from relata.functions.text import email_key, prefix_key
 from relata.operators import rewrites
@@ -54,61 +55,67 @@ def _load(store: TableStore, table: str, raw: DataFrame, prepared: DataFrame, ru
     return _report_row(table, read, counts)
 
 
-def social_tables(spark: SparkSession, data_dir: str, store: TableStore) -> list[tuple]:
+def social_tables(spark: SparkSession, data_dir: str, store: TableStore, workers: int = 4) -> list[tuple]:
     raw = {t: read_table(spark, data_dir, t) for t in ("users", "profiles", "messages", "media", "likes", "friend_requests")}
     user_ids = raw["users"].select("id")
     media_ids = raw["media"].select("id")
-    report = []
-
-    users = later_duplicates(raw["users"], email_key(F.col("email")), "id", "_dup_email")
-    users = later_duplicates(users, F.col("phone"), "id", "_dup_phone")
-    report.append(_load(store, "users", raw["users"], users,
-                        [("duplicate_email", F.col("_dup_email")), ("duplicate_phone", F.col("_dup_phone"))],
-                        raw["users"].columns))
-
-    profiles = with_known(raw["profiles"], "user_id", user_ids, "_user_ok")
-    profiles = with_known(profiles, "photo_id", media_ids, "_photo_ok")
-    gender = F.upper(strip_space(F.col("gender")))
-    report.append(_load(store, "profiles", raw["profiles"], profiles, [
-        ("unknown_user", ~F.col("_user_ok")),
-        ("unknown_photo", ~F.col("_photo_ok")),
-        ("gender_domain", F.col("gender").isNotNull() & ~gender.isin(list(GENDERS))),
-    ], raw["profiles"].columns))
-
-    # Copies of a message share its id, so hashing the id collapses them.
-    messages = raw["messages"].dropDuplicates(["id"])
-    messages = with_known(messages, "from_user_id", user_ids, "_from_ok")
-    messages = with_known(messages, "to_user_id", user_ids, "_to_ok")
-    report.append(_load(store, "messages", raw["messages"], messages,
-                        [("unknown_sender", ~F.col("_from_ok")), ("unknown_recipient", ~F.col("_to_ok"))],
-                        raw["messages"].columns))
-
-    media = with_known(raw["media"], "user_id", user_ids, "_owner_ok")
-    report.append(_load(store, "media", raw["media"], media, [
-        ("unknown_owner", ~F.col("_owner_ok")),
-        ("metadata_json", F.col("metadata").isNotNull() & F.try_parse_json(F.col("metadata")).isNull()),
-    ], raw["media"].columns))
-
-    likes = with_known(raw["likes"], "user_id", user_ids, "_user_ok")
-    likes = with_known(likes, "media_id", media_ids, "_media_ok")
-    report.append(_load(store, "likes", raw["likes"], likes,
-                        [("unknown_user", ~F.col("_user_ok")), ("unknown_media", ~F.col("_media_ok"))],
-                        raw["likes"].columns))
-
-    pair = ["initiator_user_id", "target_user_id"]
-    requests = rewrites.newest_per_key(
-        raw["friend_requests"], pair, [F.coalesce(F.col("updated_at"), F.col("requested_at")), F.col("status")]
-    ).select(*raw["friend_requests"].columns)
-    requests = with_known(requests, "initiator_user_id", user_ids, "_from_ok")
-    requests = with_known(requests, "target_user_id", user_ids, "_to_ok")
-    status = F.lower(strip_space(F.col("status")))
-    report.append(_load(store, "friend_requests", raw["friend_requests"], requests, [
-        ("unknown_initiator", ~F.col("_from_ok")),
-        ("unknown_target", ~F.col("_to_ok")),
-        ("status_domain", F.col("status").isNotNull() & ~status.isin(list(REQUEST_STATUSES))),
-        ("self_request", F.col("initiator_user_id") == F.col("target_user_id")),
-    ], raw["friend_requests"].columns))
-    return report
+
+    def users() -> tuple:
+        flagged = later_duplicates(raw["users"], email_key(F.col("email")), "id", "_dup_email")
+        flagged = later_duplicates(flagged, F.col("phone"), "id", "_dup_phone")
+        return _load(store, "users", raw["users"], flagged,
+                     [("duplicate_email", F.col("_dup_email")), ("duplicate_phone", F.col("_dup_phone"))],
+                     raw["users"].columns)
+
+    def profiles() -> tuple:
+        flagged = with_known(raw["profiles"], "user_id", user_ids, "_user_ok")
+        flagged = with_known(flagged, "photo_id", media_ids, "_photo_ok")
+        gender = F.upper(strip_space(F.col("gender")))
+        return _load(store, "profiles", raw["profiles"], flagged, [
+            ("unknown_user", ~F.col("_user_ok")),
+            ("unknown_photo", ~F.col("_photo_ok")),
+            ("gender_domain", F.col("gender").isNotNull() & ~gender.isin(list(GENDERS))),
+        ], raw["profiles"].columns)
+
+    def messages() -> tuple:
+        # Copies of a message share its id, so hashing the id collapses them.
+        flagged = raw["messages"].dropDuplicates(["id"])
+        flagged = with_known(flagged, "from_user_id", user_ids, "_from_ok")
+        flagged = with_known(flagged, "to_user_id", user_ids, "_to_ok")
+        return _load(store, "messages", raw["messages"], flagged,
+                     [("unknown_sender", ~F.col("_from_ok")), ("unknown_recipient", ~F.col("_to_ok"))],
+                     raw["messages"].columns)
+
+    def media() -> tuple:
+        flagged = with_known(raw["media"], "user_id", user_ids, "_owner_ok")
+        return _load(store, "media", raw["media"], flagged, [
+            ("unknown_owner", ~F.col("_owner_ok")),
+            ("metadata_json", F.col("metadata").isNotNull() & F.try_parse_json(F.col("metadata")).isNull()),
+        ], raw["media"].columns)
+
+    def likes() -> tuple:
+        flagged = with_known(raw["likes"], "user_id", user_ids, "_user_ok")
+        flagged = with_known(flagged, "media_id", media_ids, "_media_ok")
+        return _load(store, "likes", raw["likes"], flagged,
+                     [("unknown_user", ~F.col("_user_ok")), ("unknown_media", ~F.col("_media_ok"))],
+                     raw["likes"].columns)
+
+    def friend_requests() -> tuple:
+        pair = ["initiator_user_id", "target_user_id"]
+        newest = rewrites.newest_per_key(
+            raw["friend_requests"], pair, [F.coalesce(F.col("updated_at"), F.col("requested_at")), F.col("status")]
+        ).select(*raw["friend_requests"].columns)
+        flagged = with_known(newest, "initiator_user_id", user_ids, "_from_ok")
+        flagged = with_known(flagged, "target_user_id", user_ids, "_to_ok")
+        status = F.lower(strip_space(F.col("status")))
+        return _load(store, "friend_requests", raw["friend_requests"], flagged, [
+            ("unknown_initiator", ~F.col("_from_ok")),
+            ("unknown_target", ~F.col("_to_ok")),
+            ("status_domain", F.col("status").isNotNull() & ~status.isin(list(REQUEST_STATUSES))),
+            ("self_request", F.col("initiator_user_id") == F.col("target_user_id")),
+        ], raw["friend_requests"].columns)
+
+    return run_each(lambda job: job(), [users, profiles, messages, media, likes, friend_requests], workers)
 
 
 def social_load(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -124,20 +131,19 @@ def _negative(*columns: str) -> list[tuple[str, Column]]:
     return [(f"negative_{c}", F.col(c) < 0) for c in columns]
 
 
-def shop_tables(spark: SparkSession, data_dir: str, store: TableStore) -> list[tuple]:
+def shop_tables(spark: SparkSession, data_dir: str, store: TableStore, workers: int = 4) -> list[tuple]:
     raw = {t: read_table(spark, data_dir, t) for t in ("catalogs", "products", "storehouses_products", "shop_orders")}
-    report = []
     catalogs = later_duplicates(raw["catalogs"], prefix_key(F.col("name")), "id", "_dup_prefix")
-    report.append(_load(store, "catalogs", raw["catalogs"], catalogs,
-                        [("name_prefix_duplicate", F.col("_dup_prefix"))], raw["catalogs"].columns))
-    report.append(_load(store, "products", raw["products"], raw["products"],
-                        [("all_null_text", rewrites.all_null(["name", "description"]))]
-                        + _negative("price", "catalog_id"), raw["products"].columns))
-    report.append(_load(store, "storehouses_products", raw["storehouses_products"], raw["storehouses_products"],
-                        _negative("storehouse_id", "product_id", "value"), raw["storehouses_products"].columns))
-    report.append(_load(store, "shop_orders", raw["shop_orders"], raw["shop_orders"],
-                        _negative("user_id"), raw["shop_orders"].columns))
-    return report
+    jobs = [
+        ("catalogs", catalogs, [("name_prefix_duplicate", F.col("_dup_prefix"))]),
+        ("products", raw["products"],
+         [("all_null_text", rewrites.all_null(["name", "description"]))] + _negative("price", "catalog_id")),
+        ("storehouses_products", raw["storehouses_products"], _negative("storehouse_id", "product_id", "value")),
+        ("shop_orders", raw["shop_orders"], _negative("user_id")),
+    ]
+    return run_each(
+        lambda job: _load(store, job[0], raw[job[0]], job[1], job[2], raw[job[0]].columns), jobs, workers
+    )
 
 
 def shop_load(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:

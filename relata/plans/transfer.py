@@ -12,20 +12,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relata.concurrency import run_each
 from relata.sources import catalog
 from relata.sources.specs import SITE_TABLES, SPECS
 from relata.sources.store import new_folder
 from relata.sources.tables import read_table
 
 
-def build_namespace(spark: SparkSession, data_dir: str, namespace: str = "site", tables=SITE_TABLES) -> None:
+def build_namespace(
+    spark: SparkSession, data_dir: str, namespace: str = "site", tables=SITE_TABLES, workers: int = 4
+) -> None:
     """Drop and recreate ``namespace`` with one typed, commented table per site table."""
     catalog.recreate_namespace(spark, namespace, "Social network, shop and chess club of one site")
-    for name in tables:
+
+    def create(name: str) -> None:
         spec = SPECS[name]
         qualified = catalog.create_table(spark, namespace, name, spec.schema, spec.comment)
         catalog.load_table(read_table(spark, data_dir, name), qualified)
 
+    run_each(create, tables, workers)
+
 
 def describe_tables(spark: SparkSession, data_dir: str, namespace: str = "site") -> DataFrame:
     """Create the site namespace and describe each table's columns as rows."""
@@ -73,7 +79,7 @@ def compare_tables(before: DataFrame, after: DataFrame) -> tuple[int, int, bool,
 
 
 def dump_restore(
-    spark: SparkSession, data_dir: str, namespace: str = "site_restore", tables=SITE_TABLES
+    spark: SparkSession, data_dir: str, namespace: str = "site_restore", tables=SITE_TABLES, workers: int = 4
 ) -> DataFrame:
     """Copy every table to files, restore them into ``namespace`` and compare.
 
@@ -82,14 +88,16 @@ def dump_restore(
     """
     dump = new_folder(spark, "dump")
     catalog.recreate_namespace(spark, namespace, "Restored copy of the site tables")
-    report = []
-    for name in tables:
+
+    def copy(name: str) -> tuple:
         source = read_table(spark, data_dir, name)
         source.write.mode("errorifexists").parquet(f"{dump}/{name}")
         files = spark.read.parquet(f"{dump}/{name}")
         qualified = catalog.create_table(spark, namespace, name, files.schema, SPECS[name].comment)
         catalog.load_table(files, qualified)
-        report.append((name, *compare_tables(source, spark.table(qualified))))
+        return (name, *compare_tables(source, spark.table(qualified)))
+
+    report = run_each(copy, tables, workers)
     return spark.createDataFrame(
         report, "table_name string, rows_before bigint, rows_after bigint, same_schema boolean, same_rows boolean"
     )
