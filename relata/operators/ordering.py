@@ -54,14 +54,24 @@ def number_rows(
     )
 
 
+# Above this many rows a top-k no longer fits one task's memory and is
+# ranked across range partitions instead.
+TOP_K_IN_ONE_TASK = 100_000
+
+
 def top_k_distinct(df: DataFrame, key: str, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` after rows with equal ``key`` collapse.
 
-    Rows sharing ``key`` must be copies of each other.  Instead of
-    de-duplicating the whole table, take a bounded top-m (a per-partition
-    top-m and a merge of those), and widen m only if copies left fewer than
-    ``k`` distinct keys in it.  Every pass handles at most m rows per task.
+    Rows sharing ``key`` must be copies of each other, and ``order`` must end
+    with ``key``.  Instead of de-duplicating the whole table, take a bounded
+    top-m (a per-partition top-m and a merge of those), and widen m only if
+    copies left fewer than ``k`` distinct keys in it.  Every pass handles at
+    most m rows per task.  For very large ``k`` the rows are de-duplicated
+    and numbered across range partitions, and the first ``k`` kept.
     """
+    if k > TOP_K_IN_ONE_TASK:
+        ranked = number_rows(df.dropDuplicates([key]), order, "_rank")
+        return ranked.where(F.col("_rank") <= k).drop("_rank")
     m = k + max(16, k // 8)
     while True:
         candidates = df.orderBy(*order).limit(m)
@@ -70,7 +80,9 @@ def top_k_distinct(df: DataFrame, key: str, order: list[Column], k: int) -> Data
         ).first()
         if stats["keys"] >= k or stats["rows"] < m:
             break
-        m *= 2
+        m = min(2 * m, TOP_K_IN_ONE_TASK)
+        if m == TOP_K_IN_ONE_TASK:
+            return top_k_distinct(df, key, order, TOP_K_IN_ONE_TASK + 1).orderBy(*order).limit(k)
     return candidates.dropDuplicates([key]).orderBy(*order).limit(k)
 
 

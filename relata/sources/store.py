@@ -1,11 +1,14 @@
 """Versioned Parquet tables in the cluster's shared folder.
 
 Parquet files cannot be updated in place, so every change to a table is
-written as a new version folder and readers are pointed at the newest one.
-Nothing is ever deleted: a failed job leaves the previous version current, and
-a rerun simply adds a version.  Writing a result and reading it back also cuts
-the lineage of a long plan, so a lost executor only recomputes from the last
-written table.
+written as new files and published as a new version: the list of data
+folders (segments) a reader scans.  A rewrite publishes one new segment; an
+append publishes the previous segments plus one new segment, so appending
+never rewrites old data and readers of the previous version never see a
+half-written append.  Nothing is ever deleted: a failed job leaves the
+previous version current, and a rerun simply adds a version.  Writing a
+result and reading it back also cuts the lineage of a long plan, so a lost
+executor only recomputes from the last written table.
 
 All folders live under the session's checkpoint directory
 (``spark.checkpoint.dir``), which a cluster points at shared storage.
@@ -59,7 +62,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self._version: dict[str, int] = {}
         self._schema: dict[str, T.StructType] = {}
-        self._data: dict[tuple[str, int], str | None] = {}
+        self._data: dict[tuple[str, int], tuple[str, ...]] = {}
         self._checked: dict[tuple[str, int], str] = {}
 
     @classmethod
@@ -77,50 +80,54 @@ class TableStore:
     def schema(self, name: str) -> T.StructType:
         return self._schema[name]
 
-    def read(self, name: str, version: int | None = None) -> DataFrame:
+    def segments(self, name: str, version: int | None = None) -> tuple[str, ...]:
+        """The data folders making up a version of ``name``."""
         v = self._version[name] if version is None else version
-        location = self._data[(name, v)]
-        if location is None:
+        return self._data[(name, v)]
+
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        folders = self.segments(name, version)
+        if not folders:
             return self.spark.createDataFrame([], self._schema[name])
-        return self.spark.read.schema(self._schema[name]).parquet(location)
+        return self.spark.read.schema(self._schema[name]).parquet(*folders)
 
-    def _next(self, name: str, df: DataFrame) -> tuple[int, str]:
+    def _next(self, name: str) -> tuple[int, str]:
         version = self._version.get(name, 0) + 1
         return version, self.path(name, version)
 
-    def _publish(self, name: str, version: int, schema: T.StructType, location: str | None) -> None:
+    def _publish(self, name: str, version: int, schema: T.StructType, folders: tuple[str, ...]) -> None:
         self._version[name] = version
         self._schema[name] = schema
-        self._data[(name, version)] = location
+        self._data[(name, version)] = folders
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it read back."""
-        version, path = self._next(name, df)
+        version, path = self._next(name)
         df.write.mode("errorifexists").parquet(path)
-        self._publish(name, version, df.schema, path)
+        self._publish(name, version, df.schema, (path,))
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add the rows of ``df`` to the current version of ``name``.
+        """Publish a version of ``name`` with the rows of ``df`` added.
 
         Columns are matched by name and cast to the table's types; the
-        schema does not change.
+        schema does not change.  Only the new rows are written.
         """
         if name not in self._version:
             return self.write(name, df)
-        location = self._data[(name, self._version[name])]
-        if location is None:
-            return self.write(name, df)
         target = self._schema[name]
-        df.select([df[f.name].cast(f.dataType).alias(f.name) for f in target.fields]).write.mode("append").parquet(
-            location
-        )
+        version, path = self._next(name)
+        df.select([df[f.name].cast(f.dataType).alias(f.name) for f in target.fields]).write.mode(
+            "errorifexists"
+        ).parquet(path)
+        self._publish(name, version, target, self.segments(name) + (path,))
         return self.read(name)
 
     def truncate(self, name: str) -> DataFrame:
-        """Make an empty version of ``name`` with the same schema."""
-        empty = self.spark.createDataFrame([], self._schema[name])
-        return self.write(name, empty)
+        """Publish an empty version of ``name`` with the same schema; nothing is written."""
+        version, _ = self._next(name)
+        self._publish(name, version, self._schema[name], ())
+        return self.read(name)
 
     def write_checked(
         self, name: str, df: DataFrame, failed_rule: Column, columns: list[str] | None = None
@@ -135,14 +142,14 @@ class TableStore:
         value.
         """
         columns = columns or df.columns
-        version, path = self._next(name, df)
+        version, path = self._next(name)
         checked = df.select(*columns, F.coalesce(failed_rule, F.lit(PASSED)).alias(CHECK_COLUMN))
         checked.write.mode("errorifexists").partitionBy(CHECK_COLUMN).parquet(path)
         counts = {
             r[CHECK_COLUMN]: r["count"]
             for r in self.spark.read.parquet(path).groupBy(CHECK_COLUMN).count().collect()
         }
-        clean = f"{path}/{CHECK_COLUMN}={PASSED}" if counts.get(PASSED) else None
+        clean = (f"{path}/{CHECK_COLUMN}={PASSED}",) if counts.get(PASSED) else ()
         self._publish(name, version, df.select(*columns).schema, clean)
         self._checked[(name, version)] = path
         return counts

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from relata.operators.audit import log_rows
 from relata.plans.audit import AUDITED
 from relata.sources.store import new_folder
-from relata.streaming.sources import table_stream
+from relata.streaming.sources import MAX_FILES_PER_TRIGGER, table_stream
 
 
 def audit_log_stream(streams: dict[str, DataFrame], audited=AUDITED) -> DataFrame:
@@ -38,7 +38,11 @@ def start_log_sink(log: DataFrame, sink: str, checkpoint: str, available_now: bo
 
 
 def run_audit_stream(
-    spark: SparkSession, folder: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None,
+    spark: SparkSession,
+    folder: str,
+    sink: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     pattern: dict[str, str] | None = None,
 ) -> DataFrame:
     """Log all files available now (resuming from ``checkpoint``) and read the log."""

@@ -7,8 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from relata.sources.specs import SPECS
 
 
+# Files taken per micro-batch, so a large backlog is worked off in bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def table_stream(
-    spark: SparkSession, folder: str, name: str, pattern: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    pattern: str | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` as they arrive in ``folder``.
 

@@ -56,3 +56,18 @@ def test_newest_widens_when_copies_fill_the_top(spark):
 def test_calendar_has_every_day(spark, small_dir):
     feb = m.calendar_presence(spark, small_dir, user_id=2, year=2024, month=2)
     assert feb.count() == 29
+
+
+def test_newest_for_large_k_ranks_across_partitions(spark, monkeypatch):
+    import datetime as dt
+
+    from relata.operators import ordering
+
+    monkeypatch.setattr(ordering, "TOP_K_IN_ONE_TASK", 10)
+    base = dt.datetime(2024, 1, 1)
+    # Made-up rows: every message twice, and two without a stamp.
+    rows = [(i, base + dt.timedelta(hours=i)) for i in range(1, 40)] * 2 + [(50, None), (51, None)]
+    df = spark.createDataFrame(rows, "id long, created_at timestamp_ntz")
+    got = sorted(r["id"] for r in m.newest(df, 20).collect())
+    assert got == list(range(20, 40))
+    assert len(m.newest(df, 41).collect()) == 41
