@@ -85,46 +85,51 @@ def predicate_violations(df: DataFrame, predicate: Column) -> DataFrame:
 
 
 def reference_values(df: DataFrame, table: str, spec: TableSpec) -> DataFrame:
-    """Distinct non-NULL referencing values of ``table``, per reference, with row counts.
+    """Non-NULL referencing values of ``table``, one row per reference and row.
 
-    Every reference of the table is read in the same scan and counted per
-    value (combined map-side), so later joins see one row per value:
-    (parent, table_name, column_name, value, _rows).
+    Every reference of the table is read in the same scan:
+    (parent, table_name, column_name, value).
     """
     pairs = F.explode(
         F.array(
             *[
                 F.struct(
-                    F.lit(r.parent).alias("parent"), F.lit(r.column).alias("column_name"), F.col(r.column).alias("value")
+                    F.lit(r.parent).alias("parent"),
+                    F.lit(table).alias("table_name"),
+                    F.lit(r.column).alias("column_name"),
+                    F.col(r.column).alias("value"),
                 )
                 for r in spec.references
             ]
         )
     )
-    exploded = df.select(pairs.alias("_p")).select("_p.*").where(F.col("value").isNotNull())
-    return exploded.groupBy("parent", "column_name", "value").agg(F.count(F.lit(1)).alias("_rows")).withColumn(
-        "table_name", F.lit(table)
-    )
+    return df.select(pairs.alias("_p")).select("_p.*").where(F.col("value").isNotNull())
 
 
 def orphan_counts(spark: SparkSession, tables: dict[str, DataFrame], specs: dict[str, TableSpec]) -> DataFrame:
     """Rows per declared reference whose non-NULL value matches no parent row.
 
-    One scan per child table for all its references, and one anti-join of
-    all referencing values against all parent keys, both keyed by (parent,
-    value).  One row per reference, zeros included: (table_name,
-    column_name, orphans).
+    One scan per child table for all its references; the values of all
+    children are counted per (parent, table, column, value) in one
+    aggregation (combined map-side), and one anti-join against all parent
+    keys, keyed by (parent, value), keeps the orphans.  One row per
+    reference, zeros included: (table_name, column_name, orphans).
     """
     declared = [(name, r) for name, spec in specs.items() for r in spec.references if name in tables]
     values = union_all(
         [reference_values(tables[name], name, specs[name]) for name in specs if name in tables and specs[name].references]
-    )
+    ).groupBy("parent", "table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("_rows"))
     parents = sorted({(r.parent, r.parent_column) for _, r in declared})
     keys = union_all(
         [tables[p].select(F.lit(p).alias("parent"), F.col(c).alias("value")) for p, c in parents]
     )
+    # The condition names the count, so the anti-join stays above the
+    # aggregation and meets one row per distinct value, not every reference.
+    matched = (
+        (values["parent"] == keys["parent"]) & (values["value"] == keys["value"]) & (values["_rows"] > 0)
+    )
     found = (
-        values.join(keys, ["parent", "value"], "left_anti")
+        values.join(keys, matched, "left_anti")
         .groupBy("table_name", "column_name")
         .agg(F.sum("_rows").alias("orphans"))
     )
