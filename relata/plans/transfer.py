@@ -20,7 +20,7 @@ from relata.sources.tables import read_table
 
 
 def build_namespace(
-    spark: SparkSession, data_dir: str, namespace: str = "site", tables=SITE_TABLES, workers: int = 4
+    spark: SparkSession, data_dir: str, namespace: str = "site", tables=SITE_TABLES, workers: int = 8
 ) -> None:
     """Drop and recreate ``namespace`` with one typed, commented table per site table."""
     catalog.recreate_namespace(spark, namespace, "Social network, shop and chess club of one site")
@@ -79,7 +79,7 @@ def compare_tables(before: DataFrame, after: DataFrame) -> tuple[int, int, bool,
 
 
 def dump_restore(
-    spark: SparkSession, data_dir: str, namespace: str = "site_restore", tables=SITE_TABLES, workers: int = 4
+    spark: SparkSession, data_dir: str, namespace: str = "site_restore", tables=SITE_TABLES, workers: int = 8
 ) -> DataFrame:
     """Copy every table to files, restore them into ``namespace`` and compare.
 
