@@ -29,11 +29,12 @@ from relata.sources.tables import read_table
 def with_known(df: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
     """Add boolean ``flag``: true where ``column`` is NULL or matches a key in ``keys``.
 
-    ``keys`` is one column of unique parent keys.  A left join keeps every
-    row; Spark broadcasts the keys when their measured size allows, and
-    splits skewed partitions (a hot parent) otherwise.
+    ``keys`` is one column of parent keys; they are de-duplicated first, since
+    a raw parent table may repeat a key and must not duplicate child rows.  A
+    left join keeps every row; Spark broadcasts the keys when their measured
+    size allows, and splits skewed partitions (a hot parent) otherwise.
     """
-    hits = keys.select(keys.columns[0]).toDF("_key").withColumn("_hit", F.lit(True))
+    hits = keys.select(keys.columns[0]).toDF("_key").distinct().withColumn("_hit", F.lit(True))
     joined = df.join(hits, df[column] == hits["_key"], "left")
     return joined.withColumn(flag, F.col(column).isNull() | F.col("_hit").isNotNull()).drop("_key", "_hit")
 
