@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 FIBONACCI_MAX_N = 92
 
 
-def _fibonacci_table(max_n: int) -> list[int]:
+def fibonacci_table(max_n: int) -> list[int]:
     values = [0, 1]
     while len(values) <= max_n:
         values.append(values[-1] + values[-2])
@@ -23,7 +23,7 @@ def fibonacci(n: Column) -> Column:
     93-element literal array built from the recurrence, so the lookup stays a
     JVM expression.
     """
-    table = F.array(*[F.lit(v).cast("bigint") for v in _fibonacci_table(FIBONACCI_MAX_N)])
+    table = F.array(*[F.lit(v).cast("bigint") for v in fibonacci_table(FIBONACCI_MAX_N)])
     n_long = n.cast("bigint")
     return (
         F.when(n_long.isNull() | (n_long <= 0), F.lit(0).cast("bigint"))
