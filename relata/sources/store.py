@@ -64,6 +64,7 @@ class TableStore:
         self._schema: dict[str, T.StructType] = {}
         self._data: dict[tuple[str, int], tuple[str, ...]] = {}
         self._checked: dict[tuple[str, int], str] = {}
+        self._token: dict[tuple[str, int], str] = {}
 
     @classmethod
     def for_job(cls, spark: SparkSession, job: str) -> "TableStore":
@@ -71,8 +72,12 @@ class TableStore:
         return cls(spark, new_folder(spark, job))
 
     def path(self, name: str, version: int | None = None) -> str:
+        """The folder written for a version; a random token keeps two stores
+        opened on the same root (say, by a rerun) from ever sharing a folder."""
         v = self._version[name] if version is None else version
-        return f"{self.root}/{name}/v{v:04d}"
+        if (name, v) not in self._token:
+            self._token[(name, v)] = uuid.uuid4().hex[:8]
+        return f"{self.root}/{name}/v{v:04d}-{self._token[(name, v)]}"
 
     def versions(self, name: str) -> int:
         return self._version.get(name, 0)

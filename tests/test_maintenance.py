@@ -90,3 +90,16 @@ def test_truncate_keeps_schema(spark, small_dir):
     store.write("t", spark.read.parquet(f"{small_dir}/catalogs.parquet"))
     empty = store.truncate("t")
     assert empty.count() == 0 and empty.dtypes == [("id", "bigint"), ("name", "string")]
+
+
+def test_two_stores_on_one_root_do_not_collide(spark, small_dir):
+    from relata.sources.store import new_folder
+
+    root = new_folder(spark, "shared-root")
+    catalogs = spark.read.parquet(f"{small_dir}/catalogs.parquet")
+    first, second = TableStore(spark, root), TableStore(spark, root)
+    first.write("catalogs", catalogs)
+    again = second.write("catalogs", catalogs.limit(3))
+    assert again.count() == 3 and first.read("catalogs").count() == catalogs.count()
+    appended = second.append("catalogs", catalogs.limit(2))
+    assert appended.count() == 5 and len(second.segments("catalogs")) == 2
