@@ -27,7 +27,7 @@ def build_namespace(
 
     def create(name: str) -> None:
         spec = SPECS[name]
-        qualified = catalog.create_table(spark, namespace, name, spec.schema, spec.comment)
+        qualified = catalog.create_table(spark, namespace, name, spec.schema, spec.comment, spec.column_comments)
         catalog.load_table(read_table(spark, data_dir, name), qualified)
 
     run_each(create, tables, workers)

@@ -62,6 +62,7 @@ class TableSpec:
     references: tuple[Reference, ...] = ()
     domains: tuple[DomainRule, ...] = ()
     defaults: dict = field(default_factory=dict)
+    column_comments: dict = field(default_factory=dict)
 
     @property
     def schema(self) -> T.StructType:
@@ -86,6 +87,7 @@ SPECS: dict[str, TableSpec] = {
              ("password_hash", STR), ("phone", LONG), ("created_at", STR), ("updated_at", STR)),
             "Site accounts; created_at and updated_at arrive as legacy d.m.yyyy H:mm text",
             key=("id",),
+            column_comments={"password_hash": "Never exposed by public views", "created_at": "d.m.yyyy H:mm text"},
             domains=(
                 DomainRule("firstname_len", "firstname", "max_length", limit=50),
                 DomainRule("lastname_len", "lastname", "max_length", limit=50),
@@ -98,6 +100,7 @@ SPECS: dict[str, TableSpec] = {
              ("created_at", STAMP), ("hometown", STR), ("is_active", BOOL)),
             "One profile per account",
             key=("user_id",),
+            column_comments={"gender": "M or W", "is_active": "Defaults to true when omitted"},
             required=("user_id", "is_active"),
             references=(Reference("user_id", "users", cascade=True), Reference("photo_id", "media")),
             domains=(
@@ -189,6 +192,7 @@ SPECS: dict[str, TableSpec] = {
              ("created_at", STAMP)),
             "Chess games; outcome 1 or 2 names the winning seat, 0 a draw, NULL unfinished",
             key=("id",),
+            column_comments={"outcome": "1 first seat won, 2 second seat won, 0 draw, NULL unfinished"},
             required=("user1_id", "user2_id"),
             references=(Reference("user1_id", "users"), Reference("user2_id", "users")),
             domains=(DomainRule("outcome_enum", "outcome", "enum", allowed=GAME_OUTCOMES),),
@@ -199,6 +203,7 @@ SPECS: dict[str, TableSpec] = {
              ("color", BOOL), ("seconds", FLOAT), ("created_at", STAMP)),
             "Moves of chess games with their thinking time",
             key=("id",),
+            column_comments={"seconds": "Thinking time of the move", "color": "True for the first seat"},
             required=("game_id",),
             references=(Reference("game_id", "games"),),
             domains=(DomainRule("seconds_unsigned", "seconds", "non_negative"),),

@@ -35,6 +35,8 @@ def test_describe_tables(spark, data_dir):
     assert_matches(df, data_dir, transfer.DESCRIBE_TABLES_SQL)
     comment = [r for r in spark.sql("DESCRIBE TABLE EXTENDED site.games").collect() if r[0] == "Comment"]
     assert comment and "Chess" in comment[0][1]
+    outcome = [c for c in spark.catalog.listColumns("site.games") if c.name == "outcome"][0]
+    assert outcome.description.startswith("1 first seat won")
     # Rebuilding drops the namespace this session made and creates it again.
     transfer.describe_tables(spark, data_dir)
 
