@@ -20,8 +20,8 @@ from relata.concurrency import run_each
 from relata.functions.dates import strip_space
 from relata.functions.text import email_key, prefix_key
 from relata.operators import rewrites
-from relata.operators.integrity import later_duplicates
-from relata.sources.specs import GAME_OUTCOMES, GENDERS, REQUEST_STATUSES
+from relata.operators.integrity import later_duplicates, violation
+from relata.sources.specs import GAME_OUTCOMES, GENDERS, REQUEST_STATUSES, SPECS
 from relata.sources.store import PASSED, TableStore
 from relata.sources.tables import read_table
 
@@ -128,8 +128,9 @@ def social_load(spark: SparkSession, data_dir: str, store: TableStore | None = N
     )
 
 
-def _negative(*columns: str) -> list[tuple[str, Column]]:
-    return [(f"negative_{c}", F.col(c) < 0) for c in columns]
+def unsigned_rules(table: str) -> list[tuple[str, Column]]:
+    """The declared unsigned columns of ``table`` as (rule, broken) pairs."""
+    return [(r.name, violation(r)) for r in SPECS[table].domains if r.kind == "non_negative"]
 
 
 def shop_tables(spark: SparkSession, data_dir: str, store: TableStore, workers: int = 4) -> list[tuple]:
@@ -138,9 +139,9 @@ def shop_tables(spark: SparkSession, data_dir: str, store: TableStore, workers:
     jobs = [
         ("catalogs", catalogs, [("name_prefix_duplicate", F.col("_dup_prefix"))]),
         ("products", raw["products"],
-         [("all_null_text", rewrites.all_null(["name", "description"]))] + _negative("price", "catalog_id")),
-        ("storehouses_products", raw["storehouses_products"], _negative("storehouse_id", "product_id", "value")),
-        ("shop_orders", raw["shop_orders"], _negative("user_id")),
+         [("all_null_text", rewrites.all_null(["name", "description"]))] + unsigned_rules("products")),
+        ("storehouses_products", raw["storehouses_products"], unsigned_rules("storehouses_products")),
+        ("shop_orders", raw["shop_orders"], unsigned_rules("shop_orders")),
     ]
     return run_each(
         lambda job: _load(store, job[0], raw[job[0]], job[1], job[2], raw[job[0]].columns), jobs, workers
@@ -170,7 +171,7 @@ def chess_tables(spark: SparkSession, data_dir: str, store: TableStore) -> list[
     accepted = store.read("games").select("id")
     moves = with_known(raw["moves"], "game_id", accepted, "_game_ok")
     report.append(_load(store, "moves", raw["moves"], moves,
-                        [("unknown_game", ~F.col("_game_ok")), ("negative_seconds", F.col("seconds") < 0)],
+                        [("unknown_game", ~F.col("_game_ok"))] + unsigned_rules("moves"),
                         raw["moves"].columns))
     return report
 

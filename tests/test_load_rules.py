@@ -67,7 +67,7 @@ def test_shop_rules(spark, site):
     store = TableStore.for_job(spark, "shop_rules")
     report = {r[0]: r[1:4] for r in loads.shop_tables(spark, d, store)}
     assert checks_of(store, "catalogs") == [("name_prefix_duplicate", 2), ("name_prefix_duplicate", 4)]
-    assert checks_of(store, "products") == [("all_null_text", 1), ("negative_catalog_id", 4), ("negative_price", 3)]
+    assert checks_of(store, "products") == [("all_null_text", 1), ("catalog_id_unsigned", 4), ("price_unsigned", 3)]
     assert report["storehouses_products"] == (3, 2, 1) and report["shop_orders"] == (2, 1, 1)
 
 
@@ -81,5 +81,5 @@ def test_chess_rules(spark, site):
     store = TableStore.for_job(spark, "chess_rules")
     report = {r[0]: r[1:4] for r in loads.chess_tables(spark, d, store)}
     assert checks_of(store, "games") == [("outcome_domain", 4), ("unknown_player2", 3)]
-    assert checks_of(store, "moves") == [("negative_seconds", 3), ("unknown_game", 2)]
+    assert checks_of(store, "moves") == [("seconds_unsigned", 3), ("unknown_game", 2)]
     assert report == {"games": (5, 3, 2), "moves": (4, 2, 2)}
