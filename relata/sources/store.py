@@ -150,9 +150,10 @@ class TableStore:
         version, path = self._next(name)
         checked = df.select(*columns, F.coalesce(failed_rule, F.lit(PASSED)).alias(CHECK_COLUMN))
         checked.write.mode("errorifexists").partitionBy(CHECK_COLUMN).parquet(path)
+        with_check = T.StructType(df.select(*columns).schema.fields + [T.StructField(CHECK_COLUMN, T.StringType())])
         counts = {
             r[CHECK_COLUMN]: r["count"]
-            for r in self.spark.read.parquet(path).groupBy(CHECK_COLUMN).count().collect()
+            for r in self.spark.read.schema(with_check).parquet(path).groupBy(CHECK_COLUMN).count().collect()
         }
         clean = (f"{path}/{CHECK_COLUMN}={PASSED}",) if counts.get(PASSED) else ()
         self._publish(name, version, df.select(*columns).schema, clean)
