@@ -82,19 +82,24 @@ def strip_space(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
+# The same layout for Spark's datetime parser: one or two digits for day,
+# month and hour, four for the year, two for the minute.
+LEGACY_STAMP_FORMAT = "d.M.yyyy H:mm"
+
+
 def parse_legacy_stamp(text: Column) -> Column:
     """Read ``d.m.yyyy H:mm`` text as a zone-free timestamp.
 
     Surrounding white space is ignored.  The whole text must match and name a
-    real date and time; anything else, NULL and empty text give NULL.
+    real date and time; anything else, NULL and empty text give NULL.  The
+    shape is checked with a regular expression and the date by the tolerant
+    parser; only text passing both reaches ``to_timestamp_ntz``, which reads
+    the wall-clock time without any time zone.
     """
     clean = strip_space(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(clean, LEGACY_STAMP_PATTERN, i).cast("int")
-
-    parsed = F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), F.lit(0))
-    return F.when(clean.rlike(LEGACY_STAMP_PATTERN), parsed)
+    fmt = F.lit(LEGACY_STAMP_FORMAT)
+    valid = clean.rlike(LEGACY_STAMP_PATTERN) & F.try_to_timestamp(clean, fmt).isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(clean, fmt))
 
 
 def format_stamp(ts: Column, pattern: str = STAMP_TEXT_FORMAT) -> Column:

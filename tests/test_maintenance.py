@@ -103,3 +103,21 @@ def test_two_stores_on_one_root_do_not_collide(spark, small_dir):
     assert again.count() == 3 and first.read("catalogs").count() == catalogs.count()
     appended = second.append("catalogs", catalogs.limit(2))
     assert appended.count() == 5 and len(second.segments("catalogs")) == 2
+
+
+def test_legacy_stamps_ignore_the_session_zone(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from relata.functions.dates import parse_legacy_stamp
+
+    # Made-up stamp that falls in a daylight-saving gap of New York time.
+    df = spark.createDataFrame([("10.3.2024 2:30",), ("29.2.2023 1:00",)], "s string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in df.select(parse_legacy_stamp(F.col("s"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [dt.datetime(2024, 3, 10, 2, 30), None]
