@@ -2,13 +2,14 @@
 
 Every aggregate here is algebraic, so Spark combines rows on the map side
 before the shuffle: a key holding a third of all rows still sends one partial
-row per map task.  Arg-max uses ``min(struct(...))`` rather than a ranking
-window, which would gather a hot group into a single task.
+row per map task.  The arg-max per group is a ``row_number() = 1`` filter,
+which Spark plans with a partial group limit before the shuffle, so it too
+sends at most one row per group and map task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -32,14 +33,16 @@ def top_member_per_group(
 ) -> DataFrame:
     """For each ``group``, the ``member`` with the most rows and that count.
 
-    Ties go to the smallest member.  Two shuffles, both skew-proof: pair
-    counts (combined map-side), then the arg-max as ``min(struct(-count,
-    member))`` (also combined map-side).
+    Ties go to the smallest member.  Pair counts are combined map-side; the
+    pick of the best pair is a ``row_number() = 1`` window, which Spark runs
+    as a partial group limit before the shuffle (each map task keeps one row
+    per group) and a final one after it, so a hot group never gathers in one
+    task.
     """
-    counts = count_by(pairs, [group, member], "_n")
-    best = counts.groupBy(group).agg(F.min(F.struct((-F.col("_n")).alias("neg"), F.col(member).alias("m"))).alias("_b"))
-    return best.select(
-        F.col(group), F.col("_b.m").alias(member), (-F.col("_b.neg")).cast("bigint").alias(count_name)
+    counts = count_by(pairs, [group, member], count_name)
+    rank = Window.partitionBy(group).orderBy(F.desc(count_name), F.asc(member))
+    return counts.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") == 1).select(
+        group, member, count_name
     )
 
 

@@ -40,3 +40,8 @@ def test_filters_reach_the_scan(spark, small_dir, capsys):
 def test_counts_combine_before_the_shuffle(spark, small_dir, capsys):
     plan = _plan(people.top_liking_gender(spark, small_dir), capsys)
     assert "partial_count" in plan
+
+
+def test_best_member_is_limited_before_the_shuffle(spark, small_dir, capsys):
+    plan = _plan(messaging.top_sender_per_recipient(spark, small_dir), capsys)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
