@@ -5,7 +5,9 @@ evaluates every rule of a row in one pass (reference rules as joins against
 the parents' key sets, the rest as column expressions), and writes each
 table once, partitioned into the clean rows and the quarantined rows with
 the first rule they broke.  Each run writes new versions, so a rerun
-replaces the outputs instead of appending to them.
+replaces the outputs instead of appending to them; with ``out_root`` the
+versions are recorded there and a rerun in another process continues from
+them.
 
 The report counts rows read, written, quarantined and (where copies
 collapse) collapsed; the last three always add up to the first.
@@ -39,6 +41,11 @@ def with_known(df: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFr
     return joined.withColumn(flag, F.col(column).isNull() | F.col("_hit").isNotNull()).drop("_key", "_hit")
 
 
+def _output_store(spark: SparkSession, job: str, out_root: str | None) -> TableStore:
+    """The durable store at ``out_root`` (a rerun publishes the next versions), else a fresh one."""
+    return TableStore.open(spark, out_root) if out_root else TableStore.for_job(spark, job)
+
+
 def first_broken(rules: list[tuple[str, Column]]) -> Column:
     """The name of the first rule whose condition is true, else NULL."""
     return F.coalesce(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules])
@@ -119,9 +126,11 @@ def social_tables(spark: SparkSession, data_dir: str, store: TableStore, workers
     return run_each(lambda job: job(), [users, profiles, messages, media, likes, friend_requests], workers)
 
 
-def social_load(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+def social_load(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, out_root: str | None = None
+) -> DataFrame:
     """Load the social tables: keys, references and domains enforced, failures quarantined."""
-    store = store or TableStore.for_job(spark, "social_load")
+    store = store or _output_store(spark, "social_load", out_root)
     return spark.createDataFrame(
         social_tables(spark, data_dir, store),
         "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint, rows_collapsed bigint",
@@ -148,9 +157,11 @@ def shop_tables(spark: SparkSession, data_dir: str, store: TableStore, workers:
     )
 
 
-def shop_load(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+def shop_load(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, out_root: str | None = None
+) -> DataFrame:
     """Load the shop tables: name prefix key, all-NULL guard and unsigned columns enforced."""
-    store = store or TableStore.for_job(spark, "shop_load")
+    store = store or _output_store(spark, "shop_load", out_root)
     report = [row[:4] for row in shop_tables(spark, data_dir, store)]
     return spark.createDataFrame(
         report, "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint"
@@ -176,9 +187,11 @@ def chess_tables(spark: SparkSession, data_dir: str, store: TableStore) -> list[
     return report
 
 
-def chess_load(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+def chess_load(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, out_root: str | None = None
+) -> DataFrame:
     """Load games and moves: player and game references and the outcome domain enforced."""
-    store = store or TableStore.for_job(spark, "chess_load")
+    store = store or _output_store(spark, "chess_load", out_root)
     report = [row[:4] for row in chess_tables(spark, data_dir, store)]
     return spark.createDataFrame(
         report, "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint"

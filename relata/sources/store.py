@@ -16,9 +16,12 @@ All folders live under the session's checkpoint directory
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,12 +57,31 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/relata/{label}-{uuid.uuid4().hex[:12]}"
 
 
+MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("table", T.StringType()),
+        T.StructField("version", T.IntegerType()),
+        T.StructField("folders", T.ArrayType(T.StringType())),
+        T.StructField("schema", T.StringType()),
+        T.StructField("checked", T.StringType()),
+        T.StructField("published_at", T.TimestampNTZType()),
+    ]
+)
+
+
 class TableStore:
-    """Named tables kept as numbered Parquet versions under one root folder."""
+    """Named tables kept as numbered Parquet versions under one root folder.
+
+    A store made with ``durable=True`` (or by :meth:`open`) also appends one
+    manifest row per published version under ``<root>/_manifest``, so a later
+    process can find the newest version of every table; others keep their
+    version pointers in the driver only.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, durable: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.durable = durable
         self._version: dict[str, int] = {}
         self._schema: dict[str, T.StructType] = {}
         self._data: dict[tuple[str, int], tuple[str, ...]] = {}
@@ -71,6 +93,26 @@ class TableStore:
         """A store in a fresh folder of its own for one run of ``job``."""
         return cls(spark, new_folder(spark, job))
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "TableStore":
+        """A durable store at ``root``, continuing from the newest published versions."""
+        store = cls(spark, root, durable=True)
+        try:
+            rows = spark.read.schema(MANIFEST_SCHEMA).json(f"{store.root}/_manifest").collect()
+        except AnalysisException:
+            rows = []
+        newest: dict[str, T.Row] = {}
+        for r in rows:
+            best = newest.get(r["table"])
+            if best is None or (r["version"], r["published_at"]) > (best["version"], best["published_at"]):
+                newest[r["table"]] = r
+        for name, r in newest.items():
+            schema = T.StructType.fromJson(json.loads(r["schema"]))
+            store._publish(name, r["version"], schema, tuple(r["folders"]), record=False)
+            if r["checked"]:
+                store._checked[(name, r["version"])] = r["checked"]
+        return store
+
     def path(self, name: str, version: int | None = None) -> str:
         """The folder written for a version; a random token keeps two stores
         opened on the same root (say, by a rerun) from ever sharing a folder."""
@@ -100,7 +142,20 @@ class TableStore:
         version = self._version.get(name, 0) + 1
         return version, self.path(name, version)
 
-    def _publish(self, name: str, version: int, schema: T.StructType, folders: tuple[str, ...]) -> None:
+    def _publish(
+        self,
+        name: str,
+        version: int,
+        schema: T.StructType,
+        folders: tuple[str, ...],
+        checked: str | None = None,
+        record: bool = True,
+    ) -> None:
+        if self.durable and record:
+            entry = [(name, version, list(folders), schema.json(), checked, dt.datetime.now())]
+            self.spark.createDataFrame(entry, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
+                f"{self.root}/_manifest"
+            )
         self._version[name] = version
         self._schema[name] = schema
         self._data[(name, version)] = folders
@@ -156,8 +211,8 @@ class TableStore:
             for r in self.spark.read.schema(with_check).parquet(path).groupBy(CHECK_COLUMN).count().collect()
         }
         clean = (f"{path}/{CHECK_COLUMN}={PASSED}",) if counts.get(PASSED) else ()
-        self._publish(name, version, df.select(*columns).schema, clean)
         self._checked[(name, version)] = path
+        self._publish(name, version, df.select(*columns).schema, clean, checked=path)
         return counts
 
     def quarantine(self, name: str) -> DataFrame:

@@ -72,3 +72,18 @@ def test_generate_audited_users(spark, small_dir):
     users = store.read("users")
     assert users.count() == 1000 and users.where(F.col("lastname").isNotNull()).count() == 0
     assert users.schema == store.schema("users")
+
+
+def test_rerun_into_one_root_publishes_the_next_version(spark, small_dir):
+    from relata.sources.store import new_folder
+
+    root = new_folder(spark, "load-root")
+    first = loads.chess_load(spark, small_dir, out_root=root).collect()
+    second = loads.chess_load(spark, small_dir, out_root=root).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+    reopened = TableStore.open(spark, root)
+    assert reopened.versions("games") == 2 and reopened.versions("moves") == 2
+    written = {r["table_name"]: r["rows_written"] for r in second}
+    assert reopened.read("games").count() == written["games"]
+    assert reopened.quarantine("moves").count() == [r for r in second if r["table_name"] == "moves"][0]["rows_quarantined"]
+    assert TableStore.open(spark, new_folder(spark, "empty-root")).versions("games") == 0
