@@ -12,7 +12,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from relata.sources.specs import DomainRule, TableSpec
 
@@ -160,7 +159,3 @@ def cascade_keys(child: DataFrame, column: str, key_map: DataFrame, old: str = "
     mapping = key_map.select(F.col(old).alias("_old"), F.col(new).alias("_new"))
     joined = child.join(mapping, child[column] == mapping["_old"], "left")
     return joined.withColumn(column, F.coalesce(F.col("_new"), F.col(column))).drop("_old", "_new")
-
-
-def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

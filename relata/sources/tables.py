@@ -18,7 +18,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Catalyst still prunes columns and pushes filters into the Parquet scan.
     """
     return spark.read.schema(SPECS[name].schema).parquet(table_path(data_dir, name))
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, n) for n in names]
