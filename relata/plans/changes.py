@@ -18,7 +18,7 @@ from relata.operators.audit import log_rows
 from relata.operators.integrity import cascade_keys, union_all
 from relata.operators.ordering import number_rows
 from relata.sources.specs import SPECS
-from relata.sources.store import TableStore
+from relata.sources.store import TableStore, materialize
 
 
 def current_max(df: DataFrame, column: str = "id") -> int:
@@ -178,6 +178,9 @@ def audited_load(
             rejected = rejected | (F.col(ref.column).isNotNull() & F.col(f"_ok_{ref.column}").isNull())
     checked = filled.withColumn("_rejected", rejected)
     checked = checked.drop(*[c for c in checked.columns if c.startswith("_ok_")])
+    # Written once, so the strict check, the rejected rows and the accepted
+    # rows all see the same verdicts without repeating the joins.
+    checked = materialize(store.spark, checked, f"{table}-batch")
     if strict and checked.where(F.col("_rejected")).limit(1).count() > 0:
         raise ValueError(f"{table}: rows of the batch were rejected")
     store.write(f"{table}_rejected", checked.where(F.col("_rejected")).drop("_rejected"))
