@@ -63,7 +63,13 @@ def _load(store: TableStore, table: str, raw: DataFrame, prepared: DataFrame, ru
     return _report_row(table, read, counts)
 
 
-def social_tables(spark: SparkSession, data_dir: str, store: TableStore, workers: int = 4) -> list[tuple]:
+def social_tables(spark: SparkSession, data_dir: str, store: TableStore, workers: int = 6) -> list[tuple]:
+    """Load users, profiles, messages, media, likes and friend requests into ``store``.
+
+    References are checked against the raw parent tables, so the six tables
+    load side by side.  Returns (table, read, written, quarantined,
+    collapsed) per table.
+    """
     raw = {t: read_table(spark, data_dir, t) for t in ("users", "profiles", "messages", "media", "likes", "friend_requests")}
     user_ids = raw["users"].select("id")
     media_ids = raw["media"].select("id")
@@ -143,6 +149,11 @@ def unsigned_rules(table: str) -> list[tuple[str, Column]]:
 
 
 def shop_tables(spark: SparkSession, data_dir: str, store: TableStore, workers: int = 4) -> list[tuple]:
+    """Load catalogs, products, stock and shop orders into ``store``, side by side.
+
+    No reference between these tables is declared, so dangling ids stay.
+    Returns (table, read, written, quarantined, collapsed) per table.
+    """
     raw = {t: read_table(spark, data_dir, t) for t in ("catalogs", "products", "storehouses_products", "shop_orders")}
     catalogs = later_duplicates(raw["catalogs"], prefix_key(F.col("name")), "id", "_dup_prefix")
     jobs = [
@@ -169,6 +180,10 @@ def shop_load(
 
 
 def chess_tables(spark: SparkSession, data_dir: str, store: TableStore) -> list[tuple]:
+    """Load games, then moves against the accepted games, into ``store``.
+
+    Returns (table, read, written, quarantined, collapsed) per table.
+    """
     raw = {t: read_table(spark, data_dir, t) for t in ("games", "moves", "users")}
     user_ids = raw["users"].select("id")
     games = with_known(raw["games"], "user1_id", user_ids, "_p1_ok")
