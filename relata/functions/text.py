@@ -8,20 +8,30 @@ from pyspark.sql import functions as F
 from relata.functions.dates import strip_space
 
 
-def email_key(email: Column) -> Column:
-    """An address trimmed of surrounding white space and lower-cased."""
-    return F.lower(strip_space(email))
+def casefold_key(text: Column, collation: str | None = None) -> Column:
+    """Text for comparison ignoring case; white space counts.
+
+    By default the text is lower-cased, so keys compare and sort by code
+    points.  A Spark collation name instead (``UTF8_LCASE``, or
+    ``UNICODE_CI_AI`` to ignore accents too) compares under that collation.
+    """
+    return F.lower(text) if collation is None else F.collate(text, collation)
+
+
+def plain_text(key: Column, collation: str | None = None) -> Column:
+    """A key as ordinary (binary-compared) text again."""
+    return key if collation is None else F.collate(key, "UTF8_BINARY")
 
 
-def prefix_key(name: Column, length: int = 10) -> Column:
-    """The first ``length`` characters, lower-cased, trailing spaces removed.
+def email_key(email: Column, collation: str | None = None) -> Column:
+    """An address trimmed of surrounding white space, compared ignoring case."""
+    return casefold_key(strip_space(email), collation)
+
+
+def prefix_key(name: Column, length: int = 10, collation: str | None = None) -> Column:
+    """The first ``length`` characters, trailing spaces removed, compared ignoring case.
 
     Leading spaces count.  This is the key of a ``UNIQUE (name(10))`` index
     under a case-insensitive collation that ignores trailing padding.
     """
-    return F.rtrim(F.lower(F.substring(name, 1, length)))
-
-
-def casefold_key(text: Column) -> Column:
-    """Text compared ignoring case; white space counts."""
-    return F.lower(text)
+    return casefold_key(F.rtrim(F.substring(name, 1, length)), collation)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relata.functions.text import email_key, prefix_key
+from relata.functions.text import email_key, plain_text, prefix_key
 from relata.operators import integrity
 from relata.sources.specs import SPECS
 from relata.sources.tables import read_table
@@ -42,10 +42,15 @@ UNION ALL SELECT 'moves', 'game_id', count(*) FILTER (WHERE game_id IS NULL) FRO
 """
 
 
-def duplicate_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses held by two or more users, compared trimmed and ignoring case."""
+def duplicate_emails(spark: SparkSession, data_dir: str, collation: str | None = None) -> DataFrame:
+    """Addresses held by two or more users, compared trimmed and ignoring case.
+
+    ``collation`` optionally compares under a Spark collation instead of by
+    lower-cased text.
+    """
     users = read_table(spark, data_dir, "users")
-    return integrity.duplicate_keys(users, email_key(F.col("email")), "id", "email_key", "users")
+    found = integrity.duplicate_keys(users, email_key(F.col("email"), collation), "id", "email_key", "users")
+    return found.withColumn("email_key", plain_text(F.col("email_key"), collation))
 
 
 DUPLICATE_EMAILS_SQL = r"""
@@ -55,10 +60,14 @@ FROM users WHERE email IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
 """
 
 
-def catalog_prefix_duplicates(spark: SparkSession, data_dir: str, length: int = 10) -> DataFrame:
+def catalog_prefix_duplicates(
+    spark: SparkSession, data_dir: str, length: int = 10, collation: str | None = None
+) -> DataFrame:
     """Catalog names that clash on their first ``length`` characters."""
     catalogs = read_table(spark, data_dir, "catalogs")
-    return integrity.duplicate_keys(catalogs, prefix_key(F.col("name"), length), "id", "prefix", "catalogs")
+    key = prefix_key(F.col("name"), length, collation)
+    found = integrity.duplicate_keys(catalogs, key, "id", "prefix", "catalogs")
+    return found.withColumn("prefix", plain_text(F.col("prefix"), collation))
 
 
 CATALOG_PREFIX_DUPLICATES_SQL = """

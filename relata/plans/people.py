@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.functions import dates
-from relata.functions.text import casefold_key
+from relata.functions.text import casefold_key, plain_text
 from relata.operators import aggregates as agg
 from relata.operators.ordering import list_position, number_rows
 from relata.sources.tables import read_table
@@ -96,14 +96,18 @@ SELECT user_id, birthday FROM profiles WHERE month(birthday) IN (5, 8)
 """
 
 
-def distinct_first_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_first_names(spark: SparkSession, data_dir: str, collation: str | None = None) -> DataFrame:
     """Distinct first names ignoring case, spelled by their smallest stored form.
 
     NULL forms one group and comes first; then groups follow in code-point
-    order of the lower-cased name.
+    order of the lower-cased name, or in the order of ``collation`` when one
+    is given (``UNICODE_CI_AI`` also folds accents).
     """
     users = read_table(spark, data_dir, "users")
-    groups = users.groupBy(casefold_key(F.col("firstname")).alias("_key")).agg(F.min("firstname").alias("firstname"))
+    stored = plain_text(F.col("firstname"), collation)
+    groups = users.groupBy(casefold_key(F.col("firstname"), collation).alias("_key")).agg(
+        F.min(stored).alias("firstname")
+    )
     numbered = number_rows(groups, [F.asc_nulls_first("_key")], "position")
     return numbered.select("firstname", F.col("position").cast("int"))
 

@@ -188,3 +188,20 @@ def test_generated_users_start_after_truncate(spark, site):
     log = audit.generate_audited_users(spark, d, n=100, store=store)
     assert sorted(r["index_number"] for r in log.collect()) == list(range(1, 101))
     assert sorted(r["id"] for r in store.read("users").collect()) == list(range(1, 101))
+
+
+def test_collation_folds_accents_when_asked(spark, site):
+    names = ["José", "jose", "JOSE", "Ёлка", "Елка", None]
+    d = site(users=[user(i, n, email=e) for i, (n, e) in enumerate(
+        zip(names, ["Ana@x.org", "ana@x.org ", "Ána@x.org", None, None, None]), start=1)])
+    default = sorted(people.distinct_first_names(spark, d).collect(), key=lambda r: r["position"])
+    assert [r["firstname"] for r in default] == [None, "JOSE", "José", "Елка", "Ёлка"]
+    folded = sorted(people.distinct_first_names(spark, d, collation="UNICODE_CI_AI").collect(),
+                    key=lambda r: r["position"])
+    assert [r["firstname"] for r in folded] == [None, "JOSE", "Ёлка"]
+    from relata.plans import checks
+
+    assert [tuple(r) for r in checks.duplicate_emails(spark, d).collect()] == [("ana@x.org", 2, 1)]
+    accents = checks.duplicate_emails(spark, d, collation="UNICODE_CI_AI").collect()
+    assert [(r["users"], r["first_id"]) for r in accents] == [(3, 1)]
+    assert dict(checks.duplicate_emails(spark, d, collation="UNICODE_CI_AI").dtypes)["email_key"] == "string"
