@@ -1,0 +1,13 @@
+"""The site's jobs, each a function of ``(spark, data_dir, **settings)``.
+
+* ``messaging``   reports over private messages
+* ``people``      ages, birthdays, names, listings and likes
+* ``shop``        stock, prices and catalog views
+* ``chess``       wins, seats, game lengths and move numbers
+* ``checks``      data-quality reports driven by the table specs
+* ``maintenance`` deletes, retention, updates, migrations and guards
+* ``transfer``    namespaces, dump and restore, partial export
+* ``audit``       insert audit logs and bulk-generated accounts
+* ``loads``       typed loads that quarantine rows breaking a rule
+* ``changes``     applying batches of changes (ids, merges, moves, cascades)
+"""
