@@ -139,22 +139,21 @@ UNION ALL SELECT 'lastname_len', count(*) FILTER (WHERE length(lastname) > 50) F
 UNION ALL SELECT 'email_len', count(*) FILTER (WHERE length(email) > 120) FROM users
 """
 
-# Child tables and the columns in which they name a user.
-USER_CHILDREN = (
-    ("profiles", ("user_id",)),
-    ("messages", ("from_user_id", "to_user_id")),
-    ("media", ("user_id",)),
-    ("likes", ("user_id",)),
-    ("shop_orders", ("user_id",)),
-    ("friend_requests", ("initiator_user_id", "target_user_id")),
-    ("games", ("user1_id", "user2_id")),
-)
+
+def referring_columns(parent: str) -> list[tuple[str, tuple[str, ...]]]:
+    """Each child table with the columns that reference ``parent``, from the specs."""
+    found = []
+    for name, spec in SPECS.items():
+        cols = tuple(r.column for r in spec.references if r.parent == parent)
+        if cols:
+            found.append((name, cols))
+    return found
 
 
 def restrict_user_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users without an email that other rows still name, so they cannot be deleted."""
     candidates = read_table(spark, data_dir, "users").where(F.col("email").isNull()).select(F.col("id").alias("user_id"))
-    children = [(read_table(spark, data_dir, t), list(cols)) for t, cols in USER_CHILDREN]
+    children = [(read_table(spark, data_dir, t), list(cols)) for t, cols in referring_columns("users")]
     return integrity.referring_rows(children, candidates, "user_id", "child_rows")
 
 
