@@ -121,3 +121,16 @@ def test_legacy_stamps_ignore_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [dt.datetime(2024, 3, 10, 2, 30), None]
+
+
+def test_stamps_round_trip_through_text_to_the_minute(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from relata.functions.dates import format_stamp, parse_legacy_stamp
+
+    messages = spark.read.parquet(f"{data_dir}/messages.parquet").where(F.col("created_at").isNotNull())
+    back = messages.select(
+        F.date_trunc("minute", "created_at").cast("timestamp_ntz").alias("want"),
+        parse_legacy_stamp(format_stamp(F.col("created_at"))).alias("got"),
+    )
+    assert back.where(~F.col("want").eqNullSafe(F.col("got"))).count() == 0
