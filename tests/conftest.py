@@ -28,7 +28,10 @@ def data_root():
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def data_dir(request, data_root):
     """Each query is checked on a regular scale and on the copy with odd rows."""
-    return f"{data_root}/{request.param}"
+    folder = f"{data_root}/{request.param}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables under {data_root}")
+    return folder
 
 
 @pytest.fixture(scope="session")
