@@ -57,9 +57,6 @@ def number_rows(
 # Above this many rows a top-k no longer fits one task's memory and is
 # ranked across range partitions instead.
 TOP_K_IN_ONE_TASK = 100_000
-# A bounded top-m merges m rows from every input partition in one task; past
-# this many merged rows, ranking across range partitions is cheaper.
-TOP_K_MERGED_ROWS = 20_000_000
 
 
 def top_k_distinct(df: DataFrame, key: str, order: list[Column], k: int) -> DataFrame:
@@ -69,13 +66,13 @@ def top_k_distinct(df: DataFrame, key: str, order: list[Column], k: int) -> Data
     with ``key``.  Instead of de-duplicating the whole table, take a bounded
     top-m (a per-partition top-m and a merge of those), and widen m only if
     copies left fewer than ``k`` distinct keys in it.  Every pass handles at
-    most m rows per task, and the final merge about m rows per input
-    partition.  For very large ``k``, or inputs with so many partitions that
-    the merge would be large, the rows are de-duplicated and numbered across
-    range partitions instead, and the first ``k`` kept.
+    most m rows per task: the final merge reads m rows per input partition
+    but streams them through a bounded heap of m rows.  For very large
+    ``k`` the rows are de-duplicated and numbered across range partitions
+    instead, and the first ``k`` kept.
     """
     m = k + max(16, k // 8)
-    if k > TOP_K_IN_ONE_TASK or m * df.rdd.getNumPartitions() > TOP_K_MERGED_ROWS:
+    if k > TOP_K_IN_ONE_TASK:
         ranked = number_rows(df.dropDuplicates([key]), order, "_rank")
         return ranked.where(F.col("_rank") <= k).drop("_rank")
     while True:
