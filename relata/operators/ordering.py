@@ -59,6 +59,19 @@ def number_rows(
 TOP_K_IN_ONE_TASK = 100_000
 
 
+def bounded_top(df: DataFrame, order: list[Column], n: int) -> DataFrame:
+    """The first ``n`` rows in ``order``, without a full sort.
+
+    Spark keeps the top n of every partition in a heap and merges them in
+    one task.  Coalescing first (a narrow step, no shuffle) to about the
+    cluster's parallelism bounds that merge to parallelism x n rows however
+    many splits the input has.
+    """
+    spark = df.sparkSession
+    fan_in = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.coalesce(fan_in).orderBy(*order).limit(n)
+
+
 def top_k_distinct(df: DataFrame, key: str, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` after rows with equal ``key`` collapse.
 
@@ -66,17 +79,17 @@ def top_k_distinct(df: DataFrame, key: str, order: list[Column], k: int) -> Data
     with ``key``.  Instead of de-duplicating the whole table, take a bounded
     top-m (a per-partition top-m and a merge of those), and widen m only if
     copies left fewer than ``k`` distinct keys in it.  Every pass handles at
-    most m rows per task: the final merge reads m rows per input partition
-    but streams them through a bounded heap of m rows.  For very large
-    ``k`` the rows are de-duplicated and numbered across range partitions
-    instead, and the first ``k`` kept.
+    most m rows per task, and the final merge about m rows per task of the
+    cluster (see :func:`bounded_top`).  For very large ``k`` the rows are
+    de-duplicated and numbered across range partitions instead, and the
+    first ``k`` kept.
     """
     m = k + max(16, k // 8)
     if k > TOP_K_IN_ONE_TASK:
         ranked = number_rows(df.dropDuplicates([key]), order, "_rank")
         return ranked.where(F.col("_rank") <= k).drop("_rank")
     while True:
-        candidates = df.orderBy(*order).limit(m)
+        candidates = bounded_top(df, order, m)
         stats = candidates.agg(
             F.count(F.lit(1)).alias("rows"), F.count_distinct(F.col(key)).alias("keys")
         ).first()

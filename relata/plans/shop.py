@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.functions.numbers import natural_log
-from relata.operators.ordering import number_rows, zero_last
+from relata.operators.ordering import bounded_top, number_rows, zero_last
 from relata.sources.tables import read_table
 
 
@@ -52,7 +52,7 @@ SELECT id, CASE WHEN price > 0 THEN ln(CAST(price AS DOUBLE)) END AS ln_price FR
 def first_products(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` products with the smallest ids (a bounded top-n, not a full sort)."""
     products = read_table(spark, data_dir, "products").select("id", "name")
-    return products.orderBy("id").limit(n)
+    return bounded_top(products, [F.asc("id")], n)
 
 
 FIRST_PRODUCTS_SQL = "SELECT id, name FROM products ORDER BY id LIMIT 100"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.concurrency import run_each
+from relata.operators.ordering import bounded_top
 from relata.sources import catalog
 from relata.sources.specs import SITE_TABLES, SPECS
 from relata.sources.store import new_folder
@@ -116,7 +117,7 @@ def export_slice(df: DataFrame, where, order: list, n: int, path: str) -> DataFr
     The cap is a bounded top-n, so no task sorts more than its share plus n
     rows.  Returns the slice read back from the files, as a restore sees it.
     """
-    df.where(where).orderBy(*order).limit(n).write.mode("errorifexists").parquet(path)
+    bounded_top(df.where(where), order, n).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
