@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from relata.session import parallelism
 from relata.sources.store import materialize
 
 _TAG = "_row_tag"
@@ -67,9 +68,7 @@ def bounded_top(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     cluster's parallelism bounds that merge to parallelism x n rows however
     many splits the input has.
     """
-    spark = df.sparkSession
-    fan_in = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.coalesce(fan_in).orderBy(*order).limit(n)
+    return df.coalesce(parallelism(df.sparkSession)).orderBy(*order).limit(n)
 
 
 def top_k_distinct(df: DataFrame, key: str, order: list[Column], k: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from relata.functions import dates
 from relata.operators.audit import log_rows, numbered_log
+from relata.session import parallelism
 from relata.sources.specs import SPECS
 from relata.sources.store import TableStore
 from relata.sources.tables import read_table
@@ -47,7 +48,7 @@ def template_rows(spark: SparkSession, schema, n: int, values: dict) -> DataFram
 
     Spread over enough partitions that each holds about two million rows.
     """
-    partitions = max(spark.sparkContext.defaultParallelism, -(-n // 2_000_000))
+    partitions = max(parallelism(spark), -(-n // 2_000_000))
     ids = spark.range(1, n + 1, 1, partitions)
     return ids.select(
         *[

@@ -41,5 +41,23 @@ def build_session(
     for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    spark.sparkContext.setLogLevel("ERROR")
+    context = classic_context(spark)
+    if context is not None:
+        context.setLogLevel("ERROR")
     return spark
+
+
+def classic_context(spark: SparkSession):
+    """The session's SparkContext, or None for a Spark Connect session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Tasks the cluster runs at once: the default parallelism, or the shuffle
+    partition count where the context is not reachable (Spark Connect)."""
+    context = classic_context(spark)
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(context.defaultParallelism, shuffle) if context is not None else shuffle

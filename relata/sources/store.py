@@ -38,7 +38,14 @@ def scratch_root(spark: SparkSession) -> str:
     on a cluster the setting is required, since executors on other machines
     must see what the job writes.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect: only the session's settings are visible.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for written tables")
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current
