@@ -191,6 +191,7 @@ def test_generated_users_start_after_truncate(spark, site):
 
 
 def test_collation_folds_accents_when_asked(spark, site):
+    # Made-up names and addresses that differ only by case, accents and spaces.
     names = ["José", "jose", "JOSE", "Ёлка", "Елка", None]
     d = site(users=[user(i, n, email=e) for i, (n, e) in enumerate(
         zip(names, ["Ana@x.org", "ana@x.org ", "Ána@x.org", None, None, None]), start=1)])
