@@ -41,6 +41,25 @@ def with_known(df: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFr
     return joined.withColumn(flag, F.col(column).isNull() | F.col("_hit").isNotNull()).drop("_key", "_hit")
 
 
+def with_known_on_key(
+    df: DataFrame, key: str, checks: list[tuple[str, DataFrame, str]], source: DataFrame | None = None
+) -> DataFrame:
+    """Add several reference flags while the wide rows cross the network once.
+
+    The parents are probed with a narrow projection (``key`` and the
+    referencing columns) of ``source`` (default ``df``), the flags are
+    combined per ``key`` and joined back to ``df``.  When ``df`` is already
+    hash-partitioned by ``key`` (as after collapsing copies by it), that last
+    join moves only the narrow flags.  Rows sharing ``key`` must agree on the
+    referencing columns.
+    """
+    narrow = (df if source is None else source).select(key, *[column for column, _, _ in checks])
+    for column, keys, flag in checks:
+        narrow = with_known(narrow, column, keys, flag)
+    flags = narrow.groupBy(key).agg(*[F.min(F.col(flag)).alias(flag) for _, _, flag in checks])
+    return df.join(flags, key, "left")
+
+
 def _output_store(spark: SparkSession, job: str, out_root: str | None) -> TableStore:
     """The durable store at ``out_root`` (a rerun publishes the next versions), else a fresh one."""
     return TableStore.open(spark, out_root) if out_root else TableStore.for_job(spark, job)
@@ -92,10 +111,15 @@ def social_tables(spark: SparkSession, data_dir: str, store: TableStore, workers
         ], raw["profiles"].columns)
 
     def messages() -> tuple:
-        # Copies of a message share its id, so hashing the id collapses them.
-        flagged = raw["messages"].dropDuplicates(["id"])
-        flagged = with_known(flagged, "from_user_id", user_ids, "_from_ok")
-        flagged = with_known(flagged, "to_user_id", user_ids, "_to_ok")
+        # Copies of a message share its id, so hashing the id collapses them;
+        # the references are checked on (id, sender, recipient) only, so the
+        # bodies are shuffled once.
+        flagged = with_known_on_key(
+            raw["messages"].dropDuplicates(["id"]),
+            "id",
+            [("from_user_id", user_ids, "_from_ok"), ("to_user_id", user_ids, "_to_ok")],
+            source=raw["messages"],
+        )
         return _load(store, "messages", raw["messages"], flagged,
                      [("unknown_sender", ~F.col("_from_ok")), ("unknown_recipient", ~F.col("_to_ok"))],
                      raw["messages"].columns)
