@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.sources.specs import DomainRule, TableSpec
+from relata.sources.store import materialize
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -41,14 +42,27 @@ def duplicate_keys(df: DataFrame, key: Column, id_col: str, key_name: str, count
     )
 
 
+def unique_keys(df: DataFrame, column: str, label: str = "keys") -> DataFrame:
+    """The distinct values of ``column`` as one column ``_key``, written once.
+
+    Joining against a written key set (a plain scan) rather than the
+    aggregate that de-duplicates it lets adaptive execution split a child's
+    skewed join partition, such as a hot parent or many NULL references;
+    an aggregate between the shuffle and the join would prevent that.
+    """
+    return materialize(df.sparkSession, df.select(F.col(column).alias("_key")).distinct(), label)
+
+
 def later_duplicates(df: DataFrame, key: Column, id_col: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: true where a smaller ``id_col`` has the same non-NULL key.
 
-    The smallest id per key is found by aggregation and joined back, which
-    keeps a hot key's rows spread (the join splits skewed partitions).
+    The smallest id per key is found by aggregation, written once, and joined
+    back; the join partner being a plain scan lets adaptive execution split
+    a hot key's partition.
     """
     keyed = df.withColumn("_k", key)
     first = keyed.where(F.col("_k").isNotNull()).groupBy("_k").agg(F.min(id_col).alias("_first"))
+    first = materialize(df.sparkSession, first, "first-ids")
     joined = keyed.join(first, "_k", "left")
     return joined.withColumn(flag, F.coalesce(F.col(id_col) > F.col("_first"), F.lit(False))).drop("_k", "_first")
 

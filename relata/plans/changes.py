@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from relata.functions import dates
 from relata.operators import rewrites
 from relata.operators.audit import log_rows
-from relata.operators.integrity import cascade_keys, union_all
+from relata.operators.integrity import cascade_keys, union_all, unique_keys
 from relata.operators.ordering import number_rows
 from relata.sources.specs import SPECS
 from relata.sources.store import TableStore, materialize
@@ -173,7 +173,9 @@ def audited_load(
     rejected = rewrites.all_null(["name", "description"])
     for ref in spec.references:
         if ref.parent in parents and ref.column in filled.columns:
-            keys = parents[ref.parent].select(F.col(ref.parent_column).alias("_key"), F.lit(True).alias(f"_ok_{ref.column}"))
+            keys = unique_keys(parents[ref.parent], ref.parent_column, f"{ref.parent}-keys").withColumn(
+                f"_ok_{ref.column}", F.lit(True)
+            )
             filled = filled.join(keys, filled[ref.column] == keys["_key"], "left").drop("_key")
             rejected = rejected | (F.col(ref.column).isNotNull() & F.col(f"_ok_{ref.column}").isNull())
     checked = filled.withColumn("_rejected", rejected)

@@ -22,7 +22,7 @@ from relata.concurrency import run_each
 from relata.functions.dates import strip_space
 from relata.functions.text import email_key, prefix_key
 from relata.operators import rewrites
-from relata.operators.integrity import later_duplicates, violation
+from relata.operators.integrity import later_duplicates, unique_keys, violation
 from relata.sources.specs import GAME_OUTCOMES, GENDERS, REQUEST_STATUSES, SPECS
 from relata.sources.store import PASSED, TableStore
 from relata.sources.tables import read_table
@@ -31,12 +31,13 @@ from relata.sources.tables import read_table
 def with_known(df: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
     """Add boolean ``flag``: true where ``column`` is NULL or matches a key in ``keys``.
 
-    ``keys`` is one column of parent keys; they are de-duplicated first, since
-    a raw parent table may repeat a key and must not duplicate child rows.  A
-    left join keeps every row; Spark broadcasts the keys when their measured
-    size allows, and splits skewed partitions (a hot parent) otherwise.
+    ``keys`` is one column of distinct parent keys, as made by
+    :func:`~relata.operators.integrity.unique_keys` (a raw parent table may
+    repeat a key, which must not duplicate child rows).  A left join keeps
+    every row; Spark broadcasts the keys when their measured size allows, and
+    otherwise splits skewed partitions (a hot parent, many NULL references).
     """
-    hits = keys.select(keys.columns[0]).toDF("_key").distinct().withColumn("_hit", F.lit(True))
+    hits = keys.select(keys.columns[0]).toDF("_key").withColumn("_hit", F.lit(True))
     joined = df.join(hits, df[column] == hits["_key"], "left")
     return joined.withColumn(flag, F.col(column).isNull() | F.col("_hit").isNotNull()).drop("_key", "_hit")
 
@@ -90,8 +91,8 @@ def social_tables(spark: SparkSession, data_dir: str, store: TableStore, workers
     collapsed) per table.
     """
     raw = {t: read_table(spark, data_dir, t) for t in ("users", "profiles", "messages", "media", "likes", "friend_requests")}
-    user_ids = raw["users"].select("id")
-    media_ids = raw["media"].select("id")
+    user_ids = unique_keys(raw["users"], "id", "user-ids")
+    media_ids = unique_keys(raw["media"], "id", "media-ids")
 
     def users() -> tuple:
         flagged = later_duplicates(raw["users"], email_key(F.col("email")), "id", "_dup_email")
@@ -209,7 +210,7 @@ def chess_tables(spark: SparkSession, data_dir: str, store: TableStore) -> list[
     Returns (table, read, written, quarantined, collapsed) per table.
     """
     raw = {t: read_table(spark, data_dir, t) for t in ("games", "moves", "users")}
-    user_ids = raw["users"].select("id")
+    user_ids = unique_keys(raw["users"], "id", "user-ids")
     games = with_known(raw["games"], "user1_id", user_ids, "_p1_ok")
     games = with_known(games, "user2_id", user_ids, "_p2_ok")
     report = [_load(store, "games", raw["games"], games, [
@@ -218,7 +219,7 @@ def chess_tables(spark: SparkSession, data_dir: str, store: TableStore) -> list[
         ("outcome_domain", F.col("outcome").isNotNull() & ~F.col("outcome").isin(list(GAME_OUTCOMES))),
     ], raw["games"].columns)]
     # Moves must belong to a game that was accepted, so they meet the clean games.
-    accepted = store.read("games").select("id")
+    accepted = unique_keys(store.read("games"), "id", "game-ids")
     moves = with_known(raw["moves"], "game_id", accepted, "_game_ok")
     report.append(_load(store, "moves", raw["moves"], moves,
                         [("unknown_game", ~F.col("_game_ok"))] + unsigned_rules("moves"),
