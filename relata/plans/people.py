@@ -242,10 +242,14 @@ FROM likes l JOIN users u ON l.user_id = u.id JOIN media m ON l.media_id = m.id
 
 
 def users_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users who placed at least one shop order, once each (a semi-join)."""
+    """Users who placed at least one shop order, once each (a semi-join).
+
+    The ordering users are de-duplicated first (combined map-side), so a
+    user with very many orders is one row on the join's probe side.
+    """
     users = read_table(spark, data_dir, "users")
-    orders = read_table(spark, data_dir, "shop_orders").select(F.col("user_id").alias("id"))
-    return users.join(orders, "id", "left_semi").select("id", "firstname", "lastname")
+    buyers = read_table(spark, data_dir, "shop_orders").select(F.col("user_id").alias("id")).distinct()
+    return users.join(buyers, "id", "left_semi").select("id", "firstname", "lastname")
 
 
 USERS_WITH_ORDERS_SQL = """
