@@ -12,3 +12,17 @@ def test_lists_every_job(capsys):
 def test_parameter_values():
     assert _value("2") == 2 and _value("0.5") == 0.5 and _value("may,august") == ["may", "august"]
     assert _value("5,1,2") == [5, 1, 2] and _value("2025-01-01") == "2025-01-01"
+
+
+def test_run_writes_a_job_result(small_dir, tmp_path):
+    import subprocess
+    import sys
+
+    import pyarrow.parquet as pq
+
+    out = tmp_path / "ids"
+    cmd = [sys.executable, "-m", "relata", "run", "users_by_id_list", "--data", small_dir, "--param", "ids=5,1,2",
+           "--out", str(out), "--master", "local[1]"]
+    subprocess.run(cmd, check=True, timeout=300, capture_output=True)
+    table = pq.read_table(out)
+    assert sorted(table.column("position").to_pylist()) == [1, 2, 3]
