@@ -1,5 +1,7 @@
 """Physical plans stay in the JVM and never pair every row with every row."""
 
+import re
+
 import pytest
 
 from relata.plans import chess, checks, messaging, people, shop
@@ -24,11 +26,17 @@ def _plan(df, capsys):
     return capsys.readouterr().out
 
 
+WINDOW_PARTITIONS = re.compile(r"^\(\d+\) Window\nInput \[\d+\]: .*\nArguments: \[.*\], \[(.*?)\], \[", re.M)
+
+
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_plan_is_jvm_only(spark, small_dir, capsys, job):
     plan = _plan(job(spark, small_dir), capsys)
     for word in FORBIDDEN:
         assert word not in plan, f"{job.__name__} plan contains {word}"
+    windows = WINDOW_PARTITIONS.findall(plan)
+    assert plan.count(") Window\n") == len(windows)
+    assert all(spec.strip() for spec in windows), f"{job.__name__} has a window over the whole input"
 
 
 def test_filters_reach_the_scan(spark, small_dir, capsys):
