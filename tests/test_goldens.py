@@ -206,3 +206,29 @@ def test_collation_folds_accents_when_asked(spark, site):
     accents = checks.duplicate_emails(spark, d, collation="UNICODE_CI_AI").collect()
     assert [(r["users"], r["first_id"]) for r in accents] == [(3, 1)]
     assert dict(checks.duplicate_emails(spark, d, collation="UNICODE_CI_AI").dtypes)["email_key"] == "string"
+
+
+def test_distinct_members_per_group(spark):
+    from relata.operators.aggregates import distinct_members_per_group
+
+    pairs = [(2, 1), (1, 2), (1, 2), (1, 3), (1, 2), (7, 6), (7, 2), (1, 5), (7, 9), (2, 8)]
+    df = spark.createDataFrame(pairs, "forum_id long, user_id long")
+    got = {r["forum_id"]: r["n"] for r in distinct_members_per_group(df, "forum_id", "user_id", "n").collect()}
+    assert got == {1: 3, 2: 2, 7: 3}
+
+
+def test_cohort_counts_and_semi_joins(spark, site):
+    genders = ["M"] * 45 + ["W"] * 5
+    birthdays = [D(2015, 6, 1) if i in (1, 15, 16, 21, 26) else D(1990, 1, 1) for i in range(1, 51)]
+    profiles = [(i, genders[i - 1], birthdays[i - 1], None, None, None, True) for i in range(1, 51)]
+    # Made-up media: user 1's item gets no like, user 15 owns none, 16, 21 and 26 one like each.
+    media = [(100 + u, 1, u, None, f"f{u}.png", 1, None, None, None) for u in (1, 16, 21, 26, 40)]
+    likes = [(i, i, m, None) for i, m in enumerate([116, 121, 126, 140], start=1)] + [
+        (10 + i, i, 140, None) for i in range(5, 51)]
+    users = [user(i) for i in range(1, 51)]
+    orders = [(i, u, None, None) for i, u in enumerate([1, 2, 2, 5, 1, 1, 99], start=1)]
+    d = site(profiles=profiles, media=media, likes=likes, users=users, shop_orders=orders)
+    assert people.likes_received_by_young(spark, d, as_of="2020-12-31").first()["likes"] == 3
+    assert sorted(r["id"] for r in people.users_with_orders(spark, d).collect()) == [1, 2, 5]
+    top = people.top_liking_gender(spark, d).first()
+    assert (top["gender"], top["likes"]) == ("Man", 45)
