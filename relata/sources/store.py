@@ -79,10 +79,10 @@ MANIFEST_SCHEMA = T.StructType(
 class TableStore:
     """Named tables kept as numbered Parquet versions under one root folder.
 
-    A store made with ``durable=True`` (or by :meth:`open`) also appends one
-    manifest row per published version under ``<root>/_manifest``, so a later
-    process can find the newest version of every table; others keep their
-    version pointers in the driver only.
+    A store made with ``durable=True`` (or by :meth:`open`) also writes one
+    manifest entry per published version under ``<root>/_manifest``, so a
+    later process can find the newest version of every table; others keep
+    their version pointers in the driver only.
     """
 
     def __init__(self, spark: SparkSession, root: str, durable: bool = False):
@@ -105,7 +105,7 @@ class TableStore:
         """A durable store at ``root``, continuing from the newest published versions."""
         store = cls(spark, root, durable=True)
         try:
-            rows = spark.read.schema(MANIFEST_SCHEMA).json(f"{store.root}/_manifest").collect()
+            rows = spark.read.schema(MANIFEST_SCHEMA).json(f"{store.root}/_manifest/*").collect()
         except AnalysisException:
             rows = []
         newest: dict[str, T.Row] = {}
@@ -159,9 +159,10 @@ class TableStore:
         record: bool = True,
     ) -> None:
         if self.durable and record:
+            # One new folder per entry: concurrent writers never share an output folder.
             entry = [(name, version, list(folders), schema.json(), checked, dt.datetime.now())]
-            self.spark.createDataFrame(entry, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
-                f"{self.root}/_manifest"
+            self.spark.createDataFrame(entry, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+                f"{self.root}/_manifest/{name}-v{version:04d}-{uuid.uuid4().hex[:8]}"
             )
         self._version[name] = version
         self._schema[name] = schema

@@ -87,3 +87,14 @@ def test_rerun_into_one_root_publishes_the_next_version(spark, small_dir):
     assert reopened.read("games").count() == written["games"]
     assert reopened.quarantine("moves").count() == [r for r in second if r["table_name"] == "moves"][0]["rows_quarantined"]
     assert TableStore.open(spark, new_folder(spark, "empty-root")).versions("games") == 0
+
+
+def test_concurrent_load_publishes_every_table(spark, small_dir):
+    from relata.sources.store import new_folder
+
+    root = new_folder(spark, "social-root")
+    report = {r["table_name"]: r["rows_written"] for r in loads.social_load(spark, small_dir, out_root=root).collect()}
+    reopened = TableStore.open(spark, root)
+    for table, written in report.items():
+        assert reopened.versions(table) == 1
+        assert reopened.read(table).count() == written
