@@ -81,3 +81,77 @@ def test_top_member_per_group_matches_brute_force(spark, pairs):
         if g not in expected or (n, -m) > (expected[g][1], -expected[g][0]):
             expected[g] = (m, n)
     assert got == expected
+
+
+DATES = st.dates(min_value=dt.date(1930, 1, 1), max_value=dt.date(2031, 12, 31))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(DATES, DATES), min_size=1, max_size=30), st.integers(1990, 2030))
+def test_dates_match_python(spark, pairs, year):
+    from relata.functions.dates import completed_years, same_day_in_year
+
+    df = spark.createDataFrame(pairs, "birth date, as_of date")
+    got = df.select(
+        completed_years(F.col("birth"), F.col("as_of")).alias("age"), same_day_in_year(F.col("birth"), year).alias("moved")
+    ).collect()
+    import calendar
+
+    for (birth, as_of), row in zip(pairs, got):
+        assert row["age"] == as_of.year - birth.year - ((as_of.month, as_of.day) < (birth.month, birth.day))
+        day = min(birth.day, calendar.monthrange(year, birth.month)[1])
+        assert row["moved"] == dt.date(year, birth.month, day)
+
+
+STAMP_TEXT = st.one_of(
+    st.builds(lambda d, m, y, h, mi, pad: f"{pad}{d}.{m}.{y} {h}:{mi:02d}{pad}",
+              st.integers(0, 32), st.integers(0, 13), st.integers(1999, 2031), st.integers(0, 25), st.integers(0, 61),
+              st.sampled_from(["", " ", "  "])),
+    st.text(alphabet="0123456789.: -", max_size=18),
+    st.none(),
+)
+
+
+@SETTINGS
+@given(st.lists(STAMP_TEXT, min_size=1, max_size=30))
+def test_legacy_stamps_match_python(spark, texts):
+    import re
+
+    from relata.functions.dates import parse_legacy_stamp
+
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(parse_legacy_stamp(F.col("s"))).collect()]
+    for text, value in zip(texts, got):
+        match = re.fullmatch(r"(\d{1,2})\.(\d{1,2})\.(\d{4}) (\d{1,2}):(\d{2})", text.strip()) if text else None
+        try:
+            want = dt.datetime(*(int(match.group(i)) for i in (3, 2, 1, 4, 5))) if match else None
+        except ValueError:
+            want = None
+        assert value == want, text
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 3), st.one_of(st.none(), st.text("ab", max_size=2))), max_size=20),
+       st.lists(st.tuples(st.integers(0, 3), st.one_of(st.none(), st.text("ab", max_size=2))), max_size=20))
+def test_compare_tables_matches_counter(spark, left, right):
+    from collections import Counter
+
+    from relata.plans.transfer import compare_tables
+
+    schema = "k long, v string"
+    got = compare_tables(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema))
+    assert got == (len(left), len(right), True, Counter(left) == Counter(right))
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.sampled_from(["a", "A ", " a", "b", "B"])), max_size=25))
+def test_later_duplicates_match_brute_force(spark, keys):
+    from relata.functions.text import email_key
+    from relata.operators.integrity import later_duplicates
+
+    rows = [(i, k) for i, k in enumerate(keys)]
+    df = spark.createDataFrame(rows, "id long, email string")
+    got = {r["id"]: r["dup"] for r in later_duplicates(df, email_key(F.col("email")), "id", "dup").collect()}
+    folded = {i: (k.strip().lower() if k is not None else None) for i, k in rows}
+    want = {i: k is not None and any(j < i and folded[j] == k for j in folded) for i, k in folded.items()}
+    assert got == want
