@@ -155,3 +155,37 @@ def test_later_duplicates_match_brute_force(spark, keys):
     folded = {i: (k.strip().lower() if k is not None else None) for i, k in rows}
     want = {i: k is not None and any(j < i and folded[j] == k for j in folded) for i, k in folded.items()}
     assert got == want
+
+
+SMALL = st.one_of(st.none(), st.integers(0, 2))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(SMALL, SMALL, st.booleans()), min_size=1, max_size=20), SMALL)
+def test_trigger_updates_match_brute_force(spark, rows, new_value):
+    from relata.functions.dates import stamp
+
+    old = dt.datetime(2020, 1, 1)
+    now = dt.datetime(2025, 1, 1)
+    data = [(i, a, b, hit, old) for i, (a, b, hit) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id long, a long, b long, hit boolean, updated_at timestamp_ntz")
+    touched = rewrites.update_touching(df, {"a": new_value}, F.col("hit"), "updated_at", stamp(now))
+    got = {r["id"]: (r["a"], r["updated_at"]) for r in touched.collect()}
+    assert got == {i: ((new_value, now if a != new_value else old) if hit else (a, old)) for i, a, _, hit, _ in data}
+
+    guarded = rewrites.update_guarding_all_null(df, {"a": new_value}, ["a", "b"], F.col("hit"))
+    got = {r["id"]: (r["a"], r["status"]) for r in guarded.collect()}
+    for i, a, b, hit, _ in data:
+        if not hit:
+            assert got[i] == (a, "unchanged")
+        elif new_value is None and b is None:
+            assert got[i] == (a, "error" if a is None else "restored")
+        else:
+            assert got[i] == (new_value, "updated")
+
+    proposed = F.when(F.col("a").isNotNull(), F.lit(dt.datetime(2024, 1, 1)) + F.expr("make_interval(a, 0, 0, 0, 0, 0, 0)"))
+    reverted = rewrites.revert_future(df, "updated_at", proposed.cast("timestamp_ntz"), stamp(now))
+    got = {r["id"]: r["updated_at"] for r in reverted.collect()}
+    for i, a, _, _, _ in data:
+        want = None if a is None else dt.datetime(2024 + a, 1, 1)
+        assert got[i] == (old if want is not None and want > now else want)
