@@ -147,3 +147,9 @@ def test_strict_load_fails_before_any_write(spark):
     assert rows(log, "index_number", "name") == [(2, "Desk")]
     assert rows(store.read("products_rejected"), "source_id") == [(10,), (11,)]
     assert store.read("products").where(F.col("id") == 2).first()["created_at"] == TS(2025, 1, 1)
+
+
+def test_assignments_read_the_old_row(spark):
+    df = spark.createDataFrame([(1, 10, 20), (2, None, 5)], "id long, a long, b long")
+    swapped = rewrites.update_where(df, {"a": F.col("b"), "b": F.col("a")})
+    assert rows(swapped, "id", "a", "b") == [(1, 20, 10), (2, 5, None)]
