@@ -26,7 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Partition column of a checked write: "passed" or the name of the broken rule.
+# Partition columns of a checked write: the table's name, and "passed" or the
+# name of the broken rule.
+TABLE_COLUMN = "table_name"
 CHECK_COLUMN = "check"
 PASSED = "passed"
 
@@ -203,31 +205,36 @@ class TableStore:
         """Write clean rows as ``name`` and keep failing rows as its quarantine, in one pass.
 
         ``failed_rule`` names the first rule a row breaks, NULL if none.  The
-        rows are written once, partitioned by a ``check`` column whose value
-        is ``passed`` or the rule; the clean table is the ``passed``
-        partition and :meth:`quarantine` reads the rest.  Only ``columns``
+        rows are written once, partitioned by ``table_name`` and a ``check``
+        column whose value is ``passed`` or the rule; the clean table is the
+        ``passed`` partition and :meth:`quarantine` reads the rest.  Only ``columns``
         (default: all) are written.  Returns the number of rows per check
         value.
         """
         columns = columns or df.columns
         version, path = self._next(name)
-        checked = df.select(*columns, F.coalesce(failed_rule, F.lit(PASSED)).alias(CHECK_COLUMN))
-        checked.write.mode("errorifexists").partitionBy(CHECK_COLUMN).parquet(path)
-        with_check = T.StructType(df.select(*columns).schema.fields + [T.StructField(CHECK_COLUMN, T.StringType())])
+        checked = df.select(
+            *columns, F.lit(name).alias(TABLE_COLUMN), F.coalesce(failed_rule, F.lit(PASSED)).alias(CHECK_COLUMN)
+        )
+        checked.write.mode("errorifexists").partitionBy(TABLE_COLUMN, CHECK_COLUMN).parquet(path)
         counts = {
             r[CHECK_COLUMN]: r["count"]
-            for r in self.spark.read.schema(with_check).parquet(path).groupBy(CHECK_COLUMN).count().collect()
+            for r in self._checked_rows(path, df.select(*columns).schema).groupBy(CHECK_COLUMN).count().collect()
         }
-        clean = (f"{path}/{CHECK_COLUMN}={PASSED}",) if counts.get(PASSED) else ()
+        clean = (f"{path}/{TABLE_COLUMN}={name}/{CHECK_COLUMN}={PASSED}",) if counts.get(PASSED) else ()
         self._checked[(name, version)] = path
         self._publish(name, version, df.select(*columns).schema, clean, checked=path)
         return counts
 
+    def _checked_rows(self, path: str, schema: T.StructType) -> DataFrame:
+        extra = [T.StructField(TABLE_COLUMN, T.StringType()), T.StructField(CHECK_COLUMN, T.StringType())]
+        return self.spark.read.schema(T.StructType(schema.fields + extra)).parquet(path)
+
     def quarantine(self, name: str) -> DataFrame:
-        """Rows of the last checked write of ``name`` that broke a rule, with ``check``."""
+        """Rows of the last checked write of ``name`` that broke a rule, with
+        ``table_name`` and the broken rule in ``check``."""
         path = self._checked[(name, self._version[name])]
-        schema = T.StructType(self._schema[name].fields + [T.StructField(CHECK_COLUMN, T.StringType())])
-        return self.spark.read.schema(schema).parquet(path).where(F.col(CHECK_COLUMN) != PASSED)
+        return self._checked_rows(path, self._schema[name]).where(F.col(CHECK_COLUMN) != PASSED)
 
 
 def materialize(spark: SparkSession, df: DataFrame, label: str = "stage") -> DataFrame:

@@ -83,3 +83,14 @@ def test_chess_rules(spark, site):
     assert checks_of(store, "games") == [("outcome_domain", 4), ("unknown_player2", 3)]
     assert checks_of(store, "moves") == [("seconds_unsigned", 3), ("unknown_game", 2)]
     assert report == {"games": (5, 3, 2), "moves": (4, 2, 2)}
+
+
+def test_quarantined_rows_carry_table_and_rule(spark, site):
+    users = [(i, "A", "B", None, None, None, None, None) for i in (1, 2)]
+    games = [(1, 1, 2, "1", None), (2, 1, 9, "3", None)]
+    d = site(users=users, games=games, moves=[(1, "e4", 1, 2, True, 1.0, None)])
+    store = TableStore.for_job(spark, "quarantine_columns")
+    loads.chess_tables(spark, d, store)
+    rows = store.quarantine("games").collect()
+    assert [(r["id"], r["table_name"], r["check"]) for r in rows] == [(2, "games", "unknown_player2")]
+    assert store.read("games").columns == SPECS["games"].column_names
