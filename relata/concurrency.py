@@ -14,22 +14,22 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql.utils import is_remote
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 R = TypeVar("R")
 
 
-def run_each(func: Callable[[T], R], items: Iterable[T], workers: int = 4) -> list[R]:
+def run_each(spark: SparkSession, func: Callable[[T], R], items: Iterable[T], workers: int = 4) -> list[R]:
     """``[func(item) for item in items]`` with up to ``workers`` jobs in flight.
 
-    The threads inherit the caller's Spark local properties (job group,
-    scheduler pool, description), so cancelling the caller's job group also
-    stops the per-table jobs.
+    The threads inherit the session's local properties and job tags (job
+    group, scheduler pool, description), so cancelling the caller's jobs
+    also stops the per-table jobs.
     """
     items = list(items)
     if workers <= 1 or len(items) <= 1:
         return [func(i) for i in items]
-    target = func if is_remote() else inheritable_thread_target(func)
+    target = inheritable_thread_target(spark)(func)
     with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
         return list(pool.map(target, items))

@@ -154,7 +154,7 @@ def social_tables(spark: SparkSession, data_dir: str, store: TableStore, workers
             ("self_request", F.col("initiator_user_id") == F.col("target_user_id")),
         ], raw["friend_requests"].columns)
 
-    return run_each(lambda job: job(), [users, profiles, messages, media, likes, friend_requests], workers)
+    return run_each(spark, lambda job: job(), [users, profiles, messages, media, likes, friend_requests], workers)
 
 
 def social_load(
@@ -189,7 +189,7 @@ def shop_tables(spark: SparkSession, data_dir: str, store: TableStore, workers:
         ("shop_orders", raw["shop_orders"], unsigned_rules("shop_orders")),
     ]
     return run_each(
-        lambda job: _load(store, job[0], raw[job[0]], job[1], job[2], raw[job[0]].columns), jobs, workers
+        spark, lambda job: _load(store, job[0], raw[job[0]], job[1], job[2], raw[job[0]].columns), jobs, workers
     )
 
 

@@ -31,7 +31,7 @@ def build_namespace(
         qualified = catalog.create_table(spark, namespace, name, spec.schema, spec.comment, spec.column_comments)
         catalog.load_table(read_table(spark, data_dir, name), qualified)
 
-    run_each(create, tables, workers)
+    run_each(spark, create, tables, workers)
 
 
 def describe_tables(spark: SparkSession, data_dir: str, namespace: str = "site") -> DataFrame:
@@ -98,7 +98,7 @@ def dump_restore(
         catalog.load_table(files, qualified)
         return (name, *compare_tables(source, spark.table(qualified)))
 
-    report = run_each(copy, tables, workers)
+    report = run_each(spark, copy, tables, workers)
     return spark.createDataFrame(
         report, "table_name string, rows_before bigint, rows_after bigint, same_schema boolean, same_rows boolean"
     )
