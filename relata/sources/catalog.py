@@ -80,10 +80,12 @@ def load_table(df: DataFrame, qualified: str) -> None:
 def describe_columns(spark: SparkSession, namespace: str, tables) -> DataFrame:
     """One row per column of each table: table_name, position, column_name, data_type.
 
-    Built from catalog metadata only; no table data is read.
+    Built from the tables' schemas in the catalog; no table data is read and
+    no job runs.
     """
     rows = []
     for table in tables:
-        for i, col in enumerate(spark.catalog.listColumns(f"{_quote(namespace)}.{_quote(table)}"), start=1):
-            rows.append((table, i, col.name, col.dataType))
+        schema = spark.table(f"{_quote(namespace)}.{_quote(table)}").schema
+        for i, field in enumerate(schema.fields, start=1):
+            rows.append((table, i, field.name, field.dataType.simpleString()))
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
