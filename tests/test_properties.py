@@ -189,3 +189,19 @@ def test_trigger_updates_match_brute_force(spark, rows, new_value):
     for i, a, _, _, _ in data:
         want = None if a is None else dt.datetime(2024 + a, 1, 1)
         assert got[i] == (old if want is not None and want > now else want)
+
+
+@SETTINGS
+@given(st.integers(1, 8), st.integers(1, 8), st.sets(st.integers(1, 8), max_size=3))
+def test_moves_conserve_rows_and_keys(spark, n_source, n_target, moving):
+    source = spark.createDataFrame([(i, f"s{i}") for i in range(1, n_source + 1)], "id long, name string")
+    target = spark.createDataFrame([(i, f"t{i}") for i in range(1, n_target + 1)], "id long, name string")
+    moved = {i for i in moving if i <= n_source}
+    new_source, new_target = rewrites.move_rows(
+        source, target, F.col("id").isin(sorted(moved)) if moved else F.lit(False), "id", n_source, -n_source
+    )
+    src, tgt = [r["name"] for r in new_source.collect()], [r["name"] for r in new_target.collect()]
+    assert sorted(src + tgt) == sorted([f"s{i}" for i in range(1, n_source + 1)] + [f"t{i}" for i in range(1, n_target + 1)])
+    assert sorted(tgt) == sorted([f"t{i}" for i in range(1, n_target + 1)] + [f"s{i}" for i in moved])
+    rewrites.assert_unique(new_target, "id")
+    rewrites.assert_unique(new_source, "id")
