@@ -60,7 +60,8 @@ FIRST_PRODUCTS_SQL = "SELECT id, name FROM products ORDER BY id LIMIT 100"
 
 def products_with_catalog(products: DataFrame, catalogs: DataFrame) -> DataFrame:
     """Products with their catalog's name; products without a matching catalog drop."""
-    return products.join(catalogs.select(F.col("id").alias("catalog_id"), F.col("name").alias("catalogs_name")), "catalog_id").select(
+    names = catalogs.select(F.col("id").alias("catalog_id"), F.col("name").alias("catalogs_name"))
+    return products.join(names, "catalog_id").select(
         F.col("id").alias("product_id"), F.col("name").alias("products_name"), "catalogs_name"
     )
 
