@@ -19,15 +19,16 @@ from pyspark.sql import functions as F
 from relata.sources.store import materialize
 
 BLOCK = 2000
-_LINKS = "a long, b long, deferred boolean"
+_LINKS = "a long, b long, deferred boolean, value string"
 
-Alike = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# Given an array of values and two arrays of places in it: which pairs of values are alike.
+Alike = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
-def _connections(items: np.ndarray, alike: Alike) -> tuple[np.ndarray, np.ndarray]:
+def _connections(items: np.ndarray, values: np.ndarray, alike: Alike) -> tuple[np.ndarray, np.ndarray]:
     """Each item of one group with the smallest item that it reaches, where that is another."""
     left, right = np.triu_indices(len(items), 1)
-    linked = alike(items[left], items[right])
+    linked = alike(values, left, right)
     left, right = left[linked], right[linked]
     label = np.arange(len(items))
     while True:
@@ -42,7 +43,7 @@ def _connections(items: np.ndarray, alike: Alike) -> tuple[np.ndarray, np.ndarra
     return items[moved], items[label[moved]]
 
 
-def _in_groups(keys: np.ndarray, items: np.ndarray, alike: Alike) -> tuple[np.ndarray, np.ndarray]:
+def _in_groups(keys: np.ndarray, items: np.ndarray, values: np.ndarray, alike: Alike) -> tuple[np.ndarray, np.ndarray]:
     """Links within runs of equal ``keys``; pairs of all small groups are compared at once."""
     starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1)) if len(keys) else np.zeros(0, int)
     sizes = np.diff(starts, append=len(keys))
@@ -52,71 +53,85 @@ def _in_groups(keys: np.ndarray, items: np.ndarray, alike: Alike) -> tuple[np.nd
         at = np.flatnonzero(small[:-step] & (keys[:-step] == keys[step:]))
         if not len(at):
             break
-        a, b = items[at], items[at + step]
-        linked = alike(a, b)
-        found.append((a[linked], b[linked]))
+        at = at[alike(values, at, at + step)]
+        found.append((items[at], items[at + step]))
     for start, size in zip(starts[sizes > 16], sizes[sizes > 16], strict=True):
-        found.append(_connections(items[start : start + size], alike))
+        group = slice(start, start + size)
+        found.append(_connections(items[group], values[group], alike))
     return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
 
 
 def links_within_keys(members: DataFrame, partitions: int, alike: Alike, block: int = BLOCK) -> DataFrame:
     """Links ``(a, b)`` that connect all items which are alike and share a key.
 
-    ``members`` has the long columns ``key`` and ``item``, each pair once.
-    ``alike`` compares two arrays of items place by place.
+    ``members`` has the long columns ``key`` and ``item``, each pair once,
+    and may have a string column ``value``, which is then compared in place
+    of the items.
     """
+    columns = members.columns
 
-    def link(batches: Iterator[pa.RecordBatch], most: float) -> Iterator[pa.RecordBatch]:
-        def answer(a: np.ndarray, b: np.ndarray, deferred: bool) -> pa.RecordBatch:
-            return pa.record_batch([pa.array(a), pa.array(b), pa.array(np.full(len(a), deferred))], ["a", "b", "deferred"])
-
-        keys, items, large = np.zeros(0, np.int64), np.zeros(0, np.int64), None
+    def compare(batches: Iterator[pa.RecordBatch], most: float) -> Iterator[pa.RecordBatch]:
+        waiting, large = None, None
         for batch in batches:
-            keys = np.concatenate([keys, batch["key"].to_numpy()])
-            items = np.concatenate([items, batch["item"].to_numpy()])
+            table = pa.Table.from_batches([batch])
+            if waiting is not None:
+                table = pa.concat_tables([waiting, table]).combine_chunks()
+            keys = table["key"].to_numpy()
             if large is not None:  # the rest of a key that is too large for one task
                 cut = int(np.searchsorted(keys, large, "right"))
-                yield answer(keys[:cut], items[:cut], True)
-                keys, items = keys[cut:], items[cut:]
+                if cut:
+                    yield _deferred(table.slice(0, cut))
+                table, keys = table.slice(cut), keys[cut:]
+            waiting = table
             if not len(keys):
                 continue
-            large, cut = None, int(np.searchsorted(keys, keys[-1], "left"))
-            yield from _split(keys[:cut], items[:cut], most, alike, answer)
-            keys, items = keys[cut:], items[cut:]
-            if len(keys) > most:
+            cut = int(np.searchsorted(keys, keys[-1], "left"))
+            yield from _compared(table.slice(0, cut), most, alike)
+            waiting, large = table.slice(cut), None
+            if waiting.num_rows > most:
                 large = keys[-1]
-                yield answer(keys, items, True)
-                keys, items = keys[:0], items[:0]
-        yield from _split(keys, items, most, alike, answer)
+                yield _deferred(waiting)
+                waiting = None
+        if waiting is not None:
+            yield from _compared(waiting, most, alike)
 
     def dealt(rows: DataFrame, most: float) -> DataFrame:
-        rows = rows.select("key", "item").repartition(partitions, "key").sortWithinPartitions("key")
-        return rows.mapInArrow(lambda batches: link(batches, most), _LINKS)
+        rows = rows.select(columns).repartition(partitions, "key").sortWithinPartitions("key")
+        return rows.mapInArrow(lambda batches: compare(batches, most), _LINKS)
 
-    spark = members.sparkSession
-    first = materialize(spark, dealt(members, block), "links")
-    large = first.where("deferred").select(F.col("a").alias("key"), F.col("b").alias("item"))
+    first = materialize(members.sparkSession, dealt(members, block), "links")
+    large = first.where("deferred").select(F.col("a").alias("key"), F.col("b").alias("item"), "value")
     sizes = large.groupBy("key").agg(F.ceil(F.count("*") / F.lit(block)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int")
+    pair = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
     pairs = (
         large.join(sizes, "key")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("key"), "item")
+        .withColumn("key", pair)
     )
     return first.where("not deferred").select("a", "b").union(dealt(pairs, float("inf")).select("a", "b"))
 
 
-def _split(keys: np.ndarray, items: np.ndarray, most: float, alike: Alike, answer: Callable) -> Iterator[pa.RecordBatch]:
+def _deferred(table: pa.Table) -> pa.RecordBatch:
+    values = table["value"] if "value" in table.column_names else pa.nulls(table.num_rows, pa.string())
+    columns = {"a": table["key"], "b": table["item"], "deferred": np.full(table.num_rows, True), "value": values}
+    return pa.table(columns).combine_chunks().to_batches()[0]
+
+
+def _compared(table: pa.Table, most: float, alike: Alike) -> Iterator[pa.RecordBatch]:
     """Compare the groups of up to ``most`` items and put the others off."""
-    if not len(keys):
+    if not table.num_rows:
         return
+    keys, items = table["key"].to_numpy(), table["item"].to_numpy()
+    values = table["value"].to_numpy() if "value" in table.column_names else items
     _, place, sizes = np.unique(keys, return_inverse=True, return_counts=True)
     large = sizes[place] > most
-    yield answer(*_in_groups(keys[~large], items[~large], alike), False)
+    a, b = _in_groups(keys[~large], items[~large], values[~large], alike)
+    same = {"deferred": pa.array(np.full(len(a), False)), "value": pa.nulls(len(a), pa.string())}
+    yield pa.RecordBatch.from_pydict({"a": pa.array(a), "b": pa.array(b)} | same)
     if large.any():
-        yield answer(keys[large], items[large], True)
+        yield _deferred(table.filter(pa.array(large)))
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 RATIOS = {
     "symbols_per_word": 0.2,
     "upper_share": 0.2,
-    "dup_line_share": 0.3,
-    "repeat_share": 0.3,
+    "dup_line_share": 0.5,
+    "repeat_share": 0.4,
     "word_length": 3.0,
 }
 LEAST_WORDS = 50

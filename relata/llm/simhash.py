@@ -112,8 +112,8 @@ def near_duplicates(
             keys, place = keys_of(own)
             yield pa.record_batch([pa.array(keys), pa.array(own[place])], ["key", "item"])
 
-    def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.bitwise_count((a ^ b).view(np.uint64)) <= most_bits
+    def alike(prints: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.bitwise_count((prints[left] ^ prints[right]).view(np.uint64)) <= most_bits
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     printed = materialize(spark, rows.mapInArrow(prints, f"id {id_type}, fingerprint long"), "fingerprints")

@@ -75,6 +75,6 @@ def test_large_keys_are_compared_in_blocks(spark):
     """A chain of 300 items under one key stays one component when a block holds 40."""
     rows = [(1, i * 10) for i in range(300)] + [(2, 5000), (2, 5010), (3, 7000), (3, 9000)]
     members = spark.createDataFrame(rows, "key long, item long")
-    links = links_within_keys(members, 3, lambda a, b: np.abs(a - b) <= 10, block=40)
+    links = links_within_keys(members, 3, lambda v, a, b: np.abs(v[a] - v[b]) <= 10, block=40)
     found = {(r["item"], r["component"]) for r in components(links).collect()}
     assert found == {(i * 10, 0) for i in range(300)} | {(5000, 5000), (5010, 5000)}
