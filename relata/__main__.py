@@ -6,7 +6,9 @@
 
 ``--out`` writes the result as Parquet (a new folder); ``--show`` prints
 the first rows instead.  Parameters are passed as ``name=value`` and read
-as numbers where they look like numbers.
+as numbers or true and false where they look like them.  Jobs that change
+tables publish them in the folder given as ``--store``, where any later
+process finds them with ``TableStore.open``.
 """
 
 from __future__ import annotations
@@ -17,12 +19,13 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from relata.plans import audit, checks, chess, loads, maintenance, messaging, people, shop, transfer
+from relata.plans import audit, checks, chess, club, loads, maintenance, messaging, people, shop, transfer
 from relata.session import build_session
+from relata.sources.store import TableStore
 from relata.streaming import audit as audit_streaming
 from relata.streaming import clock
 
-MODULES = (messaging, people, shop, chess, checks, maintenance, transfer, audit, loads, audit_streaming, clock)
+MODULES = (messaging, people, shop, chess, club, checks, maintenance, transfer, audit, loads, audit_streaming, clock)
 
 
 def jobs() -> dict:
@@ -40,6 +43,8 @@ def jobs() -> dict:
 
 
 def _value(text: str):
+    if text.lower() in ("true", "false"):
+        return text.lower() == "true"
     for kind in (int, float):
         try:
             return kind(text)
@@ -60,6 +65,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     run.add_argument("--param", action="append", default=[], help="a setting as name=value")
+    run.add_argument("--store", help="lasting folder for the tables that the job writes")
     run.add_argument("--master", help="Spark master, such as local[8]")
     args = parser.parse_args(argv)
 
@@ -73,8 +79,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available:
         parser.error(f"unknown job {args.job}; see `python -m relata list`")
     settings = dict(p.split("=", 1) for p in args.param)
+    if args.store and "store" not in inspect.signature(available[args.job]).parameters:
+        parser.error(f"{args.job} writes no tables")
     spark = build_session(master=args.master, app_name=f"relata-{args.job}")
-    result = available[args.job](spark, args.data, **{k: _value(v) for k, v in settings.items()})
+    kept = {"store": TableStore.open(spark, args.store)} if args.store else {}
+    result = available[args.job](spark, args.data, **{k: _value(v) for k, v in settings.items()}, **kept)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

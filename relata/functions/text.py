@@ -35,3 +35,13 @@ def prefix_key(name: Column, length: int = 10, collation: str | None = None) ->
     under a case-insensitive collation that ignores trailing padding.
     """
     return casefold_key(F.rtrim(F.substring(name, 1, length)), collation)
+
+
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value; repeated keys are allowed.
+
+    The parser stops after the first value it reads.  Inside a list and
+    inside an object, whatever follows that value breaks one or the other.
+    """
+    inside = [F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"v":'), text, F.lit("}"))]
+    return F.get_json_object(inside[0], "$").isNotNull() & F.get_json_object(inside[1], "$").isNotNull()

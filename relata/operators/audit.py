@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relata.operators.integrity import union_all
-from relata.operators.ordering import number_rows
+from relata.operators.ordering import current_max, number_rows
+from relata.sources.store import TableStore
 
 # Log rows: the source row's id, its name column, the table and the time.
 LOG_COLUMNS = ("index_number", "name", "table_name", "created_at")
@@ -35,3 +36,11 @@ def numbered_log(batches: list[DataFrame], start: int | Column = 0) -> DataFrame
     ranked = union_all([b.withColumn("_batch", F.lit(i)) for i, b in enumerate(batches)])
     numbered = number_rows(ranked, [F.asc("_batch"), F.asc("index_number")], "id", start)
     return numbered.select("id", *LOG_COLUMNS)
+
+
+def append_log(store: TableStore, batches: list[DataFrame], table: str = "logs") -> DataFrame:
+    """Append the batches' log rows to the store's log, with ids after its largest; returns the new rows."""
+    start = current_max(store.read(table)) if store.versions(table) else 0
+    new = numbered_log(batches, start)
+    store.append(table, new)
+    return new

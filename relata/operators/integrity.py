@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relata.functions.text import is_json
 from relata.sources.specs import DomainRule, TableSpec
 from relata.sources.store import materialize
 
@@ -75,7 +76,7 @@ def violation(rule: DomainRule) -> Column:
     elif rule.kind == "max_length":
         broken = F.length(c) > rule.limit
     elif rule.kind == "json":
-        broken = F.try_parse_json(c).isNull()
+        broken = ~is_json(c)
     elif rule.kind == "non_negative":
         broken = c < 0
     else:
@@ -156,13 +157,23 @@ def referring_rows(children: list[tuple[DataFrame, list[str]]], keys: DataFrame,
     """Rows of child tables naming each key, for keys with at least one.
 
     A row naming the same key in two columns counts once; repeated rows each
-    count.  Child references are narrowed to the keys (a semi-join) before the
-    count, which is combined map-side.
+    count.  References are counted per value first (combined map-side), so
+    the join meets one row for a value that very many rows name.
     """
     refs = union_all(
         [df.select(F.explode(F.array_distinct(F.array(*[F.col(c) for c in cols]))).alias(key)) for df, cols in children]
     )
-    return refs.join(keys.select(key), key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias(name))
+    return named_keys(refs.groupBy(key).agg(F.count(F.lit(1)).alias(name)), key, keys, key, name)
+
+
+def named_keys(counted: DataFrame, value: str, keys: DataFrame, key: str, count: str) -> DataFrame:
+    """The rows of ``counted`` whose ``value`` is among ``keys``.
+
+    The condition names the count, so that the join stays above the
+    aggregation that makes it.
+    """
+    wanted = keys.select(F.col(key).alias("_wanted"))
+    return counted.join(wanted, (counted[value] == wanted["_wanted"]) & (counted[count] > 0), "left_semi")
 
 
 def cascade_keys(child: DataFrame, column: str, key_map: DataFrame, old: str = "old_id", new: str = "new_id") -> DataFrame:

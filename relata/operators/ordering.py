@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from relata.session import parallelism
 from relata.sources.store import materialize
 
 _TAG = "_row_tag"
@@ -55,49 +54,22 @@ def number_rows(
     )
 
 
-# Above this many rows a top-k no longer fits one task's memory and is
-# ranked across range partitions instead.
-TOP_K_IN_ONE_TASK = 100_000
-
-
-def bounded_top(df: DataFrame, order: list[Column], n: int) -> DataFrame:
-    """The first ``n`` rows in ``order``, without a full sort.
-
-    Spark keeps the top n of every partition in a heap and merges them in
-    one task.  Coalescing first (a narrow step, no shuffle) to about the
-    cluster's parallelism bounds that merge to parallelism x n rows however
-    many splits the input has.
-    """
-    return df.coalesce(parallelism(df.sparkSession)).orderBy(*order).limit(n)
+def current_max(df: DataFrame, column: str = "id") -> int:
+    """The largest value of ``column`` (0 for an empty table): one scalar aggregate."""
+    value = df.agg(F.max(column)).first()[0]
+    return 0 if value is None else int(value)
 
 
 def top_k_distinct(df: DataFrame, key: str, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` after rows with equal ``key`` collapse.
 
     Rows sharing ``key`` must be copies of each other, and ``order`` must end
-    with ``key``.  Instead of de-duplicating the whole table, take a bounded
-    top-m (a per-partition top-m and a merge of those), and widen m only if
-    copies left fewer than ``k`` distinct keys in it.  Every pass handles at
-    most m rows per task, and the final merge about m rows per task of the
-    cluster (see :func:`bounded_top`).  For very large ``k`` the rows are
-    de-duplicated and numbered across range partitions instead, and the
-    first ``k`` kept.
+    with ``key``.  Only the columns of ``order`` are shuffled to collapse the
+    copies, evenly by key; Spark then keeps the top k of every partition and
+    merges them.  The full rows are looked up by key at the end.
     """
-    m = k + max(16, k // 8)
-    if k > TOP_K_IN_ONE_TASK:
-        ranked = number_rows(df.dropDuplicates([key]), order, "_rank")
-        return ranked.where(F.col("_rank") <= k).drop("_rank")
-    while True:
-        candidates = bounded_top(df, order, m)
-        stats = candidates.agg(
-            F.count(F.lit(1)).alias("rows"), F.count_distinct(F.col(key)).alias("keys")
-        ).first()
-        if stats["keys"] >= k or stats["rows"] < m:
-            break
-        m = min(2 * m, TOP_K_IN_ONE_TASK)
-        if m == TOP_K_IN_ONE_TASK:
-            return top_k_distinct(df, key, order, TOP_K_IN_ONE_TASK + 1).orderBy(*order).limit(k)
-    return candidates.dropDuplicates([key]).orderBy(*order).limit(k)
+    top = df.dropDuplicates([key]).orderBy(*order).limit(k).select(key)
+    return df.join(top, key, "left_semi").dropDuplicates([key]).select(df.columns)
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:

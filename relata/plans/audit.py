@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.functions import dates
-from relata.operators.audit import log_rows, numbered_log
+from relata.operators.audit import LOG_COLUMNS, append_log, log_rows
 from relata.session import parallelism
 from relata.sources.specs import SPECS
 from relata.sources.store import TableStore
-from relata.sources.tables import read_table
+from relata.sources.tables import read_table, table_path
 
 # Audited tables and the column whose value each log row records as its name.
 AUDITED = (("users", "firstname"), ("catalogs", "name"), ("products", "name"))
@@ -22,12 +22,12 @@ def audit_inserts(
     """Log every row of users, catalogs and products as one inserted batch each.
 
     Log ids run from 1 in the order users, catalogs, products, each by
-    source id.  The log is appended to a log table and returned from it.
+    source id, or from the log's largest id on.  Returns the new log rows.
     """
     store = store or TableStore.for_job(spark, "audit_inserts")
     clock = dates.stamp(as_of)
     batches = [log_rows(t, read_table(spark, data_dir, t), "id", col, clock) for t, col in AUDITED]
-    return store.append("logs", numbered_log(batches))
+    return append_log(store, batches)
 
 
 AUDIT_INSERTS_SQL = """
@@ -68,14 +68,15 @@ def generate_audited_users(
 ) -> DataFrame:
     """Empty the users table, create ``n`` template users and log each insert.
 
-    Returns the log rows of this insert, read from the log table.
+    The given files become the table's first version as they are, so that
+    emptying it copies nothing.  Returns the log rows of this insert.
     """
     store = store or TableStore.for_job(spark, "generate_audited_users")
-    store.write("users", read_table(spark, data_dir, "users"))
+    store.adopt("users", SPECS["users"].schema, table_path(data_dir, "users"))
     store.truncate("users")
     users = store.append("users", template_rows(spark, SPECS["users"].schema, n, {"firstname": firstname}))
     log = log_rows("users", users, "id", "firstname", dates.stamp(as_of))
-    return store.append("logs", log)
+    return append_log(store, [log]).select(*LOG_COLUMNS)
 
 
 GENERATE_AUDITED_USERS_SQL = """

@@ -8,25 +8,21 @@ keeps readers safe.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relata.functions import dates
 from relata.operators import rewrites
-from relata.operators.audit import log_rows
-from relata.operators.integrity import cascade_keys, union_all, unique_keys
-from relata.operators.ordering import number_rows
+from relata.operators.audit import LOG_COLUMNS, append_log, log_rows
+from relata.operators.integrity import cascade_keys, named_keys, reference_values, union_all, unique_keys
+from relata.operators.ordering import current_max, number_rows
 from relata.sources.specs import SPECS
 from relata.sources.store import TableStore, materialize
 
 
-def current_max(df: DataFrame, column: str = "id") -> int:
-    """The largest value of ``column`` (0 for an empty table): one scalar aggregate."""
-    value = df.agg(F.max(column)).first()[0]
-    return 0 if value is None else int(value)
-
-
 def append_with_ids(
     store: TableStore, table: str, batch: DataFrame, order: list[Column], id_col: str = "id"
 ) -> DataFrame:
@@ -58,7 +54,7 @@ def insert_values(store: TableStore, table: str, rows: list[tuple], columns: lis
     with_order = T.StructType(list(schema.fields) + [T.StructField("_order", T.LongType())])
     filled = rewrites.with_defaults(literal, with_order, defaults)
     if "id" in schema.fieldNames() and "id" not in columns:
-        filled = number_rows(filled.drop("id"), [F.asc("_order")], "id", current_max(store.read(table)))
+        filled = filled.withColumn("id", F.lit(current_max(store.read(table)) + 1) + F.col("_order"))
     return store.append(table, filled.select(*schema.fieldNames()))
 
 
@@ -74,20 +70,23 @@ def change_keys(
     (table_name, column_name, rows).
     """
     store.write(parent, cascade_keys(parent_df, "id", key_map))
-    changed = key_map.select(F.col("old_id").alias("_value"))
-    cascaded, report = [], []
+    cascaded, left, counts = [], [], []
     for name, df in children.items():
-        for ref in SPECS[name].references:
-            if ref.parent != parent:
-                continue
+        own = [r for r in SPECS[name].references if r.parent == parent]
+        for ref in own:
             if ref.cascade:
                 cascaded.append(store.write(name, cascade_keys(df, ref.column, key_map)))
-            else:
-                hits = df.select(F.col(ref.column).alias("_value")).join(changed, "_value", "left_semi")
-                report.append(hits.agg(F.count(F.lit(1)).alias("rows")).select(
-                    F.lit(name).alias("table_name"), F.lit(ref.column).alias("column_name"), "rows"
-                ))
-    return union_all(cascaded), union_all(report)
+        kept = [r for r in own if not r.cascade]
+        if kept:
+            left += [(name, r.column) for r in kept]
+            counts.append(reference_values(df, name, dataclasses.replace(SPECS[name], references=tuple(kept))))
+    # One scan per child; values are counted before they meet the changed keys.
+    columns = ["table_name", "column_name"]
+    counted = union_all(counts).groupBy(*columns, "value").agg(F.count(F.lit(1)).alias("_rows"))
+    found = named_keys(counted, "value", key_map, "old_id", "_rows").groupBy(*columns).agg(F.sum("_rows").alias("rows"))
+    listing = store.spark.createDataFrame(left, "table_name string, column_name string")
+    report = listing.join(found, columns, "left").select(*columns, F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+    return union_all(cascaded), report
 
 
 def merge_newest(
@@ -188,4 +187,4 @@ def audited_load(
     store.write(f"{table}_rejected", checked.where(F.col("_rejected")).drop("_rejected"))
     accepted = checked.where(~F.col("_rejected")).drop("_rejected")
     numbered = append_with_ids(store, table, accepted, order)
-    return store.append("logs", log_rows(table, numbered, "id", name_col, clock))
+    return append_log(store, [log_rows(table, numbered, "id", name_col, clock)]).select(*LOG_COLUMNS)

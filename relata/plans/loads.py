@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from relata.concurrency import run_each
 from relata.functions.dates import strip_space
-from relata.functions.text import email_key, prefix_key
+from relata.functions.text import email_key, is_json, prefix_key
 from relata.operators import rewrites
 from relata.operators.integrity import later_duplicates, unique_keys, violation
 from relata.sources.specs import GAME_OUTCOMES, GENDERS, REQUEST_STATUSES, SPECS
@@ -129,7 +129,7 @@ def social_tables(spark: SparkSession, data_dir: str, store: TableStore, workers
         flagged = with_known(raw["media"], "user_id", user_ids, "_owner_ok")
         return _load(store, "media", raw["media"], flagged, [
             ("unknown_owner", ~F.col("_owner_ok")),
-            ("metadata_json", F.col("metadata").isNotNull() & F.try_parse_json(F.col("metadata")).isNull()),
+            ("metadata_json", F.col("metadata").isNotNull() & ~is_json(F.col("metadata"))),
         ], raw["media"].columns)
 
     def likes() -> tuple:

@@ -163,7 +163,7 @@ def likes_by_gender(likes: DataFrame, profiles: DataFrame) -> DataFrame:
     one row per liking user instead of one per like.
     """
     per_user = agg.count_by(likes, "user_id", "_likes")
-    gender = F.upper(F.trim(F.col("gender")))
+    gender = F.upper(dates.strip_space(F.col("gender")))
     labelled = per_user.join(profiles.select("user_id", gender.alias("_g")), "user_id")
     return labelled.agg(
         F.coalesce(F.sum(F.when(F.col("_g") == "M", F.col("_likes"))), F.lit(0)).alias("Man"),

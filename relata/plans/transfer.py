@@ -9,11 +9,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.concurrency import run_each
-from relata.operators.ordering import bounded_top
 from relata.sources import catalog
 from relata.sources.specs import SITE_TABLES, SPECS
 from relata.sources.store import new_folder
@@ -51,22 +50,29 @@ WHERE table_name IN ('users', 'profiles', 'messages', 'media', 'likes', 'friend_
 """
 
 
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of a row's values; lengths keep neighbours apart and NULL differs from any text."""
+    texts = [F.col(f"`{c}`").cast("string") for c in columns]
+    marked = [F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.sha2(F.concat(*marked), 256))
+
+
 def compare_tables(before: DataFrame, after: DataFrame) -> tuple[int, int, bool, bool]:
     """(rows_before, rows_after, same_schema, same_rows) for two tables.
 
     Rows are compared as multisets with NULLs equal, in one aggregation over
-    both tables: each distinct row's copies are counted +1 on one side and
-    -1 on the other (combined map-side), and any non-zero balance is a
-    difference.
+    both tables: the copies of each row, told by its SHA-256 digest, are
+    counted +1 on one side and -1 on the other (combined map-side), and any
+    non-zero balance is a difference.  Only digests are shuffled.
     """
     same_schema = [(f.name, f.dataType) for f in before.schema.fields] == [
         (f.name, f.dataType) for f in after.schema.fields
     ]
     if not same_schema:
         return before.count(), after.count(), False, False
-    cols = before.columns
-    sides = before.select(*cols, F.lit(1).alias("_side")).unionByName(after.select(*cols, F.lit(-1).alias("_side")))
-    balance = sides.groupBy(*cols).agg(
+    digest = row_digest(before.columns).alias("_digest")
+    sides = before.select(digest, F.lit(1).alias("_side")).union(after.select(digest, F.lit(-1).alias("_side")))
+    balance = sides.groupBy("_digest").agg(
         F.sum("_side").alias("_balance"),
         F.count_if(F.col("_side") == 1).alias("_before"),
         F.count_if(F.col("_side") == -1).alias("_after"),
@@ -117,7 +123,7 @@ def export_slice(df: DataFrame, where, order: list, n: int, path: str) -> DataFr
     The cap is a bounded top-n, so no task sorts more than its share plus n
     rows.  Returns the slice read back from the files, as a restore sees it.
     """
-    bounded_top(df.where(where), order, n).write.mode("errorifexists").parquet(path)
+    df.where(where).orderBy(*order).limit(n).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -1,9 +1,9 @@
 """Namespaces and typed, commented tables in the session catalog.
 
 Tables are created with explicit column types and a comment, inside a
-namespace whose location is a fresh folder under the shared folder.  A
-namespace is only ever dropped if this session created its folder, because
-dropping a namespace removes its folder.
+namespace whose location is a fresh folder under the shared folder.  Such
+namespaces carry a property, and only those are ever dropped, by any later
+session too: dropping a namespace removes its files.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from relata.sources.store import new_folder, scratch_root
+from relata.sources.store import new_folder
 
 
 def _quote(name: str) -> str:
@@ -22,27 +22,30 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def namespace_location(spark: SparkSession, namespace: str) -> str | None:
-    rows = spark.sql(f"DESCRIBE NAMESPACE {_quote(namespace)}").collect()
-    for r in rows:
-        if r[0].lower() == "location":
-            return r[1]
-    return None
+MADE_HERE = "made_by_relata"
+
+
+def is_ours(spark: SparkSession, namespace: str) -> bool:
+    """Whether :func:`recreate_namespace` made the namespace, in this session or an earlier one."""
+    rows = spark.sql(f"DESCRIBE NAMESPACE EXTENDED {_quote(namespace)}").collect()
+    return any(r[0].lower() == "properties" and f"({MADE_HERE},true)" in r[1].replace(" ", "") for r in rows)
 
 
 def recreate_namespace(spark: SparkSession, namespace: str, comment: str = "") -> str:
-    """Drop ``namespace`` if this session made it, then create it afresh.
+    """Drop ``namespace`` if this function made it, then create it afresh.
 
     Returns the new namespace's folder.  A namespace made elsewhere is never
     dropped: that raises instead, since dropping it would delete its files.
     """
     if spark.catalog.databaseExists(namespace):
-        location = namespace_location(spark, namespace) or ""
-        if not location.startswith(scratch_root(spark)):
-            raise RuntimeError(f"namespace {namespace} exists at {location} and was not created by this session")
+        if not is_ours(spark, namespace):
+            raise RuntimeError(f"namespace {namespace} exists and was made elsewhere")
         spark.sql(f"DROP NAMESPACE {_quote(namespace)} CASCADE")
     location = new_folder(spark, f"ns-{namespace}")
-    spark.sql(f"CREATE NAMESPACE {_quote(namespace)} COMMENT {_text(comment)} LOCATION {_text(location)}")
+    spark.sql(
+        f"CREATE NAMESPACE {_quote(namespace)} COMMENT {_text(comment)} LOCATION {_text(location)} "
+        f"WITH DBPROPERTIES ({_text(MADE_HERE)} = 'true')"
+    )
     return location
 
 

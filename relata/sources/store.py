@@ -177,6 +177,11 @@ class TableStore:
         self._publish(name, version, df.schema, (path,))
         return self.read(name)
 
+    def adopt(self, name: str, schema: T.StructType, *folders: str) -> DataFrame:
+        """Publish existing Parquet files as the next version of ``name``; nothing is copied."""
+        self._publish(name, self._version.get(name, 0) + 1, schema, folders)
+        return self.read(name)
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Publish a version of ``name`` with the rows of ``df`` added.
 

@@ -20,14 +20,17 @@ def table_stream(
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` as they arrive in ``folder``.
 
-    ``pattern`` selects the table's files in a shared folder (default
-    ``<name>.parquet``); pass ``"*"`` for a folder that holds only this
-    table's files.  The declared schema is given, as streams require.
+    By default the table is ``<name>.parquet``, one file or a folder of part
+    files.  ``pattern`` selects other file names in a shared folder; pass
+    ``"*"`` for a folder that holds only this table's files.  The declared
+    schema is given, as streams require.
     """
     reader = spark.readStream.schema(SPECS[name].schema)
-    glob = pattern or f"{name}.parquet"
-    if glob != "*":
-        reader = reader.option("pathGlobFilter", glob)
+    if pattern is None:
+        # A path with a pattern in it is read alike whether it is a file or a folder.
+        folder = f"{folder.rstrip('/')}/{name}[.]parquet"
+    elif pattern != "*":
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

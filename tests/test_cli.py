@@ -1,3 +1,4 @@
+import pytest
 from relata.__main__ import _value, jobs, main
 
 
@@ -26,3 +27,18 @@ def test_run_writes_a_job_result(small_dir, tmp_path):
     subprocess.run(cmd, check=True, timeout=300, capture_output=True)
     table = pq.read_table(out)
     assert sorted(table.column("position").to_pylist()) == [1, 2, 3]
+
+
+def test_settings_and_lasting_tables(spark, small_dir, tmp_path, monkeypatch):
+    from relata import __main__ as cli
+    from relata.sources.store import TableStore
+
+    monkeypatch.setattr(cli, "build_session", lambda **_: spark)
+    monkeypatch.setattr(type(spark), "stop", lambda self: None)
+    assert (cli._value("false"), cli._value("True"), cli._value("2")) == (False, True, 2)
+    arguments = ["--data", small_dir, "--store", str(tmp_path / "tables")]
+    assert cli.main(["run", "purge_future_rows", *arguments]) == 0
+    kept = TableStore.open(spark, str(tmp_path / "tables")).read("messages")
+    assert 0 < kept.count() < spark.read.parquet(f"{small_dir}/messages.parquet").count()
+    with pytest.raises(SystemExit):
+        cli.main(["run", "newest_messages", *arguments])

@@ -30,7 +30,7 @@ def site(spark, tmp_path):
     return make
 
 
-BIRTHDAYS = [D(1990, 10, 5), D(1984, 12, 12), D(1985, 5, 20), D(1988, 2, 14), D(1998, 1, 12), D(1992, 8, 29)]
+BIRTHDAYS = [D(1971, 3, 31), D(2001, 7, 1), D(1966, 11, 30), D(1979, 7, 15), D(2003, 1, 2)]
 
 
 def profiles_of(birthdays, genders=None):
@@ -40,10 +40,10 @@ def profiles_of(birthdays, genders=None):
 
 def test_ages_and_their_mean(spark, site):
     d = site(profiles=profiles_of(BIRTHDAYS + [None]))
-    ages = {r["user_id"]: r["age"] for r in people.age_years_column(spark, d, as_of="2020-12-31").collect()}
-    assert ages == {1: 30, 2: 36, 3: 35, 4: 32, 5: 22, 6: 28, 7: None}
-    avg = people.average_user_age(spark, d, as_of="2020-12-31").first()["avg_age"]
-    assert str(avg) == "30.5000"
+    ages = {r["user_id"]: r["age"] for r in people.age_years_column(spark, d, as_of="2021-06-30").collect()}
+    assert ages == {1: 50, 2: 19, 3: 54, 4: 41, 5: 18, 6: None}
+    avg = people.average_user_age(spark, d, as_of="2021-06-30").first()["avg_age"]
+    assert str(avg) == "36.4000"
 
 
 def test_29_february_is_reached_on_1_march(spark, site):
@@ -55,26 +55,26 @@ def test_29_february_is_reached_on_1_march(spark, site):
     assert [(r["weekday"], r["birthdays"]) for r in weekdays] == [("Sunday", 2)]
 
 
-def test_birthday_weekdays_in_2020(spark, site):
+def test_birthday_weekdays_in_2022(spark, site):
     d = site(profiles=profiles_of(BIRTHDAYS))
-    got = {r["weekday"]: r["birthdays"] for r in people.birthday_weekdays(spark, d, year=2020).collect()}
-    assert got == {"Saturday": 2, "Monday": 1, "Wednesday": 1, "Friday": 1, "Sunday": 1}
+    got = {r["weekday"]: r["birthdays"] for r in people.birthday_weekdays(spark, d, year=2022).collect()}
+    assert got == {"Thursday": 1, "Friday": 2, "Wednesday": 1, "Sunday": 1}
 
 
 def test_months_match_ignoring_case_and_spaces(spark, site):
     d = site(profiles=profiles_of(BIRTHDAYS + [None]))
-    got = sorted(r["user_id"] for r in people.birthdays_in_months(spark, d, months=[" May", "AUGUST "]).collect())
-    assert got == [3, 6]
+    got = sorted(r["user_id"] for r in people.birthdays_in_months(spark, d, months=[" July", "NOVEMBER "]).collect())
+    assert got == [2, 3, 4]
 
 
 def test_top_sender_with_a_tie_and_a_copy(spark, site):
-    # Made-up messages: to user 1 from 2, 2, 3, 2, 5, 41; to user 7 a tie between 9 and 4.
-    rows = [(i, s, 1, "hi", TS(2020, 1, i), None) for i, s in enumerate([2, 2, 3, 2, 5, 41], start=1)]
+    # Made-up messages: user 8 writes most to user 12; to user 7 there is a tie between 9 and 4.
+    rows = [(i, s, 12, "hi", TS(2020, 1, i), None) for i, s in enumerate([30, 8, 8, 30, 19, 8, 12], start=1)]
     rows += [(10, 9, 7, "x", None, None), (11, 4, 7, "y", None, None), (11, 4, 7, "y", None, None)]
     d = site(messages=rows)
-    assert tuple(messaging.top_sender_to_user(spark, d, user_id=1).first()) == (2, 3)
+    assert tuple(messaging.top_sender_to_user(spark, d, user_id=12).first()) == (8, 3)
     per = {r["to_user_id"]: (r["from_user_id"], r["messages"]) for r in messaging.top_sender_per_recipient(spark, d).collect()}
-    assert per == {1: (2, 3), 7: (4, 1)}
+    assert per == {12: (8, 3), 7: (4, 1)}
     assert messaging.top_sender_to_user(spark, d, user_id=99).count() == 0
 
 
@@ -88,50 +88,48 @@ def test_daypart_boundaries(spark, site):
 
 
 def test_calendar_ignores_other_months_and_repeats(spark, site):
-    days = [D(2018, 8, 1), D(2018, 8, 4), D(2018, 8, 16), D(2018, 8, 17), D(2018, 8, 17), D(2018, 9, 4)]
-    rows = [(i, 5, 1, "", TS(x.year, x.month, x.day, 10), None) for i, x in enumerate(days)]
+    days = [D(2021, 1, 31), D(2021, 2, 3), D(2021, 2, 3), D(2021, 2, 28), D(2021, 3, 1)]
+    rows = [(i, 6, 1, "", TS(x.year, x.month, x.day, 10), None) for i, x in enumerate(days)]
     d = site(messages=rows)
-    cal = messaging.calendar_presence(spark, d, user_id=5, year=2018, month=8).collect()
-    assert len(cal) == 31
-    assert sorted(r["day"].day for r in cal if r["has_record"] == 1) == [1, 4, 16, 17]
+    cal = messaging.calendar_presence(spark, d, user_id=6, year=2021, month=2).collect()
+    assert len(cal) == 28
+    assert sorted(r["day"].day for r in cal if r["has_record"] == 1) == [3, 28]
 
 
 def test_wins_from_either_seat(spark, site):
-    games = [(1, 1, 2, "0"), (2, 2, 3, "1"), (3, 4, 5, None), (4, 4, 3, "0"), (5, 2, 1, "0"), (6, 8, 9, "1"),
-             (7, 1, 10, "0"), (8, 10, 7, "2"), (9, 1, 3, "2"), (10, 2, 3, "2"), (11, 5, 6, "3")]
+    # Made-up games: user 20 wins once from each seat; a draw, an open game and a wrong outcome count for nobody.
+    games = [(1, 20, 21, "1"), (2, 21, 20, "1"), (3, 22, 20, "2"), (4, 20, 22, "2"), (5, 23, 24, "0"), (6, 24, 23, None), (7, 21, 23, "3")]
     d = site(games=[(i, a, b, o, None) for i, a, b, o in games])
     got = {r["user_id"]: r["wins"] for r in chess.wins_per_player(spark, d).collect()}
-    assert got == {3: 2, 2: 1, 7: 1, 8: 1}
+    assert got == {20: 2, 21: 1, 22: 1}
 
 
 def test_game_lengths_and_products(spark, site):
-    times = {1: [11.24, 11.242, 8.112, 2.113, 9.0], 2: [15.321, 16.2222], 3: [19.1], 9: [11.2, 12.4],
-             12: [0.0, -2.0, None]}
+    times = {1: [0.5, 2.25, 4.0], 2: [8.0], 7: [1.5, 3.0], 12: [0.0, -2.0, None]}
     moves = [(g * 100 + i, "e4", i + 1, g, True, s, None) for g, ss in times.items() for i, s in enumerate(ss)]
     games = [(i, 1, 2, "1", None) for i in range(1, 11)]
     d = site(games=games, moves=moves)
     lengths = {r["game_id"]: r["seconds"] for r in chess.game_lengths(spark, d).collect()}
-    assert set(lengths) == {1, 2, 3, 9}
-    assert lengths[1] == pytest.approx(41.707, abs=1e-4) and lengths[9] == pytest.approx(23.6, abs=1e-4)
+    assert lengths == {1: 6.75, 2: 8.0, 7: 4.5}
     products = {r["game_id"]: r["product"] for r in chess.column_product(spark, d).collect()}
-    assert products[12] == 0.0 and products[3] == pytest.approx(19.1, abs=1e-5)
+    assert {g: round(p, 9) for g, p in products.items()} == {1: 4.5, 2: 8.0, 7: 4.5, 12: 0.0}
 
 
-def test_product_of_one_to_five(spark):
+def test_products_skip_null_and_keep_signs(spark):
     from relata.operators.aggregates import product_by
 
-    df = spark.createDataFrame([(1, float(v)) for v in range(1, 6)] + [(1, None), (2, -3.0), (2, 2.0)], "g long, v double")
+    df = spark.createDataFrame([(1, 2.0), (1, 7.0), (1, 0.5), (1, None), (2, -3.0), (2, 2.0)], "g long, v double")
     got = {r["g"]: r["product"] for r in product_by(df, "g", F.col("v")).collect()}
-    assert got == {1: 120.0, 2: -6.0}
+    assert {g: round(p, 9) for g, p in got.items()} == {1: 7.0, 2: -6.0}
 
 
 def test_zero_last_and_list_order(spark, site):
-    stock = [(i + 1, 1, 1, v, None, None) for i, v in enumerate([250, 6, 0, 0, 10, 6, 7])] + [(8, 1, 1, None, None, None)]
+    stock = [(i + 1, 1, 1, v, None, None) for i, v in enumerate([31, 0, 4, 18, 0, 4, 90])] + [(8, 1, 1, None, None, None)]
     d = site(storehouses_products=stock, users=[user(i) for i in range(1, 6)])
     order = [r["value"] for r in sorted(shop.stock_zero_last(spark, d).collect(), key=lambda r: r["position"])]
-    assert order == [None, 6, 6, 7, 10, 250, 0, 0]
-    listed = sorted(people.users_by_id_list(spark, d, ids=[5, 1, 2, 5]).collect(), key=lambda r: r["position"])
-    assert [(r["id"], r["position"]) for r in listed] == [(5, 1), (1, 2), (2, 3)]
+    assert order == [None, 4, 4, 18, 31, 90, 0, 0]
+    listed = sorted(people.users_by_id_list(spark, d, ids=[4, 2, 5, 4]).collect(), key=lambda r: r["position"])
+    assert [(r["id"], r["position"]) for r in listed] == [(4, 1), (2, 2), (5, 3)]
 
 
 def test_distinct_first_names_fold_case(spark, site):
@@ -211,24 +209,74 @@ def test_collation_folds_accents_when_asked(spark, site):
 def test_distinct_members_per_group(spark):
     from relata.operators.aggregates import distinct_members_per_group
 
-    pairs = [(2, 1), (1, 2), (1, 2), (1, 3), (1, 2), (7, 6), (7, 2), (1, 5), (7, 9), (2, 8)]
+    pairs = [(4, 11), (4, 12), (4, 11), (5, 11), (9, 13), (9, 14), (9, 15), (9, 13)]
     df = spark.createDataFrame(pairs, "forum_id long, user_id long")
     got = {r["forum_id"]: r["n"] for r in distinct_members_per_group(df, "forum_id", "user_id", "n").collect()}
-    assert got == {1: 3, 2: 2, 7: 3}
+    assert got == {4: 2, 5: 1, 9: 3}
 
 
 def test_cohort_counts_and_semi_joins(spark, site):
-    genders = ["M"] * 45 + ["W"] * 5
-    birthdays = [D(2015, 6, 1) if i in (1, 15, 16, 21, 26) else D(1990, 1, 1) for i in range(1, 51)]
-    profiles = [(i, genders[i - 1], birthdays[i - 1], None, None, None, True) for i in range(1, 51)]
-    # Made-up media: user 1's item gets no like, user 15 owns none, 16, 21 and 26 one like each.
-    media = [(100 + u, 1, u, None, f"f{u}.png", 1, None, None, None) for u in (1, 16, 21, 26, 40)]
-    likes = [(i, i, m, None) for i, m in enumerate([116, 121, 126, 140], start=1)] + [
-        (10 + i, i, 140, None) for i in range(5, 51)]
-    users = [user(i) for i in range(1, 51)]
-    orders = [(i, u, None, None) for i, u in enumerate([1, 2, 2, 5, 1, 1, 99], start=1)]
-    d = site(profiles=profiles, media=media, likes=likes, users=users, shop_orders=orders)
+    # Made-up people: 1 to 3 are men; 2, 5 and 7 are children. 7 owns no media, 8 is an adult who does.
+    born = [D(2013, 2, 1) if i in (2, 5, 7) else D(1980, 6, 6) for i in range(1, 9)]
+    media = [(100 + u, 1, u, None, f"f{u}.png", 1, None, None, None) for u in (2, 5, 8)]
+    given = [(1, 102), (4, 102), (6, 105), (3, 108), (2, 108), (1, 108)]
+    likes = [(i, u, m, None) for i, (u, m) in enumerate(given, start=1)]
+    orders = [(i, u, None, None) for i, u in enumerate([7, 3, 3, 7, 8, 99], start=1)]
+    users = [user(i) for i in range(1, 9)]
+    d = site(profiles=profiles_of(born, ["M"] * 3 + ["W"] * 5), media=media, likes=likes, users=users, shop_orders=orders)
     assert people.likes_received_by_young(spark, d, as_of="2020-12-31").first()["likes"] == 3
-    assert sorted(r["id"] for r in people.users_with_orders(spark, d).collect()) == [1, 2, 5]
-    top = people.top_liking_gender(spark, d).first()
-    assert (top["gender"], top["likes"]) == ("Man", 45)
+    assert sorted(r["id"] for r in people.users_with_orders(spark, d).collect()) == [3, 7, 8]
+    assert tuple(people.top_liking_gender(spark, d).first()) == ("Man", 4)
+
+
+def test_integrity_reports(spark, site):
+    """Made-up tables with one fault of each kind; the tables without rows must not disturb."""
+    from relata.plans import checks
+
+    stamp = TS(2024, 1, 1)
+    tables = {name: [] for name in SPECS} | {
+        "users": [user(1, "x" * 51, email="a@x.org"), user(2), user(3)],
+        "profiles": [(1, "M", None, 77, None, None, None), (9, "m", None, None, None, "y" * 101, True)],
+        "messages": [(1, 2, 2, "", stamp, None), (2, 2, 8, "", stamp, None), (3, 1, 2, "", stamp, None)],
+        "media": [(5, None, 1, None, "f", 1, m, None, None) for m in ('{"a":1,"a":2}', '{"a":1} x', "1 2", "", None)],
+        "friend_requests": [(1, 2, "pending", stamp, None)],
+    }
+    d = site(**tables)
+    missing = {(r[0], r[1]): r[2] for r in checks.missing_required(spark, d).collect() if r[2]}
+    assert missing == {("profiles", "is_active"): 1, ("media", "media_type_id"): 5}
+    orphans = {(r[0], r[1]): r[2] for r in checks.orphan_references(spark, d).collect() if r[2]}
+    assert orphans == {("profiles", "user_id"): 1, ("profiles", "photo_id"): 1, ("messages", "to_user_id"): 1}
+    broken = {r[0]: r[1] for r in checks.domain_violations(spark, d).collect() if r[1]}
+    assert broken == {"gender_enum": 1, "hometown_len": 1, "status_enum": 1, "metadata_json": 3, "firstname_len": 1}
+    # User 2 is named by three messages, one of them twice, and by a request; nobody names user 3.
+    assert [tuple(r) for r in checks.restrict_user_delete(spark, d).collect()] == [(2, 4)]
+
+
+def test_listings_and_lookups(spark, site):
+    users = [user(1, "Bo", "Ray"), user(2, "Al", "Ray"), user(3, None, "Ray"), user(4, "Cy", None), user(5, "Al", "Ray"), user(6, "Di", "Orr")]
+    media = [(50, 1, 6, None, "cat.png", 1, None, None, None), (51, 1, 99, None, "lost.png", 1, None, None, None)]
+    likes = [(1, 4, 50, None), (2, 4, 51, None), (3, 98, 50, None), (4, 6, 50, None), (5, 6, 52, None)]
+    products = [(1, "Lamp", None, None, 7, None, None), (2, None, "x", None, 8, None, None), (3, "Rug", None, None, None, None, None)]
+    d = site(users=users, media=media, likes=likes, products=products, catalogs=[(7, None), (9, "Unused")])
+    listed = sorted(people.sorted_user_listing(spark, d).collect(), key=lambda r: r["position"])
+    assert [r["id"] for r in listed] == [4, 6, 3, 1, 2, 5]
+    found = sorted(tuple(r) for r in people.like_details(spark, d).collect())
+    assert found == [(1, "Cy", None, "cat.png", "Di", "Orr"), (4, "Di", "Orr", "cat.png", "Di", "Orr")]
+    assert [tuple(r) for r in shop.product_catalog_view(spark, d).collect()] == [(1, "Lamp", None)]
+
+
+def test_stale_requests_expire_after_the_wait(spark, site):
+    now, old, edge = TS(2024, 4, 10), TS(2024, 3, 30), TS(2024, 3, 31)
+    rows = [(1, 2, " Requested", old, None), (1, 3, "requested", edge, None), (1, 4, "approved", old, old), (1, 5, None, old, None), (1, 6, "requested", None, None)]
+    found = maintenance.expire_stale_requests(spark, site(friend_requests=rows), as_of="2024-04-10 00:00:00", wait_days=10)
+    got = {r["target_user_id"]: (r["status"], r["updated_at"]) for r in found.collect()}
+    assert got == {2: ("declined", now), 3: ("requested", None), 4: ("approved", old), 5: (None, None), 6: ("requested", None)}
+
+
+def test_logging_jobs_share_one_log(spark, site):
+    d = site(users=[user(4, "a")], catalogs=[(6, "Lamps")], products=[])
+    store = TableStore.for_job(spark, "shared_log")
+    assert audit.generate_audited_users(spark, d, n=3, store=store).count() == 3
+    assert sorted(r["id"] for r in audit.audit_inserts(spark, d, store=store).collect()) == [4, 5]
+    assert audit.generate_audited_users(spark, d, n=2, store=store).count() == 2
+    assert sorted(r["id"] for r in store.read("logs").collect()) == list(range(1, 8))

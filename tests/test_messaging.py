@@ -41,33 +41,17 @@ def test_top_sender_tie_goes_to_smallest_id(spark):
     assert got == [(1, 3, 2), (2, 9, 1)]
 
 
-def test_newest_widens_when_copies_fill_the_top(spark):
-    # Made-up rows: the newest message is copied 40 times, so a top-m of the
-    # raw rows holds fewer than k distinct ids at first.
+@pytest.mark.parametrize("k", [1, 5, 29, 1000])
+def test_newest_with_many_copies(spark, k):
+    # Made-up rows: the newest message is copied 40 times, the others twice, one has no stamp.
     import datetime as dt
 
     base = dt.datetime(2024, 1, 1)
-    rows = [(1, base + dt.timedelta(days=100))] * 40 + [(i, base + dt.timedelta(days=i)) for i in range(2, 30)]
+    rows = [(1, base + dt.timedelta(days=100))] * 40 + [(i, base + dt.timedelta(days=i)) for i in range(2, 30)] * 2 + [(50, None)]
     df = spark.createDataFrame(rows, "id long, created_at timestamp_ntz")
-    got = [r["id"] for r in m.newest(df, 5).collect()]
-    assert sorted(got) == [1, 26, 27, 28, 29]
+    assert sorted(r["id"] for r in m.newest(df, k).collect()) == sorted([1, *range(29, 1, -1), 50][:k])
 
 
 def test_calendar_has_every_day(spark, small_dir):
     feb = m.calendar_presence(spark, small_dir, user_id=2, year=2024, month=2)
     assert feb.count() == 29
-
-
-def test_newest_for_large_k_ranks_across_partitions(spark, monkeypatch):
-    import datetime as dt
-
-    from relata.operators import ordering
-
-    monkeypatch.setattr(ordering, "TOP_K_IN_ONE_TASK", 10)
-    base = dt.datetime(2024, 1, 1)
-    # Made-up rows: every message twice, and two without a stamp.
-    rows = [(i, base + dt.timedelta(hours=i)) for i in range(1, 40)] * 2 + [(50, None), (51, None)]
-    df = spark.createDataFrame(rows, "id long, created_at timestamp_ntz")
-    got = sorted(r["id"] for r in m.newest(df, 20).collect())
-    assert got == list(range(20, 40))
-    assert len(m.newest(df, 41).collect()) == 41

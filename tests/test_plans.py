@@ -53,3 +53,11 @@ def test_counts_combine_before_the_shuffle(spark, small_dir, capsys):
 def test_best_member_is_limited_before_the_shuffle(spark, small_dir, capsys):
     plan = _plan(messaging.top_sender_per_recipient(spark, small_dir), capsys)
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_references_are_counted_before_the_join(spark, small_dir):
+    """In the plan's text the aggregation's lines stand below those of the semi-join that reads it."""
+    from relata.plans import checks
+
+    plan = checks.restrict_user_delete(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Join LeftSemi") < plan.index("Aggregate [user_id")

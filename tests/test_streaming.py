@@ -49,3 +49,10 @@ def test_stream_equals_batch_purge(spark, small_dir):
     streamed = clock.remove_future_stream(spark, small_dir, "2024-06-30 00:00:00")
     batch = delete_messages_after(spark, small_dir, "2024-06-30 00:00:00")
     assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+
+
+def test_table_folders_stream_like_single_files(spark, small_dir, tmp_path):
+    for name in ("users", "catalogs", "products", "messages"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_matches(audit.audit_stream(spark, str(tmp_path)), small_dir, audit.AUDIT_STREAM_SQL)
+    assert_matches(clock.remove_future_stream(spark, str(tmp_path)), small_dir, clock.REMOVE_FUTURE_STREAM_SQL)
