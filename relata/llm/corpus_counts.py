@@ -24,7 +24,7 @@ BUCKET_BYTES = 4 << 20
 _COUNTS = "bucket int, part int, kind int, hashes binary, counts binary"
 _TOTALS = "bucket int, part int, kind int, totals binary"
 
-Grams = Callable[[pa.ChunkedArray], list[np.ndarray]]
+Grams = Callable[..., dict[int, np.ndarray]]
 
 
 def in_buckets(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
@@ -48,17 +48,19 @@ def _from_planes(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).reshape(-1).view(kind)
 
 
-def bucket_totals(rows: DataFrame, buckets: int, grams: Grams) -> DataFrame:
+def bucket_totals(rows: DataFrame, buckets: int, grams: Grams, known: DataFrame | None = None) -> DataFrame:
     """For every bucket, the corpus-wide counts of its distinct n-grams.
 
-    ``grams`` turns a bucket's texts into arrays of hashes, one per kind of
-    n-gram; kinds are counted apart.  Read the result with :func:`totals_of`.
+    ``grams`` turns a bucket's texts into arrays of hashes by kind of n-gram;
+    kinds are counted apart.  With ``known``, an earlier result, it also gets
+    the bucket's totals from there, to leave out what these rule out.  Read
+    the result with :func:`totals_of`.
     """
 
-    def send(table: pa.Table) -> pa.Table:
+    def send(table: pa.Table, *totals: pa.Table) -> pa.Table:
         out: list[tuple] = []
         bucket = table["bucket"][0].as_py()
-        for kind, hashes in enumerate(grams(table["text"])):
+        for kind, hashes in grams(table["text"], *totals).items():
             found, counts = np.unique(hashes, return_counts=True)
             part = ((found >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             cuts = np.flatnonzero(np.diff(part, prepend=-1))
@@ -84,8 +86,13 @@ def bucket_totals(rows: DataFrame, buckets: int, grams: Grams) -> DataFrame:
                 totals[i] = _planes(total[low:high])
         return table.select(["bucket", "part", "kind"]).append_column("totals", pa.array(totals, pa.binary()))
 
-    sent = rows.groupBy("bucket").applyInArrow(send, _COUNTS)
-    return sent.repartition(buckets, "part").groupBy("part").applyInArrow(add_up, _TOTALS)
+    own = rows.groupBy("bucket")
+    if known is None:
+        sent = own.applyInArrow(lambda table: send(table), _COUNTS)
+    else:
+        sent = own.cogroup(known.groupBy("bucket")).applyInArrow(lambda table, totals: send(table, totals), _COUNTS)
+    totals = sent.repartition(buckets, "part").groupBy("part").applyInArrow(add_up, _TOTALS)
+    return totals.repartition(buckets, "bucket")
 
 
 def totals_of(table: pa.Table, kind: int) -> np.ndarray:

@@ -49,16 +49,35 @@ def score_documents(
     Repeated rows count each time.  Other columns are not read.
 
     The count tables are partitioned by hash and matched with the documents'
-    n-grams as described in :mod:`corpus_counts`.
+    n-grams as described in :mod:`corpus_counts`.  An n-gram cannot occur
+    more often than its parts, so beyond pairs only those are counted whose
+    two shorter n-grams both occur often enough.
     """
     rows, buckets = in_buckets(docs, id_col, text_col)
 
-    def all_grams(texts: pa.ChunkedArray) -> list[np.ndarray]:
-        _, _, hashes = _grams(texts, order)
+    def short_grams(texts: pa.ChunkedArray) -> dict[int, np.ndarray]:
+        _, _, hashes = _grams(texts, min(order, 2))
         # The empty sequence occurs before every word: its total is the corpus size.
-        return [np.zeros(len(hashes[0]), np.uint64), *hashes]
+        return dict(enumerate([np.zeros(len(hashes[0]), np.uint64), *hashes]))
 
-    totals = bucket_totals(rows, buckets, all_grams)
+    def often(size: int, last: list[np.ndarray], hashes: list[np.ndarray], counts: pa.Table) -> np.ndarray:
+        """Which n-grams of ``size`` words have two parts that both occur often enough."""
+        if size <= 2:
+            return np.ones(len(hashes[size - 1]), bool)
+        shorter = often(size - 1, last, hashes, counts)
+        _, place = np.unique(hashes[size - 2][shorter], return_inverse=True)
+        ends = np.zeros(int(last[0][-1]) + 1 if len(last[0]) else 0, bool)
+        ends[last[size - 2][shorter]] = totals_of(counts, size - 1)[place] >= least_count
+        return ends[last[size - 1]] & ends[last[size - 1] - 1]
+
+    totals = bucket_totals(rows, buckets, short_grams)
+    for size in range(3, order + 1):
+
+        def longer(texts: pa.ChunkedArray, counts: pa.Table, size: int = size) -> dict[int, np.ndarray]:
+            _, last, hashes = _grams(texts, size)
+            return {size: hashes[size - 1][often(size, last, hashes, counts)]}
+
+        totals = totals.union(bucket_totals(rows, buckets, longer, totals))
 
     def score(table: pa.Table, counts: pa.Table) -> pa.Table:
         first, last, hashes = _grams(table["text"], order)
@@ -66,10 +85,12 @@ def score_documents(
         shorter = np.full(n, float(totals_of(counts, 0)[0]) if n else 1.0)  # count of the context, by the place after it
         scores = np.zeros(n)
         for size in range(1, order + 1):
-            _, place = np.unique(hashes[size - 1], return_inverse=True)
-            count = totals_of(counts, size)[place].astype(np.float64)
+            counted = often(size, last, hashes, counts)
+            _, place = np.unique(hashes[size - 1][counted], return_inverse=True)
+            count = np.ones(len(counted))
+            count[counted] = totals_of(counts, size)[place]
             at = last[size - 1]
-            seen = count >= (least_count if size > 1 else 1)
+            seen = counted & (count >= (least_count if size > 1 else 1))
             scores[at] = np.where(seen, np.log(count / shorter[at]), scores[at] + math.log(backoff))
             shorter = np.ones(n + 1)
             shorter[at + 1] = count

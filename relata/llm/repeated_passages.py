@@ -114,7 +114,7 @@ def remove_repeated_passages(
     holds more than one bucket's text.
     """
     rows, buckets = in_buckets(docs, id_col, text_col)
-    totals = bucket_totals(rows, buckets, lambda texts: [_windows(texts, window)[3]])
+    totals = bucket_totals(rows, buckets, lambda texts: {0: _windows(texts, window)[3]})
 
     def clean(table: pa.Table, counts: pa.Table) -> pa.Table:
         words, first, at, hashes = _windows(table["text"], window)

@@ -49,9 +49,10 @@ def test_repeated_passages_match_brute_force(spark, window):
     assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, expected))
 
 
-def test_scores_match_brute_force(spark):
+@pytest.mark.parametrize("order", [1, 3, 4])
+def test_scores_match_brute_force(spark, order):
     rows = corpus(11)
-    counts = Counter(tuple(w[i : i + n]) for _, t, _ in rows for w in [words_of(t)] for n in (1, 2, 3) for i in range(len(w) - n + 1))
+    counts = Counter(tuple(w[i : i + n]) for _, t, _ in rows for w in [words_of(t)] for n in range(1, order + 1) for i in range(len(w) - n + 1))
     total = sum(c for gram, c in counts.items() if len(gram) == 1)
 
     def score(history: tuple) -> float:
@@ -64,9 +65,9 @@ def test_scores_match_brute_force(spark):
     expected = {}
     for doc_id, text, _ in rows:
         w = words_of(text)
-        expected[doc_id] = (len(w), sum(math.log(score(tuple(w[max(0, i - 2) : i + 1]))) for i in range(len(w))))
+        expected[doc_id] = (len(w), sum(math.log(score(tuple(w[max(0, i - order + 1) : i + 1]))) for i in range(len(w))))
     docs = spark.createDataFrame(rows, "doc_id long, text string, id string")
-    found = score_documents(docs).collect()
+    found = score_documents(docs, order=order).collect()
     assert len(found) == len(rows)
     for row in found:
         n, log_score = expected[row["id"]]
