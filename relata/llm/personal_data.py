@@ -167,5 +167,6 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     found = personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"))
     plain = F.filter("spans", lambda s: ~s["disguised"])
-    counts = [F.size(F.filter("spans", lambda s, k=k: ~s["disguised"] & (s["kind"] == k))).cast("bigint").alias(f"n_{k}") for k in KINDS]
+    plain_kinds = F.transform(plain, lambda s: s["kind"])
+    counts = [(F.size(plain_kinds) - F.size(F.array_remove(plain_kinds, k))).cast("bigint").alias(f"n_{k}") for k in KINDS]
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -3,12 +3,13 @@
 All addresses and numbers are made up for these tests.
 """
 
+import hashlib
 import random
 import re
 
 import pytest
 
-from relata.llm.personal_data import KINDS, disguised_spans, personal_data, plain_spans
+from relata.llm.personal_data import KINDS, disguised_spans, personal_data, personal_data_spans, plain_spans
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -71,3 +72,13 @@ def test_rows(spark):
         (1, [("email", 2, 17, False)]), (2, []), (None, []), (1, [("email", 2, 17, False)]), (3, [])
     ]
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_counts_and_digest_of_plain_spans(spark, tmp_path):
+    rows = [(1, "a@x.org b@x.org 10.0.0.1 c (at) x (dot) org +1 555 010 0199"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: tuple(r)[1:] for r in personal_data_spans(spark, str(tmp_path)).collect()}
+    plain = "email:0:7,email:8:15,ip:16:24,phone:44:59"
+    spans = "email:0:7,email:8:15,ip:16:24,email:25:43,phone:44:59"
+    assert found[1] == (2, 1, 0, 1, hashlib.sha256(plain.encode()).hexdigest(), spans)
+    assert found[2] == (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
