@@ -27,11 +27,13 @@ _TOTALS = "bucket int, part int, kind int, totals binary"
 Grams = Callable[..., dict[int, np.ndarray]]
 
 
-def in_buckets(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
-    """``(id, text, bucket)`` dealt into buckets of about 4 MB of text, and their number."""
+def in_buckets(
+    docs: DataFrame, id_col: str, text_col: str, bucket_bytes: int = BUCKET_BYTES
+) -> tuple[DataFrame, int]:
+    """``(id, text, bucket)`` dealt into buckets of about ``bucket_bytes`` of text, and their number."""
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     shuffle = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(shuffle, -(-size // BUCKET_BYTES))
+    buckets = max(shuffle, -(-size // bucket_bytes))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     # The text takes part in the choice, so that rows without an id spread too.
     bucket = F.pmod(F.xxhash64("id", "text"), F.lit(buckets)).cast("int")

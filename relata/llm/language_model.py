@@ -13,6 +13,10 @@ from relata.llm.corpus_counts import bucket_totals, in_buckets, totals_of
 from relata.llm.text_arrays import NOT_SPACE, gram_hashes, inside_one_text, utf8, word_hashes, word_spans
 
 
+# A larger bucket repeats fewer n-grams of other buckets, and its sorted hashes lie closer together.
+BUCKET_BYTES = 16 << 20
+
+
 def _grams(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
     """Each text's first word; per length 1 to ``order`` where n-grams end, and their hashes."""
     data, offsets = utf8(texts)
@@ -53,7 +57,7 @@ def score_documents(
     more often than its parts, so beyond pairs only those are counted whose
     two shorter n-grams both occur often enough.
     """
-    rows, buckets = in_buckets(docs, id_col, text_col)
+    rows, buckets = in_buckets(docs, id_col, text_col, BUCKET_BYTES)
 
     def short_grams(texts: pa.ChunkedArray) -> dict[int, np.ndarray]:
         _, _, hashes = _grams(texts, min(order, 2))
