@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.functions.numbers import fibonacci
 from relata.operators import aggregates as agg
 from relata.sources.specs import GAME_OUTCOMES
-from relata.sources.store import TableStore
+from relata.sources.store import TableStore, materialize
 from relata.sources.tables import read_table
 
 
@@ -94,3 +94,37 @@ def snapshot_table_as(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SNAPSHOT_TABLE_AS_SQL = "SELECT * FROM games WHERE outcome IN ('0', '1', '2')"
+
+
+def player_ratings(spark: SparkSession, data_dir: str, start: float = 1000.0, k: float = 20.0) -> DataFrame:
+    """Elo ratings of all players, updated once per calendar month.
+
+    A month's games are all judged by the ratings from before it, so months
+    follow each other while the games of one are rated in parallel.  ``k``
+    shrinks for a player with so many games that the sum could overshoot.
+    """
+    month = F.trunc(F.to_date("created_at"), "month").alias("month")
+    score = F.when(F.col("outcome") == "1", 1.0).when(F.col("outcome") == "2", 0.0).otherwise(0.5)
+    games = finished_games(read_table(spark, data_dir, "games")).where("created_at is not null and user1_id <> user2_id")
+
+    def seat(user: str, opponent: str, score: Column) -> Column:
+        return F.struct(F.col(user).alias("user_id"), F.col(opponent).alias("opponent"), score.alias("score"))
+
+    both = F.array(seat("user1_id", "user2_id", score), seat("user2_id", "user1_id", 1 - score))
+    seats = games.select(month, F.inline(both))
+    # Months lie together in the files, so that each pass reads only its own.
+    seats = materialize(spark, seats.repartitionByRange("month", "user_id", "opponent").sortWithinPartitions("month"), "seats")
+    ratings = seats.groupBy("user_id").agg(F.lit(float(start)).alias("rating"), F.count("*").alias("games"))
+    ratings = materialize(spark, ratings, "ratings")
+    for (played,) in seats.select("month").distinct().orderBy("month").collect():
+        own = ratings.select("user_id", "rating")
+        other = ratings.select(F.col("user_id").alias("opponent"), F.col("rating").alias("other_rating"))
+        expected = 1 / (1 + F.pow(F.lit(10.0), (F.col("other_rating") - F.col("rating")) / 400))
+        rated = seats.where(F.col("month") == F.lit(played)).join(own, "user_id").join(other, "opponent")
+        surplus = rated.groupBy("user_id").agg(
+            (F.sum(F.col("score") - expected) * F.least(F.lit(float(k)), 700 / F.count("*"))).alias("change")
+        )
+        changed = F.col("rating") + F.coalesce("change", F.lit(0.0))
+        ratings = ratings.join(surplus, "user_id", "left").select("user_id", changed.alias("rating"), "games")
+        ratings = materialize(spark, ratings, "ratings")
+    return ratings

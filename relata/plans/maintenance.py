@@ -18,7 +18,7 @@ from relata.operators import rewrites
 from relata.operators.ordering import top_k_distinct
 from relata.sources.specs import SPECS
 from relata.sources.store import TableStore
-from relata.sources.tables import read_table
+from relata.sources.tables import read_table, table_path
 
 
 def _as_datetime(value) -> dt.datetime:
@@ -322,3 +322,48 @@ APPEND_QUERY_RESULT_SQL = """
 SELECT * FROM shop_orders WHERE created_at < TIMESTAMP '2023-01-01 00:00:00'
 UNION ALL SELECT * FROM shop_orders WHERE created_at >= TIMESTAMP '2024-01-01 00:00:00'
 """
+
+
+def site_maintenance(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str = "2025-01-01 00:00:00",
+    min_age: int = 18,
+    store: TableStore | None = None,
+) -> DataFrame:
+    """Drop future messages and posts and mark minors inactive, in lasting tables.
+
+    Any later process reads the tables by name from ``TableStore.site``.  Each
+    run starts from the input and replaces what the last one published.
+    """
+    store = store or TableStore.site(spark)
+    posts = spark.read.parquet(table_path(data_dir, "forum_messages"))
+    purged = purge_future(store, {"messages": read_table(spark, data_dir, "messages"), "forum_messages": posts}, as_of)
+    profiles = read_table(spark, data_dir, "profiles")
+    minor = dates.completed_years(F.col("birthday"), dates.day(as_of)) < min_age
+    seen = Observation("minors")
+    observed = profiles.observe(
+        seen,
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(minor & ~F.col("is_active").eqNullSafe(False)).alias("changed"),
+    )
+    store.write("profiles", rewrites.update_where(observed, {"is_active": False}, minor))
+    report = [(name, before, removed, 0) for name, before, removed, _ in purged]
+    report.append(("profiles", seen.get["rows"], 0, seen.get["changed"]))
+    return spark.createDataFrame(
+        [(*row, store.read(row[0]).count()) for row in report],
+        "table_name string, rows_before bigint, rows_removed bigint, rows_changed bigint, rows_after bigint",
+    )
+
+
+SITE_MAINTENANCE_SQL = """
+WITH posts AS (SELECT 'messages' AS table_name, created_at FROM messages
+               UNION ALL SELECT 'forum_messages', created_at FROM forum_messages)
+SELECT table_name, count(*) AS rows_before, count(*) FILTER (WHERE created_at > TIMESTAMP '2025-01-01 00:00:00') AS rows_removed,
+       0 AS rows_changed, count(*) FILTER (WHERE (created_at > TIMESTAMP '2025-01-01 00:00:00') IS NOT TRUE) AS rows_after
+FROM posts GROUP BY table_name
+UNION ALL
+SELECT 'profiles', count(*), 0,
+       count(*) FILTER (WHERE birthday > DATE '2007-01-01' AND is_active IS DISTINCT FROM false), count(*)
+FROM profiles
+"""

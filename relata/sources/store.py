@@ -122,6 +122,11 @@ class TableStore:
                 store._checked[(name, r["version"])] = r["checked"]
         return store
 
+    @classmethod
+    def site(cls, spark: SparkSession) -> "TableStore":
+        """The site's lasting tables, in the session's warehouse folder."""
+        return cls.open(spark, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/relata")
+
     def path(self, name: str, version: int | None = None) -> str:
         """The folder written for a version; a random token keeps two stores
         opened on the same root (say, by a rerun) from ever sharing a folder."""
