@@ -32,7 +32,8 @@ _DOT = r"(?:\s*[\[({]\s*(?:dot|\.)\s*[\])}]\s*|\sdot\s)"
 _AT = rf"(?:\s*[\[({{]\s*(?:at|@)\s*[\])}}]\s*|\sat\s(?=[a-z0-9-]+(?:{_DOT}[a-z0-9-]+)+))"
 _DIGIT = rf"\b(?:{'|'.join(DIGITS)})\b"
 _REWRITE = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})|(?P<plus>\bplus\s(?={_DIGIT}|[0-9]))|(?P<digit>{_DIGIT})", re.I)
-_SPELLED = [f"{edge}{word}{edge}" for word in DIGITS for edge in " -"]
+# Every match of the above holds one of these; without leading white space, long runs of it take one pass.
+_SIGN = re.compile(rf"[\[({{]\s*(?:at|@|dot|\.)|\sdot\s|\bplus\s|{_DIGIT}", re.I)
 # Cyrillic and Greek letters that look like the Latin ones below them, and characters without width.
 _ALIKE = str.maketrans("АВЕКМНОРСТХаеорсухіјѕΑΒΕΖΗΙΚΜΝΟΡΤΥΧο", "ABEKMHOPCTXaeopcyxijsABEZHIKMNOPTYXo")
 _NO_WIDTH = "​‌‍⁠﻿"
@@ -107,10 +108,7 @@ def _single(char: str) -> str:
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Spans found only after rewriting; none that equals or lies in a plain one of its kind."""
-    lower = text.lower()
-    signs = " dot " in lower or "dot)" in lower or "dot]" in lower or "(at" in lower or "[at" in lower or "{at" in lower
-    signs = signs or "(@" in lower or "[@" in lower or any(word in lower for word in _SPELLED)
-    if not signs and (text.isascii() or not _LOOKS.search(text)):
+    if not _SIGN.search(text) and (text.isascii() or not _LOOKS.search(text)):
         return []
     new, starts, begins, ends = _rewritten(text)
 

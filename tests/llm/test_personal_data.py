@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from relata.llm.personal_data import KINDS, disguised_spans, personal_data, personal_data_spans, plain_spans
+from relata.llm.personal_data import _REWRITE, _SIGN, KINDS, disguised_spans, personal_data, personal_data_spans, plain_spans
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -60,6 +60,30 @@ def test_disguised_spans_map_back(text, kind, hidden):
     assert [(KINDS[k], text[a:b]) for a, k, b in found] == [(kind, hidden)]
 
 
+@pytest.mark.parametrize(
+    ("hidden", "kind"),
+    [
+        *[(f"ann@example{a}{dot}{b}com", "email") for a, b in ("[]", "()", "{}") for dot in (".", "dot", " DOT ")],
+        *[(f"ann {a}{at}{b} example.com", "email") for a, b in ("[]", "()", "{}") for at in ("@", "at", " At ")],
+        ("192[.]168[.]1[.]1", "ip"),
+        ("ann@example\tdot\tcom", "email"),
+        ("plus 49 170 1234567", "phone"),
+        ("+4917012345(six", "phone"),
+    ],
+)
+def test_each_disguise_is_found_alone(hidden, kind):
+    for text in (hidden, f"Write: {hidden}, please"):
+        found = disguised_spans(text, plain_spans(text))
+        assert [(KINDS[k], text[a:b]) for a, k, b in found] == [(kind, hidden)]
+
+
+def test_whatever_would_be_rewritten_is_looked_at():
+    rng = random.Random(3)
+    parts = ["at", "dot", "plus", "six", "@", ".", " ", "\n", "[", "]", "(", ")", "{", "}", "a", "1", "-"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(20_000)]
+    assert all(_SIGN.search(text) for text in texts if _REWRITE.search(text))
+
+
 def test_ordinary_text_is_left_alone():
     for text in ("Meet me at home.Then at nine or ten dot your lines", "one two three four", "Привет, мир. Она там", "ann@example.org at noon"):
         assert disguised_spans(text, plain_spans(text)) == []
