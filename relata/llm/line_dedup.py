@@ -116,9 +116,10 @@ def repeated_lines(
 ) -> DataFrame:
     """``(id, lines)``: the numbers (from 0) of each document's lines that repeat an earlier line.
 
-    Lines are compared without outer white space; those of fewer than
-    ``least_chars`` characters are left alone.  Lines connected by steps of
-    up to ``edits`` edits form a class, and of each class the first line
+    Lines are compared without outer white space; blank ones are left alone.
+    Lines connected by steps of up to ``edits`` edits form a class; those of
+    fewer than ``least_chars`` characters, where few edits make another word,
+    only with lines that equal them.  Of each class the first line
     stays: the one of the smallest id (null counts as smallest), then of the
     smallest line number.  Documents without repeated lines, null and empty
     texts are absent.  Rows that share an id lose the same lines.  Other
@@ -129,7 +130,7 @@ def repeated_lines(
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(i, n, item) for i, t in enumerate(batch["text"]) for n, _, item in long_lines(t.as_py(), least_chars)]
+            rows = [(i, n, item) for i, t in enumerate(batch["text"]) for n, _, item in long_lines(t.as_py(), 1)]
             place, number, item = zip(*rows, strict=True) if rows else ([], [], [])
             ids = batch["id"].take(pa.array(place, pa.int64()))
             yield pa.record_batch([ids, pa.array(number, pa.int32()), pa.array(item, pa.int64())], ["id", "line", "item"])

@@ -46,10 +46,11 @@ def test_first_line_of_each_class_stays(spark):
         lines = [edited(rng, rng.choice(bases), rng.choice([0, 0, 1, 2, 9])) for _ in range(rng.randint(0, 5))]
         texts.append("\n".join([*lines, "short", f"  {rng.choice(bases)} "]))
     rows = [(i, t, "x") for i, t in enumerate(texts)]
-    seen = [(i, n, x.strip()) for i, t, _ in rows for n, x in enumerate((t or "").split("\n")) if len(x.strip()) >= 20]
+    seen = [(i, n, x.strip()) for i, t, _ in rows for n, x in enumerate((t or "").split("\n")) if x.strip()]
     group = list(range(len(seen)))
     for i, j in combinations(range(len(seen)), 2):
-        if group[i] != group[j] and distance(seen[i][2], seen[j][2]) <= 2:
+        a, b = seen[i][2], seen[j][2]
+        if group[i] != group[j] and (a == b or min(len(a), len(b)) >= 20 and distance(a, b) <= 2):
             old, new = max(group[i], group[j]), min(group[i], group[j])
             group = [new if g == old else g for g in group]
     gone = {seen[i][:2] for i, g in enumerate(group) if g != i}
@@ -62,6 +63,11 @@ def test_first_line_of_each_class_stays(spark):
         assert row["text"] == kept and row["lines"] == "x"
 
 
+def test_short_lines_go_only_as_exact_copies(spark):
+    docs = spark.createDataFrame([(1, "Read more\n\nread more"), (2, " Read more\n\nend")], "doc_id long, text string")
+    assert [tuple(r) for r in repeated_lines(docs).collect()] == [(2, [0])]
+
+
 def test_rows_without_ids_and_empty_tables(spark):
     line = "a line that is long enough"
     docs = spark.createDataFrame([(None, line), (4, line + "\nend"), (4, line + "\nend")], "doc_id long, text string")
