@@ -32,8 +32,8 @@ _SMOOTHING = 0.5
 _MARKER_PRIOR = 20  # lines that a speaker's word counts for its role before any is seen
 
 
-def observed(text: str | None) -> list[tuple[str, tuple[int, int, int, int]]]:
-    """Every line that isn't blank, without its marker, and what is seen of it."""
+def observed(text: str | None) -> list[tuple[str, str, tuple[int, int, int, int]]]:
+    """Every line that isn't blank, whole and without its marker, and what is seen of it."""
     out, blank = [], 0
     for line in re.split(r"\r?\n", text or ""):
         if not line.strip():
@@ -43,7 +43,7 @@ def observed(text: str | None) -> list[tuple[str, tuple[int, int, int, int]]]:
         marker = MARKERS.index(found[1].lower()) + 1 if found else 0
         rest = line[found.end() :] if found else line
         size = sum(len(rest) > most for most in _LENGTHS)
-        out.append((rest, (marker, size, int(rest.rstrip().endswith("?")), blank)))
+        out.append((line, rest, (marker, size, int(rest.rstrip().endswith("?")), blank)))
         blank = 0
     return out
 
@@ -73,10 +73,11 @@ class RoleModel:
         """``(role, text)`` of each turn."""
         lines = observed(text)
         turns: list[tuple[str, list[str]]] = []
-        for (line, _), state in zip(lines, self.states([s for _, s in lines]) if lines else [], strict=True):
+        for (line, rest, _), state in zip(lines, self.states([s for *_, s in lines]) if lines else [], strict=True):
             if state % 2 == 0:
-                turns.append((ROLES[state // 2], []))
-            turns[-1][1].append(line)
+                turns.append((ROLES[state // 2], [rest]))
+            else:  # what looks like a marker here belongs to the text
+                turns[-1][1].append(line)
         return [(role, "\n".join(part).strip()) for role, part in turns]
 
 
@@ -95,7 +96,7 @@ def fit_roles(labelled: DataFrame) -> RoleModel:
         for batch in batches:
             rows: dict[tuple[int, int, int], int] = {}
             for text, roles in zip(batch["text"].to_pylist(), batch["roles"].to_pylist(), strict=True):
-                seen = [s for _, s in observed(text)]
+                seen = [s for *_, s in observed(text)]
                 if not seen or len(seen) != len(roles or []) or roles[0] not in ROLES:
                     continue
                 last = state = -1
@@ -128,7 +129,7 @@ def format_chats(transcripts: DataFrame, model: RoleModel, id_col: str = "id", t
     """``(id, turns, chat)``: the recovered turns, and their canonical text.
 
     Each turn is written as ``<|role|>``, a line break, its text and
-    ``<|end|>``.  Markers and blank lines are dropped.  Null, empty and
+    ``<|end|>``.  Markers that open a turn and blank lines are dropped.  Null, empty and
     blank transcripts have no turns and an empty chat; repeated rows are
     formatted each time.  Other columns are not read.
     """

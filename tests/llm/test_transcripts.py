@@ -26,3 +26,10 @@ def test_turns_and_canonical_text(spark):
     assert found[3]["chat"] == "<|assistant|>\nhello<|end|>"
     empty = spark.createDataFrame([], "id long, text string, roles array<string>")
     assert format_chats(empty, fit_roles(empty)).count() == 0
+
+
+def test_lines_that_look_marked_stay_whole_inside_a_turn(spark):
+    known = [("User: take one\nthis\nthat\n\nAssistant: fine\nthis\nit is", ["user", None, None, "assistant", None, None])] * 200
+    model = fit_roles(spark.createDataFrame(known, "text string, roles array<string>"))
+    text = "User: which city?\nA) Paris\n(a) Rome\n\nAssistant: I think\nAnswer: 42"
+    assert model.turns(text) == [("user", "which city?\nA) Paris\n(a) Rome"), ("assistant", "I think\nAnswer: 42")]
