@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.llm.decontamination import find_items
-from relata.llm.line_dedup import repeated_lines, without_lines
+from relata.llm.line_dedup import without_repeated_lines
 from relata.llm.quality import judged, measured
 from relata.llm.simhash import near_duplicates
 from relata.llm.unigram_codec import default_vocabulary, encode_documents
-from relata.sources.store import materialize
+from relata.sources.store import materialize, with_row_keys
 
 MOST_BENCHMARK_SHARE = 0.5
 
@@ -32,22 +32,23 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop repeated lines, and documents of which nothing but white space is left."""
-    left = without_lines(docs, repeated_lines(docs))
-    return _counted(left).where(F.col("text").rlike(r"[^ \t-\r]"))
+    return _counted(without_repeated_lines(docs)).where(F.col("text").rlike(r"[^ \t-\r]"))
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    kept = near_duplicates(docs).where("id = component").select(F.col("id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group, or one without an id if none has any."""
+    rows = with_row_keys(spark, docs, F.col("doc_id").isNull(), F.col("doc_id"))
+    kept = near_duplicates(rows, "_row").where("id = component").select(F.col("id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut benchmark passages out, and drop documents that largely consist of them."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    found = find_items(docs, items).where("n_hit > 0")
+    rows = with_row_keys(spark, docs)
+    found = find_items(rows, items, "_row").where("n_hit > 0")
     found = materialize(spark, found.select("id", "clean_text", (F.col("n_hit") / F.col("n_words")).alias("share")), "items")
-    joined = docs.join(found, docs["doc_id"] == found["id"], "left")
+    joined = rows.join(found, rows["_row"] == found["id"], "left")
     kept = joined.where(F.col("share").isNull() | (F.col("share") <= MOST_BENCHMARK_SHARE))
     text = F.when(F.col("id").isNull(), F.col("text")).otherwise(F.col("clean_text"))
     return _counted(kept.withColumn("text", text)).select(docs.columns)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relata.llm.linked_groups import components, links_within_keys
-from relata.sources.store import materialize
+from relata.sources.store import materialize, with_row_keys
 
 SPACE = " \t\x0b\x0c\r"
 _CELLS = 1 << 21  # characters compared at once
@@ -184,7 +184,13 @@ def _cut(text_col: str) -> Column:
     return F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")).alias(text_col)
 
 
+def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without repeated lines; of rows that share an id or have none, each is a document of its own."""
+    rows = with_row_keys(docs.sparkSession, docs, F.col(id_col))
+    return without_lines(rows, repeated_lines(rows, "_row", text_col), "_row", text_col).drop("_row")
+
+
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, their texts without the lines that repeat an earlier line up to two edits."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return without_lines(docs, repeated_lines(docs))
+    return without_repeated_lines(docs)

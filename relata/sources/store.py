@@ -256,3 +256,12 @@ def materialize(spark: SparkSession, df: DataFrame, label: str = "stage") -> Dat
     path = new_folder(spark, f"stage-{label}")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_row_keys(spark: SparkSession, df: DataFrame, *order: Column) -> DataFrame:
+    """``df``, written with a column ``_row`` that differs for every row and sorts by ``order`` first.
+
+    Decisions about rows can be joined back by it, also where ids are null or repeated.
+    """
+    key = F.struct(*[c.alias(f"by{i}") for i, c in enumerate(order)], F.monotonically_increasing_id().alias("number"))
+    return materialize(spark, df.withColumn("_row", key), "rows")
