@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relata.functions.numbers import fibonacci
 from relata.operators import aggregates as agg
+from relata.operators.integrity import union_all
 from relata.sources.specs import GAME_OUTCOMES
 from relata.sources.store import TableStore, materialize
 from relata.sources.tables import read_table
@@ -128,3 +129,62 @@ def player_ratings(spark: SparkSession, data_dir: str, start: float = 1000.0, k:
         ratings = ratings.join(surplus, "user_id", "left").select("user_id", changed.alias("rating"), "games")
         ratings = materialize(spark, ratings, "ratings")
     return ratings
+
+
+def played_moves(games: DataFrame, moves: DataFrame, stretch: int) -> DataFrame:
+    """The moves of known games in playing order, in stretches of up to ``stretch``.
+
+    White space in a move is ignored.  A game ends at its first missing or
+    empty move.  Returns game_id, outcome, number (of the stretch, from 0) and moves.
+    """
+    playing = Window.partitionBy("game_id").orderBy("number_move", F.desc_nulls_last("color"), "id")
+    text = F.regexp_replace("move", r"\s+", "")
+    missing = F.when(F.coalesce(text, F.lit("")) == "", 1).otherwise(0)
+    played = moves.where("number_move is not null").select(
+        "game_id",
+        text.alias("move"),
+        (F.row_number().over(playing) - 1).alias("place"),
+        F.sum(missing).over(playing.rowsBetween(Window.unboundedPreceding, 0)).alias("missing"),
+    )
+    number = F.floor(F.col("place") / F.lit(stretch)).cast("int")
+    parts = played.where("missing = 0").groupBy("game_id", number.alias("number")).agg(
+        F.sort_array(F.collect_list(F.struct("place", "move"))).getField("move").alias("moves")
+    )
+    return parts.join(games.select(F.col("id").alias("game_id"), "outcome"), "game_id")
+
+
+def opening_tree(spark: SparkSession, data_dir: str, min_games: int = 2, stretch: int = 8) -> DataFrame:
+    """Every sequence of moves that at least ``min_games`` games begin with, and how these games ended.
+
+    Lines grow by up to ``stretch`` moves per round, and only games whose line
+    is still shared by enough others stay for the next one.
+    """
+    parts = played_moves(read_table(spark, data_dir, "games"), read_table(spark, data_dir, "moves"), stretch)
+    # Stretches of the same number lie together in the files, so that each round reads only its own.
+    parts = materialize(spark, parts.repartitionByRange("number", "game_id").sortWithinPartitions("number"), "moves")
+    games, lines, number = parts.where("number = 0").withColumn("line", F.lit("")), [], 0
+    while True:
+        upto = F.explode(F.sequence(F.lit(1), F.size("moves"))).alias("n")
+        line = F.ltrim(F.concat_ws(" ", "line", F.array_join(F.slice("moves", F.lit(1), F.col("n")), " ")))
+        begun = games.select("game_id", "outcome", "line", "moves", upto).select("outcome", line.alias("line"), "n")
+        ended = [F.count_if(F.col("outcome") == o).alias(name) for o, name in (("1", "white_wins"), ("0", "draws"), ("2", "black_wins"))]
+        found = begun.groupBy("line", (F.col("n") + number * stretch).alias("length")).agg(F.count("*").alias("games"), *ended)
+        lines.append(materialize(spark, found.where(F.col("games") >= min_games), "lines"))
+        number += 1
+        shared = lines[-1].where(F.col("length") == number * stretch).select("line")
+        if not shared.limit(1).count():
+            return union_all(lines)
+        whole = F.ltrim(F.concat_ws(" ", "line", F.array_join("moves", " ")))
+        going = games.where(F.size("moves") == stretch).select("game_id", whole.alias("line")).join(shared, "line", "left_semi")
+        games = materialize(spark, parts.where(F.col("number") == number).join(going, "game_id"), "games")
+
+
+OPENING_TREE_SQL = r"""
+WITH m AS (SELECT game_id, number_move, color, id, nullif(regexp_replace(move, '\s+', '', 'g'), '') AS move
+           FROM moves WHERE number_move IS NOT NULL),
+p AS (SELECT game_id, count(*) OVER w AS length, string_agg(move, ' ') OVER w AS line, count(*) OVER w - count(move) OVER w AS missing
+      FROM m WINDOW w AS (PARTITION BY game_id ORDER BY number_move, color DESC NULLS LAST, id ROWS UNBOUNDED PRECEDING))
+SELECT line, CAST(length AS INTEGER) AS length, count(*) AS games, count(*) FILTER (WHERE outcome = '1') AS white_wins,
+       count(*) FILTER (WHERE outcome = '0') AS draws, count(*) FILTER (WHERE outcome = '2') AS black_wins
+FROM p JOIN games g ON g.id = p.game_id WHERE missing = 0 GROUP BY line, length HAVING count(*) >= 2
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from relata.functions import dates
 from relata.operators.aggregates import distinct_members_per_group
+from relata.operators.graphs import fewest_steps
 from relata.operators.ordering import number_rows
 from relata.sources.tables import read_table, table_path
 
@@ -65,6 +66,31 @@ FROM flights f JOIN c a ON lower(f."from") = a.l JOIN c b ON lower(f."to") = b.l
 """
 
 
+def flight_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest flights from every city to every other city that can be reached by air.
+
+    Labels are compared ignoring case; flights with an unknown end don't
+    count.  The work is bounded by the number of cities, however many flights
+    there are.
+    """
+    flights = _read(spark, data_dir, "flights").select(F.lower("from").alias("a"), F.lower("to").alias("b")).distinct()
+    cities = _read(spark, data_dir, "cities").select(F.lower("label").alias("label")).distinct()
+    known = flights.join(cities, F.col("a") == F.col("label"), "left_semi").join(cities, F.col("b") == F.col("label"), "left_semi")
+    return fewest_steps(known).toDF("from_city", "to_city", "flights")
+
+
+FLIGHT_CONNECTIONS_SQL = """
+WITH RECURSIVE c AS (SELECT DISTINCT lower(label) AS l FROM cities),
+e AS (SELECT DISTINCT lower("from") AS a, lower("to") AS b FROM flights
+      WHERE lower("from") IN (SELECT l FROM c) AND lower("to") IN (SELECT l FROM c)),
+r(a, b, n) USING KEY (a, b) AS (
+  SELECT a, b, 1 FROM e
+  UNION SELECT r.a, e.b, min(r.n) + 1 FROM r JOIN e ON r.b = e.a LEFT JOIN recurring.r AS s ON s.a = r.a AND s.b = e.b
+  WHERE s.n IS NULL GROUP BY r.a, e.b)
+SELECT a AS from_city, b AS to_city, CAST(n AS INTEGER) AS flights FROM r WHERE a <> b
+"""
+
+
 def stock_worth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and worth of each storehouse's stock by the section of its products."""
     products = read_table(spark, data_dir, "products").select(F.col("id").alias("product_id"), "catalog_id", "price")

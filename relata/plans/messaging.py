@@ -12,7 +12,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relata.functions import dates
@@ -226,3 +226,49 @@ SELECT m.id, s.firstname AS from_firstname, s.lastname AS from_lastname,
        r.firstname AS to_firstname, r.lastname AS to_lastname, m.body, m.created_at, m.updated_at
 FROM messages m JOIN users s ON m.from_user_id = s.id JOIN users r ON m.to_user_id = r.id
 """
+
+
+def reply_times(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    """How many of the messages they receive each user answers, and the median time until the answer.
+
+    The answer to a message is the next later one in the other direction.
+    Going through the messages of two users from the last to the first, it
+    is the earliest one seen so far, so one sorted pass finds all answers.
+    """
+    sent = read_table(spark, data_dir, "messages").select("id", "from_user_id", "to_user_id", "created_at")
+    counting = sent.where((F.col("created_at") <= dates.stamp(as_of)) & (F.col("from_user_id") != F.col("to_user_id")))
+    micros = F.timestamp_diff("MICROSECOND", dates.stamp("1970-01-01 00:00:00"), F.col("created_at"))
+    up = F.col("from_user_id") < F.col("to_user_id")
+    messages = agg.collapse_copies(counting, "id").select(
+        F.col("to_user_id").alias("user_id"),
+        F.least("from_user_id", "to_user_id").alias("one"),
+        F.greatest("from_user_id", "to_user_id").alias("other"),
+        up.alias("up"),
+        micros.alias("at"),
+    )
+    later = Window.partitionBy("one", "other").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    answer = F.when(F.col("up"), F.min(F.when(~F.col("up"), F.col("at"))).over(later)).otherwise(
+        F.min(F.when(F.col("up"), F.col("at"))).over(later)
+    )
+    waits = messages.withColumn("wait", answer - F.col("at")).groupBy("user_id", "wait").agg(F.count("*").alias("n"))
+    # Equal times are counted before they are ranked, so the support desk's many answers stay few rows.
+    ranked = Window.partitionBy("user_id")
+    answered = F.when(F.col("wait").isNotNull(), F.col("n")).otherwise(0)
+    upto = F.sum(answered).over(ranked.orderBy(F.asc_nulls_last("wait")))
+    places = waits.select("user_id", "wait", "n", answered.alias("answered"), upto.alias("upto"), F.sum(answered).over(ranked).alias("all"))
+    middle = [F.expr(x).between(F.col("upto") - F.col("answered") + 1, F.col("upto")) for x in ("(all + 1) div 2", "all div 2 + 1")]
+    share = F.col("wait") * (middle[0].cast("int") + middle[1].cast("int"))
+    return places.groupBy("user_id").agg(
+        F.sum("n").alias("received"), F.sum("answered").alias("answered"), (F.sum(share) / F.lit(2e6)).alias("median_seconds")
+    )
+
+
+REPLY_TIMES_SQL = """
+WITH m AS (SELECT DISTINCT id, from_user_id AS f, to_user_id AS t, created_at AS c FROM messages
+           WHERE created_at <= TIMESTAMP '2025-01-01 00:00:00' AND from_user_id <> to_user_id),
+a AS (SELECT q.id, q.t AS user_id, min(r.c) - q.c AS wait FROM m q LEFT JOIN m r ON r.f = q.t AND r.t = q.f AND r.c > q.c
+      GROUP BY q.id, q.t, q.c)
+SELECT user_id, count(*) AS received, count(wait) AS answered,
+       CAST(median(epoch(wait)) AS DOUBLE) AS median_seconds
+FROM a GROUP BY user_id
+"""

@@ -12,7 +12,7 @@ import duckdb
 TABLES = (
     "users", "profiles", "messages", "media", "likes", "friend_requests", "catalogs",
     "products", "storehouses_products", "shop_orders", "games", "moves",
-    "forums", "forum_messages", "cities", "flights",
+    "forums", "forum_messages", "cities", "flights", "events",
 )
 
 

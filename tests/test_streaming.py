@@ -1,16 +1,18 @@
+import datetime as dt
 import time
 
 import pyarrow.parquet as pq
 import pytest
 
-from relata.sources.store import new_folder
-from relata.streaming import audit, clock
+from relata.sources.store import TableStore, new_folder
+from relata.streaming import audit, clock, visits
 from relata.streaming.sources import table_stream
 from tests.oracle import assert_matches
 
 
 @pytest.mark.parametrize("job,sql", [(audit.audit_stream, audit.AUDIT_STREAM_SQL),
-                                     (clock.remove_future_stream, clock.REMOVE_FUTURE_STREAM_SQL)])
+                                     (clock.remove_future_stream, clock.REMOVE_FUTURE_STREAM_SQL),
+                                     (visits.visit_stream, visits.VISIT_STREAM_SQL)])
 def test_matches_sql(spark, data_dir, job, sql):
     assert_matches(job(spark, data_dir), data_dir, sql)
 
@@ -56,3 +58,27 @@ def test_table_folders_stream_like_single_files(spark, small_dir, tmp_path):
         spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
     assert_matches(audit.audit_stream(spark, str(tmp_path)), small_dir, audit.AUDIT_STREAM_SQL)
     assert_matches(clock.remove_future_stream(spark, str(tmp_path)), small_dir, clock.REMOVE_FUTURE_STREAM_SQL)
+
+
+def test_late_events_find_their_visit_after_restarts(spark, small_dir, tmp_path):
+    """Events arrive in random order, in parts, with a restart after each and one part twice."""
+    events = pq.read_table(f"{small_dir}/events.parquet")
+    order = sorted(range(events.num_rows), key=lambda i: hash((i, "order")) if i % 3 else i)
+    root, step = new_folder(spark, "late-visits"), -(-len(order) // 4)
+    for part in (0, 1, 2, 1, 3):
+        name = f"{tmp_path}/events-{time.time_ns()}.parquet"
+        pq.write_table(events.take(order[part * step : (part + 1) * step]), name)
+        found = visits.run_visit_stream(spark, str(tmp_path), root, max_files_per_trigger=1, pattern="events-*.parquet")
+    assert_matches(found, small_dir, visits.VISIT_STREAM_SQL)
+
+
+def test_a_batch_processed_again_changes_nothing(spark):
+    at = [dt.datetime(2024, 1, 1, h, m) for h in (0, 1, 2) for m in (0, 30, 45)]
+    rows = [(1, at[0], 7), (2, at[1], 7), (3, at[4], 7), (4, None, 7), (5, at[0], None), (6, at[8], 7)]
+    store = TableStore.for_job(spark, "visits-test")
+    first = spark.createDataFrame(rows, visits.EVENTS)
+    bridge = spark.createDataFrame([(9, at[3], 7), (1, at[3], 7)], visits.EVENTS)
+    for batch in (first, first, bridge, bridge, first.limit(0)):
+        visits.add_events(store, batch, 30)
+    found = sorted(tuple(r) for r in visits.current_visits(store.read("visits")).collect())
+    assert found == [(7, at[0], at[4], 4), (7, at[8], at[8], 1)]
