@@ -14,21 +14,46 @@ from relata.llm.text_arrays import NOT_SPACE, gram_hashes, inside_one_text, utf8
 
 
 # A larger bucket repeats fewer n-grams of other buckets, and its sorted hashes lie closer together.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 12 << 20
 
 
-def _grams(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """Each text's first word; per length 1 to ``order`` where n-grams end, and their hashes."""
-    data, offsets = utf8(texts)
-    starts, ends, first = word_spans(data, offsets, NOT_SPACE)
-    words = word_hashes(data, starts, ends)
-    last, hashes = [], []
-    for size in range(1, order + 1):
-        found = gram_hashes(words, size)
-        at = np.flatnonzero(inside_one_text(first, size, len(found)))
-        last.append(at + size - 1)
-        hashes.append(found[at])
-    return first, last, hashes
+class _Words:
+    """The words of a bucket's texts; n-grams of one length at a time are made from them, to save memory."""
+
+    def __init__(self, texts: pa.ChunkedArray):
+        data, offsets = utf8(texts)
+        starts, ends, self.first = word_spans(data, offsets, NOT_SPACE)
+        self.hashes = word_hashes(data, starts, ends)
+
+    def grams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where n-grams of ``size`` words end, and their hashes."""
+        found = gram_hashes(self.hashes, size)
+        at = np.flatnonzero(inside_one_text(self.first, size, len(found))).astype(np.uint32)
+        return at + np.uint32(size - 1), found[at]
+
+    def often(self, size: int, counts: pa.Table, least_count: int) -> np.ndarray:
+        """By the word in which they end: n-grams of ``size`` words that occur at least ``least_count`` times."""
+        last, hashes = self.grams(size)
+        if size > 2:
+            kept = _has_common_parts(last, self.often(size - 1, counts, least_count))
+            last, hashes = last[kept], hashes[kept]
+        out = np.zeros(len(self.hashes), bool)
+        out[last[_totals_in_order(hashes, counts, size) >= least_count]] = True
+        return out
+
+
+def _has_common_parts(last: np.ndarray, common: np.ndarray) -> np.ndarray:
+    return common[last] & common[last - 1]
+
+
+def _totals_in_order(hashes: np.ndarray, counts: pa.Table, size: int) -> np.ndarray:
+    """The corpus-wide count of every n-gram, whose distinct ones ``counts`` has by ascending hash."""
+    order = np.argsort(hashes).astype(np.uint32)
+    hashes = hashes[order]
+    place = np.cumsum(np.diff(hashes, prepend=hashes[:1]) != 0, dtype=np.uint32)
+    out = np.empty(len(order), np.float64)
+    out[order] = totals_of(counts, size)[place]
+    return out
 
 
 def score_documents(
@@ -60,46 +85,41 @@ def score_documents(
     rows, buckets = in_buckets(docs, id_col, text_col, BUCKET_BYTES)
 
     def short_grams(texts: pa.ChunkedArray) -> dict[int, np.ndarray]:
-        _, _, hashes = _grams(texts, min(order, 2))
+        words = _Words(texts)
         # The empty sequence occurs before every word: its total is the corpus size.
-        return dict(enumerate([np.zeros(len(hashes[0]), np.uint64), *hashes]))
-
-    def often(size: int, last: list[np.ndarray], hashes: list[np.ndarray], counts: pa.Table) -> np.ndarray:
-        """Which n-grams of ``size`` words have two parts that both occur often enough."""
-        if size <= 2:
-            return np.ones(len(hashes[size - 1]), bool)
-        shorter = often(size - 1, last, hashes, counts)
-        _, place = np.unique(hashes[size - 2][shorter], return_inverse=True)
-        ends = np.zeros(int(last[0][-1]) + 1 if len(last[0]) else 0, bool)
-        ends[last[size - 2][shorter]] = totals_of(counts, size - 1)[place] >= least_count
-        return ends[last[size - 1]] & ends[last[size - 1] - 1]
+        empty = np.zeros(len(words.hashes), np.uint64)
+        return {0: empty} | {size: words.grams(size)[1] for size in range(1, min(order, 2) + 1)}
 
     totals = bucket_totals(rows, buckets, short_grams)
     for size in range(3, order + 1):
 
         def longer(texts: pa.ChunkedArray, counts: pa.Table, size: int = size) -> dict[int, np.ndarray]:
-            _, last, hashes = _grams(texts, size)
-            return {size: hashes[size - 1][often(size, last, hashes, counts)]}
+            words = _Words(texts)
+            common = words.often(size - 1, counts, least_count)
+            last, hashes = words.grams(size)
+            return {size: hashes[_has_common_parts(last, common)]}
 
         totals = totals.union(bucket_totals(rows, buckets, longer, totals))
 
     def score(table: pa.Table, counts: pa.Table) -> pa.Table:
-        first, last, hashes = _grams(table["text"], order)
-        n = int(first[-1])
-        shorter = np.full(n, float(totals_of(counts, 0)[0]) if n else 1.0)  # count of the context, by the place after it
-        scores = np.zeros(n)
+        words = _Words(table["text"])
+        n = len(words.hashes)
+        shorter = np.full(n + 1, float(totals_of(counts, 0)[0]) if n else 1.0)  # count of the context, by the place after it
+        scores, common = np.zeros(n), np.ones(n, bool)
         for size in range(1, order + 1):
-            counted = often(size, last, hashes, counts)
-            _, place = np.unique(hashes[size - 1][counted], return_inverse=True)
-            count = np.ones(len(counted))
-            count[counted] = totals_of(counts, size)[place]
-            at = last[size - 1]
-            seen = counted & (count >= (least_count if size > 1 else 1))
-            scores[at] = np.where(seen, np.log(count / shorter[at]), scores[at] + math.log(backoff))
-            shorter = np.ones(n + 1)
-            shorter[at + 1] = count
-            shorter = shorter[:n]
+            last, hashes = words.grams(size)
+            scores[last] += math.log(backoff)
+            if size > 2:
+                counted = _has_common_parts(last, common)
+                last, hashes = last[counted], hashes[counted]
+            count = _totals_in_order(hashes, counts, size)
+            seen = count >= (least_count if size > 1 else 1)
+            scores[last[seen]] = np.log(count[seen] / shorter[last[seen]])
+            common, shorter = np.zeros(n, bool), np.ones(n + 1)
+            common[last[count >= least_count]] = True
+            shorter[last + 1] = count
         sums = np.concatenate([[0.0], np.cumsum(scores)])
+        first = words.first
         return pa.table(
             [table["id"], pa.array(np.diff(first)), pa.array(sums[first[1:]] - sums[first[:-1]])],
             ["id", "n_words", "log_score"],
