@@ -1,10 +1,11 @@
 """Text measures against plain Python, and limits that follow each source."""
 
+import math
 import random
 import re
 from collections import Counter
 
-from relata.llm.quality import COUNTS, judged, measured
+from relata.llm.quality import COUNTS, RATIOS, judged, measured
 
 
 def counts_of(text):
@@ -26,6 +27,42 @@ def test_counts_match_plain_python(spark):
     assert COUNTS == ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
+def quantile(values, share):
+    """The smallest value that at least this share of all values doesn't exceed."""
+    return sorted(values)[max(0, math.ceil(share * len(values)) - 1)]
+
+
+def test_verdicts_match_plain_python(spark):
+    rng = random.Random(4)
+
+    def text(group):
+        words = [f"w{rng.randrange(10 ** rng.randint(1, 4 + group))}" + "#" * (rng.random() < 0.1 * group) for _ in range(rng.randint(45, 90))]
+        return "".join(w + rng.choice([" ", " ", "\n"]) for w in words + words[:9] * rng.choice([0, 0, 0, 3]))
+
+    places = [("en", "a", 0), ("en", "b", 2), ("de", "a", 1), (None, None, 0), ("de", "a", 4)]
+    rows = [(i, text(group), lang, source) for i in range(30) for lang, source, group in places]
+    rows += [(90, text(0).replace("w", "w###"), "en", "a"), (91, text(0).replace("w", "#w"), "de", "a"), (92, text(0).upper() * 2, "en", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = [r.asDict(recursive=True) for r in judged(measured(docs), prior_rows=20).collect()]
+
+    def limit(of, ratio):
+        values = [r["measures"][ratio] for r in of]
+        return 3 * quantile(values, 0.95) - 2 * quantile(values, 0.5)
+
+    for row in found:
+        m = row["measures"]
+        group = [r for r in found if (r["lang"], r["source"]) == (row["lang"], row["source"])]
+        lang = [r for r in found if r["lang"] == row["lang"]]
+        kept = m["n_words"] >= 50 and 2 * m["n_repeat_words"] <= m["n_words"]
+        for ratio, count in RATIOS.items():
+            wide = (len(lang) * limit(lang, ratio) + 20 * limit(found, ratio)) / (len(lang) + 20)
+            most = (len(group) * limit(group, ratio) + 20 * wide) / (len(group) + 20)
+            kept = kept and m[ratio] - 2 * math.sqrt(m[ratio] / m[count]) <= most
+        assert row["kept"] == kept, row
+    refused = sum(not r["kept"] and not r["base_failed"] for r in found)
+    assert 0 < refused < len(found) / 4
+
+
 def test_limits_follow_the_source(spark):
     """Made-up sources: in one, marked-up words are usual; in the other they stand out."""
     rng = random.Random(2)
