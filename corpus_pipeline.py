@@ -45,13 +45,13 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut benchmark passages out, and drop documents that largely consist of them."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    rows = with_row_keys(spark, docs)
-    found = find_items(rows, items, "_row").where("n_hit > 0")
-    found = materialize(spark, found.select("id", "clean_text", (F.col("n_hit") / F.col("n_words")).alias("share")), "items")
-    joined = rows.join(found, rows["_row"] == found["id"], "left")
-    kept = joined.where(F.col("share").isNull() | (F.col("share") <= MOST_BENCHMARK_SHARE))
-    text = F.when(F.col("id").isNull(), F.col("text")).otherwise(F.col("clean_text"))
-    return _counted(kept.withColumn("text", text)).select(docs.columns)
+    # The search hands on whatever is given as the id: here all other columns, so that nothing has to be joined back.
+    others = {name: f"c{i}" for i, name in enumerate(docs.columns) if name not in ("text", "n_chars")}
+    record = F.struct(F.lit(True).alias("row"), *[F.col(f"`{name}`").alias(short) for name, short in others.items()])
+    found = find_items(docs.select(record.alias("record"), "text"), items, "record")
+    kept = found.where(F.col("n_hit") <= MOST_BENCHMARK_SHARE * F.col("n_words"))
+    cleaned = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("bigint")}
+    return kept.select(*[(cleaned[c] if c in cleaned else F.col("id")[others[c]]).alias(c) for c in docs.columns])
 
 
 def piece_encoding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
