@@ -27,11 +27,13 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_DOT = r"(?:\s*[\[({]\s*(?:dot|\.)\s*[\])}]\s*|\sdot\s)"
+_BRACKETED = r"[\[({]\s*(?:%s)\s*[\])}]\s*"
+_DOT_HERE = rf"(?:{_BRACKETED % r'dot|\.'}|\sdot\s)"
+_DOT = rf"(?:\s*{_DOT_HERE})"
 # An "at" without brackets is a word like any other, unless a spelled dot follows.
-_AT = rf"(?:\s*[\[({{]\s*(?:at|@)\s*[\])}}]\s*|\sat\s(?=[a-z0-9-]+(?:{_DOT}[a-z0-9-]+)+))"
+_AT = rf"(?:{_BRACKETED % 'at|@'}|\sat\s(?=[a-z0-9-]+(?:{_DOT}[a-z0-9-]+)+))"
 _DIGIT = rf"\b(?:{'|'.join(DIGITS)})\b"
-_REWRITE = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})|(?P<plus>\bplus\s(?={_DIGIT}|[0-9]))|(?P<digit>{_DIGIT})", re.I)
+_REWRITE = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT_HERE})|(?P<plus>\bplus\s(?={_DIGIT}|[0-9]))|(?P<digit>{_DIGIT})", re.I)
 # Every match of the above holds one of these; without leading white space, long runs of it take one pass.
 _SIGN = re.compile(rf"[\[({{]\s*(?:at|@|dot|\.)|\sdot\s|\bplus\s|{_DIGIT}", re.I)
 # Cyrillic and Greek letters that look like the Latin ones below them, and characters without width.
@@ -61,10 +63,15 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
 
 
+def _is_byte(digits: str) -> bool:
+    digits = digits.lstrip("0")
+    return len(digits) < 4 and int(digits or 0) < 256
+
+
 def plain_spans(text: str) -> list[Span]:
     """Leftmost matches of each kind that do not overlap; those that fail their check are dropped."""
     found = [(start, 0, end) for start, end in _emails(text)]
-    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(_is_byte(p) for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 12 <= len(digits) <= 19 and _luhn(digits):
@@ -91,9 +98,12 @@ def _rewritten(text: str) -> tuple[str, list[int], list[int], list[int]]:
     single = "".join(_single(c) for c in text) if _LOOKS.search(text) else text
     at = 0
     for m in re.finditer(f"{_REWRITE.pattern}|(?P<none>​+)", single, re.I):
-        add(single[at : m.start()], at, m.start())
+        start = m.start()
+        if single[start] in "[({":  # the white space before a bracket belongs to it
+            start = at + len(single[at:start].rstrip())
+        add(single[at:start], at, start)
         new = {"at": "@", "dot": ".", "plus": "+", "none": ""}.get(m.lastgroup)
-        add(str(DIGITS.index(m[0].lower())) if new is None else new, m.start(), m.end())
+        add(str(DIGITS.index(m[0].lower())) if new is None else new, start, m.end())
         at = m.end()
     add(single[at:], at, len(text))
     return "".join(pieces), starts, begins, ends

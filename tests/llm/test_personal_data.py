@@ -5,6 +5,7 @@ All addresses and numbers are made up for these tests.
 
 import hashlib
 import random
+import time
 import re
 
 import pytest
@@ -106,3 +107,15 @@ def test_counts_and_digest_of_plain_spans(spark, tmp_path):
     spans = "email:0:7,email:8:15,ip:16:24,email:25:43,phone:44:59"
     assert found[1] == (2, 1, 0, 1, hashlib.sha256(plain.encode()).hexdigest(), spans)
     assert found[2] == (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
+
+
+def test_very_long_numbers_and_spaces():
+    """Time grows with the text only: a run of characters isn't searched anew from each of its places."""
+    zeros, spaces = "0" * 5000 + "1", " " * 1_000_000
+    assert plain_spans(f"{zeros}.0.0.{zeros}") == [(0, 1, 10007)]
+    assert plain_spans("9" * 5000 + ".0.0.1") == []
+    text = f"six{spaces}ann{spaces}(at){spaces}example dot org{spaces}"
+    start = time.perf_counter()
+    found = disguised_spans(text, plain_spans(text))
+    assert found == [(1_000_003, 0, len(text) - 1_000_000)]
+    assert time.perf_counter() - start < 5
