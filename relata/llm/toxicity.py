@@ -113,16 +113,19 @@ def fit(labelled: DataFrame, docs: DataFrame, id_col: str, text_col: str, label_
 
     The score is then shifted as if both classes were equally frequent, so
     that it tells how much the text itself speaks for either.  Rows with a
-    null id or label are passed over.
+    null id or label are passed over.  Of texts that share an id, the first in
+    order counts.  Without documents of both classes there is nothing to
+    learn, and every text scores 0.5.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)").distinct()
     picked = [rows.where(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(most_rows) for k in (0, 1)]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = texts.join(F.broadcast(picked[0].union(picked[1])), "id").orderBy("id", "text").collect()
+    found = texts.join(F.broadcast(picked[0].union(picked[1])), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+    found = found.orderBy("id", "label").collect()
     labels = [r["label"] for r in found]
     toxic = sum(labels)
     if not 0 < toxic < len(labels):
-        raise ValueError("training needs documents of both classes")
+        return Model(np.zeros(1 << BUCKET_BITS, np.float32), 0.0)
     model = train([r["text"] for r in found], labels)
     model.bias -= float(np.log(toxic / (len(labels) - toxic)))
     return model

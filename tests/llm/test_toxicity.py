@@ -4,7 +4,6 @@ import random
 from collections import Counter
 
 import pyarrow as pa
-import pytest
 from pyspark.sql import functions as F
 
 from relata.llm.toxicity import SIZES, fit, score_texts, subwords, toxicity_scores
@@ -43,8 +42,16 @@ def test_unseen_misspellings_score_higher(spark):
     assert min(scores[0], scores[4]) > 10 * scores[1], scores
     assert scores[2] == scores[3]
     assert score_texts(docs.limit(0), model).count() == 0
-    with pytest.raises(ValueError):
-        fit(docs.where("score = 1"), docs, "doc_id", "text", "score")
+
+
+def test_nothing_to_learn_from(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "one"), (1, "two"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 1), (3, None)], "doc_id long, toxic int")
+    for name, rows, known in (("one-class", docs, labels), ("unlabelled", docs, labels.limit(0)), ("empty", docs.limit(0), labels)):
+        rows.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        known.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        found = toxicity_scores(spark, f"{tmp_path}/{name}").collect()
+        assert [(r["score"], r["predicted"]) for r in found] == [(0.5, 0)] * rows.count()
 
 
 def test_held_out_accuracy(spark, data_root):
