@@ -18,7 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from relata.llm.linked_groups import components, links_within_keys
+from relata.llm.linked_groups import links_within_keys
+from relata.operators.graphs import components
 from relata.sources.store import materialize, with_row_keys
 
 SPACE = " \t\x0b\x0c\r"

@@ -1,4 +1,4 @@
-"""Links between similar items, and the components that the links form.
+"""Links between similar items.
 
 Candidate search puts items under keys that similar items share.  What then
 has to be compared are the items under one key.  Most keys hold few items;
@@ -132,35 +132,3 @@ def _compared(table: pa.Table, most: float, alike: Alike) -> Iterator[pa.RecordB
     yield pa.RecordBatch.from_pydict({"a": pa.array(a), "b": pa.array(b)} | same)
     if large.any():
         yield _deferred(table.filter(pa.array(large)))
-
-
-def components(links: DataFrame) -> DataFrame:
-    """``(item, component)`` for every item of ``links``: the smallest item that it reaches.
-
-    Alternates two steps until nothing changes: every item passes its
-    smallest neighbour to its larger neighbours, then to its smaller ones.
-    Each round writes its links, so that neither the plan nor the loss of an
-    executor makes earlier rounds run again.
-    """
-    spark = links.sparkSession
-
-    def star(edges: DataFrame, larger: bool) -> DataFrame:
-        if larger:
-            edges = edges.union(edges.select("b", "a"))
-        least = edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root"))
-        kept = edges.where("b > a") if larger else edges
-        moved = kept.join(least, "a").select(F.greatest("b", "root").alias("a"), F.least("b", "root").alias("b"))
-        if not larger:
-            moved = moved.union(least.select("a", F.col("root").alias("b")))
-        return moved.where("a > b").distinct()
-
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    edges, before = materialize(spark, edges, "components"), None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == before:
-            break
-        before = state
-        edges = materialize(spark, star(star(edges, True), False), "components")
-    roots = edges.select(F.col("b").alias("item"), F.col("b").alias("component")).distinct()
-    return edges.select(F.col("a").alias("item"), F.col("b").alias("component")).union(roots)

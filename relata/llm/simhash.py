@@ -23,7 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relata.llm.linked_groups import components, links_within_keys
+from relata.llm.linked_groups import links_within_keys
+from relata.operators.graphs import components
 from relata.sources.store import materialize
 
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # lowest bit and width

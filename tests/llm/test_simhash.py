@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 import xxhash
 
-from relata.llm.linked_groups import components, links_within_keys
+from relata.llm.linked_groups import links_within_keys
 from relata.llm.simhash import fingerprint, keys_of, near_duplicates, nearest_codeword
+from relata.operators.graphs import components
 
 
 def test_every_word_is_within_three_bits_of_its_codeword():
