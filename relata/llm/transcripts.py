@@ -2,7 +2,7 @@
 
 Each line of a transcript is one step of a hidden Markov model whose states
 are a role and whether the line opens a turn.  What is seen of a line is its
-speaker marker, if any, its length, whether it asks a question and whether a
+speaker marker or another name with a colon, if any, its length, whether it asks a question and whether a
 blank line stands before it.  The likeliest sequence of states gives the turns.
 """
 
@@ -26,10 +26,13 @@ SPEAKERS = {
 ROLES = tuple(SPEAKERS)
 MARKERS = tuple(word for words in SPEAKERS.values() for word in words)
 _MARKER = re.compile(rf"\s*[\[<(*#]*\s*({'|'.join(MARKERS)})\s*[\])*>]*\s*[:>\])]+[*]*\s*", re.I)
+# Up to three words and a colon at the start of a line may name any other speaker.
+_NAME = re.compile(r"\s*[\[<(*#]*\s*[^\W\d_][\w.'-]*(?: [\w.'-]+){0,2}\s*[\])>*]*\s*:[*]*\s+")
 _LENGTHS = (40, 120, 400, 1000)
-_FEATURES = (len(MARKERS) + 1, len(_LENGTHS) + 1, 2, 2)
+_FEATURES = (len(MARKERS) + 2, len(_LENGTHS) + 1, 2, 2)
 _SMOOTHING = 0.5
 _MARKER_PRIOR = 20  # lines that a speaker's word counts for its role before any is seen
+_UNMARKED_PRIOR = 200  # lines without a marker that go on with a turn
 
 
 def observed(text: str | None) -> list[tuple[str, str, tuple[int, int, int, int]]]:
@@ -41,6 +44,8 @@ def observed(text: str | None) -> list[tuple[str, str, tuple[int, int, int, int]
             continue
         found = _MARKER.match(line)
         marker = MARKERS.index(found[1].lower()) + 1 if found else 0
+        if not found and (found := _NAME.match(line)):
+            marker = len(MARKERS) + 1
         rest = line[found.end() :] if found else line
         size = sum(len(rest) > most for most in _LENGTHS)
         out.append((line, rest, (marker, size, int(rest.rstrip().endswith("?")), blank)))
@@ -115,6 +120,8 @@ def fit_roles(labelled: DataFrame) -> RoleModel:
     steps, tables = np.full((size + 1, size), _SMOOTHING), [np.full((size, n), _SMOOTHING) for n in _FEATURES]
     for role, words in enumerate(SPEAKERS.values()):
         tables[0][2 * role, [MARKERS.index(w) + 1 for w in words]] += _MARKER_PRIOR
+        tables[0][2 * role, -1] += _MARKER_PRIOR * (role > 0)  # persons have names of their own, the system doesn't
+        tables[0][2 * role + 1, 0] += _UNMARKED_PRIOR
     steps[-1, 1::2] = 1e-9  # nothing goes on before the first turn
     for kind, a, b, n in sums.collect():
         (steps if kind < 0 else tables[kind])[a, b] += n
