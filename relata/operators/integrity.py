@@ -54,6 +54,11 @@ def unique_keys(df: DataFrame, column: str, label: str = "keys") -> DataFrame:
     return materialize(df.sparkSession, df.select(F.col(column).alias("_key")).distinct(), label)
 
 
+def without_keys(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows whose ``column`` names none of ``keys`` (see :func:`unique_keys`); NULL names none."""
+    return df.join(keys, df[column] == keys["_key"], "left_anti")
+
+
 def later_duplicates(df: DataFrame, key: Column, id_col: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: true where a smaller ``id_col`` has the same non-NULL key.
 

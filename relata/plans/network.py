@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from relata.concurrency import run_each
 from relata.functions.dates import strip_space
 from relata.functions.text import email_key
 from relata.operators.graphs import components, influence, shared_neighbours, top_per_item
-from relata.operators.integrity import cascade_keys, named_keys, union_all
+from relata.operators.integrity import cascade_keys, named_keys, union_all, unique_keys, without_keys
 from relata.sources.store import TableStore, materialize
 from relata.sources.tables import table_path
 
@@ -26,6 +28,9 @@ USER_REFERENCES = {
     "forum_messages": ("user_id",),
 }
 
+# Rows that belong to a row of another table: their table, the column that names it, and its table.
+OWNED_ROWS = {"likes": ("media_id", "media"), "moves": ("game_id", "games"), "forum_messages": ("forum_id", "forums")}
+
 
 def same_person(users: DataFrame) -> DataFrame:
     """``(old_id, new_id)`` for every account of a person but the one with the smallest id.
@@ -102,6 +107,83 @@ FROM p LEFT JOIN c ON c.u = p.id
 """
 
 
+def erase(store: TableStore, tables: dict[str, DataFrame], ids: DataFrame) -> list[tuple[str, int, int, int, int]]:
+    """Write ``tables`` without the users in ``ids`` (column ``_key``, each once) and without all that belongs to them.
+
+    A row goes if any column of it names an erased user, or media, a game or
+    a forum that goes.  Profiles that stay lose a photo that goes.  Returns,
+    per table, its name and its rows before, removed, changed and after.
+    """
+    spark = store.spark
+
+    def going(name: str) -> DataFrame:
+        named = [tables[name].join(ids, F.col(c) == F.col("_key"), "left_semi") for c in USER_REFERENCES[name]]
+        return unique_keys(union_all([rows.select("id") for rows in named]), "id", f"erased-{name}")
+
+    owners = [owner for _, owner in OWNED_ROWS.values()]
+    gone = dict(zip(owners, run_each(spark, going, owners), strict=True))
+
+    def write(name: str) -> tuple[str, int, int, int, int]:
+        rows, changed = tables[name], 0
+        for column in ("id",) if name == "users" else USER_REFERENCES.get(name, ()):
+            rows = without_keys(rows, column, ids)
+        if name in OWNED_ROWS:
+            column, owner = OWNED_ROWS[name]
+            rows = without_keys(rows, column, gone[owner])
+        if name == "profiles":
+            changed = rows.join(gone["media"], F.col("photo_id") == F.col("_key"), "left_semi").count()
+            photos = rows.join(gone["media"], F.col("photo_id") == F.col("_key"), "left")
+            rows = photos.withColumn("photo_id", F.when(F.col("_key").isNull(), F.col("photo_id"))).drop("_key")
+        before, after = tables[name].count(), store.write(name, rows).count()
+        return name, before, before - after, changed, after
+
+    return run_each(spark, write, tables)
+
+
+def erase_accounts(
+    spark: SparkSession, data_dir: str, user_ids: Iterable[int] | None = None, store: TableStore | None = None
+) -> DataFrame:
+    """Erase accounts with everything that belongs to them, so that no row refers to them any more.
+
+    Without ``user_ids``, the users whose profile is inactive are erased.
+    Writes all eleven tables and returns, for each, how many rows it had,
+    lost, changed and has now.
+    """
+    names = ("users", *USER_REFERENCES, "moves")
+    tables = {name: spark.read.parquet(table_path(data_dir, name)) for name in names}
+    if user_ids is None:
+        inactive = tables["profiles"].where("not is_active").select(F.col("user_id").alias("id"))
+        chosen = tables["users"].join(inactive, "id", "left_semi")
+    else:
+        chosen = spark.createDataFrame([(i,) for i in user_ids], "id long")
+    report = erase(store or TableStore.for_job(spark, "erased_accounts"), tables, unique_keys(chosen, "id", "erased-users"))
+    columns = ("rows_before", "rows_removed", "rows_changed", "rows_after")
+    return spark.createDataFrame(report, ", ".join(["table_name string", *[f"{c} bigint" for c in columns]]))
+
+
+ERASE_ACCOUNTS_SQL = r"""
+WITH e AS (SELECT id FROM users WHERE id IN (SELECT user_id FROM profiles WHERE NOT is_active)),
+m AS (SELECT id FROM media WHERE user_id IN (FROM e)),
+g AS (SELECT id FROM games WHERE user1_id IN (FROM e) OR user2_id IN (FROM e)),
+f AS (SELECT id FROM forums WHERE admin_user_id IN (FROM e)),
+r AS (
+  SELECT 'users' AS t, id IN (FROM e) AS gone, false AS changed FROM users
+  UNION ALL SELECT 'profiles', user_id IN (FROM e), photo_id IN (FROM m) FROM profiles
+  UNION ALL SELECT 'messages', from_user_id IN (FROM e) OR to_user_id IN (FROM e), false FROM messages
+  UNION ALL SELECT 'media', user_id IN (FROM e), false FROM media
+  UNION ALL SELECT 'likes', user_id IN (FROM e) OR media_id IN (FROM m), false FROM likes
+  UNION ALL SELECT 'friend_requests', initiator_user_id IN (FROM e) OR target_user_id IN (FROM e), false FROM friend_requests
+  UNION ALL SELECT 'shop_orders', user_id IN (FROM e), false FROM shop_orders
+  UNION ALL SELECT 'games', user1_id IN (FROM e) OR user2_id IN (FROM e), false FROM games
+  UNION ALL SELECT 'moves', game_id IN (FROM g), false FROM moves
+  UNION ALL SELECT 'forums', admin_user_id IN (FROM e), false FROM forums
+  UNION ALL SELECT 'forum_messages', user_id IN (FROM e) OR forum_id IN (FROM f), false FROM forum_messages)
+SELECT t AS table_name, count(*) AS rows_before, count_if(gone) AS rows_removed,
+       count_if(changed AND gone IS NOT TRUE) AS rows_changed, count(*) - count_if(gone) AS rows_after
+FROM r GROUP BY t
+"""
+
+
 def friendships(requests: DataFrame) -> DataFrame:
     """``(a, b)``, in both directions, for all users whose newest request, whoever asked, is approved."""
     one, other = F.col("initiator_user_id"), F.col("target_user_id")
