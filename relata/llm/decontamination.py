@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.llm.text_arrays import byte_class, slices, utf8, word_hashes, word_spans
+from relata.sources.store import materialize
 
+_PIECE = 2 << 20  # bytes of text searched at once
 _WORD = byte_class(b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256)))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -145,11 +150,17 @@ def automata(items: Iterable[tuple[str, str | None]], window: int, most_words: i
         yield built(part)
 
 
-def _matches(words: np.ndarray, first: np.ndarray, shards: list) -> tuple[np.ndarray, list[set[str]]]:
+@lru_cache(maxsize=1)
+def _loaded(shard: Broadcast) -> tuple[np.ndarray, ItemAutomaton]:
+    """One automaton at a time, kept for the next texts if it is the only one."""
+    return pickle.loads(shard.value)
+
+
+def _matches(words: np.ndarray, first: np.ndarray, shards: list[Broadcast]) -> tuple[np.ndarray, list[set[str]]]:
     """Which words are hit, and each text's items."""
     hit, found = np.zeros(len(words), bool), [set() for _ in first[1:]]
     for shard in shards:
-        known, automaton = shard.value
+        known, automaton = _loaded(shard)
         place = np.minimum(np.searchsorted(known, words), len(known) - 1)
         # Only unbroken runs of words that the items use can hold a window.
         inside = known[place] == words
@@ -178,6 +189,34 @@ def _without(text: str | None, hit: np.ndarray, starts: np.ndarray, ends: np.nda
     return b"".join([*out, data[at:]]).decode()
 
 
+def compiled(items: DataFrame, window: int, most_words: int) -> DataFrame:
+    """The automata of all ``(id, text)``, each a row with the column ``automaton``; tasks build them."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((i.as_py(), t.as_py()) for batch in batches for i, t in zip(*batch.columns, strict=True))
+        for shard in automata(rows, window, most_words):
+            yield pa.record_batch([pa.array([pickle.dumps(shard)], pa.binary())], ["automaton"])
+
+    size = items.agg(F.sum(F.octet_length(items.columns[1]))).first()[0] or 0
+    # Few tasks make few automata, and every document has to pass through each.
+    few = items.distinct().coalesce(1 + size // (8 * most_words))
+    return materialize(items.sparkSession, few.mapInArrow(build, "automaton binary"), "automata")
+
+
+def _rounds(shards: DataFrame, most_bytes: int) -> Iterator[list[Broadcast]]:
+    """Send the automata to the workers, up to ``most_bytes`` (or one larger automaton) in each round."""
+    sent: list[Broadcast] = []
+    size = 0
+    for row in shards.toLocalIterator():
+        data = bytes(row["automaton"])
+        if sent and size + len(data) > most_bytes:
+            yield sent
+            sent, size = [], 0
+        sent.append(shards.sparkSession.sparkContext.broadcast(data))
+        size += len(data)
+    yield sent
+
+
 def find_items(
     docs: DataFrame,
     items: DataFrame,
@@ -188,6 +227,7 @@ def find_items(
     window: int = 10,
     most_words: int = 100_000,
     with_text: bool = True,
+    most_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Find the test items whose word windows occur in each document.
 
@@ -203,35 +243,64 @@ def find_items(
     repeated items count once.  Items without an id are found but not listed.
     Other columns are not read.
 
-    Items are compiled into automata of at most ``most_words`` words each,
-    which bounds what a task holds at once; documents pass through all.
+    Tasks compile the items into automata of at most ``most_words`` words
+    each, and a task that searches documents holds one of them at a time.
+    The workers get ``most_bytes`` of compiled automata at once.  Where there
+    are more, the documents are searched in several rounds, each of which
+    writes what it has found so far.
     """
     spark = docs.sparkSession
-    rows = items.select(F.col(item_col).cast("string"), F.col(item_text_col)).distinct().toLocalIterator()
-    shards = [spark.sparkContext.broadcast(x) for x in automata(map(tuple, rows), window, most_words)]
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    id_type = dict(texts.dtypes)["id"]
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (piece for whole in batches for piece in slices(whole, "text")):
+    def searched(batches: Iterator[pa.RecordBatch], shards: list[Broadcast]) -> Iterator[tuple]:
+        size = _PIECE * max(1, min(len(shards), 16))  # loading an automaton pays for many texts
+        for batch in (piece for whole in batches for piece in slices(whole, "text", size)):
             words, starts, ends, first = normal_words(batch["text"])
             hit, found = _matches(words, first, shards)
-            sums = np.concatenate([[0], np.cumsum(hit)])
-            listed = [sorted(x for x in own if x is not None) for own in found]
-            out = {
-                "id": batch["id"],
-                "n_words": pa.array(np.diff(first)),
-                "n_hit": pa.array(sums[first[1:]] - sums[first[:-1]]),
-                "items": pa.array(listed, pa.list_(pa.string())),
-            }
-            if with_text:
-                _, offsets = utf8(batch["text"])
-                places = zip(batch["text"], first[:-1], first[1:], offsets[:-1], strict=True)
-                clean = [_without(t.as_py(), hit[a:b], starts[a:b] - o, ends[a:b] - o) for t, a, b, o in places]
-                out["clean_text"] = pa.array(clean, pa.string())
-            yield pa.RecordBatch.from_pydict(out)
-
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {dict(texts.dtypes)['id']}, n_words long, n_hit long, items array<string>"
-    return texts.mapInArrow(search, schema + ", clean_text string" * with_text)
+            if "hit" in batch.schema.names:
+                hit |= np.frombuffer(b"".join(batch["hit"].to_pylist()), bool)
+                found = [own | set(before) for own, before in zip(found, batch["items"].to_pylist(), strict=True)]
+            yield batch, starts, ends, first, hit, found
+
+    def search(shards: list[Broadcast]):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, _, _, first, hit, found in searched(batches, shards):
+                marks = pa.array([hit[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())
+                listed = pa.array([list(own) for own in found], pa.list_(pa.string()))
+                yield pa.record_batch([batch["id"], batch["text"], marks, listed], ["id", "text", "hit", "items"])
+
+        return run
+
+    def report(shards: list[Broadcast]):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, starts, ends, first, hit, found in searched(batches, shards):
+                sums = np.concatenate([[0], np.cumsum(hit)])
+                listed = [sorted(x for x in own if x is not None) for own in found]
+                out = {
+                    "id": batch["id"],
+                    "n_words": pa.array(np.diff(first)),
+                    "n_hit": pa.array(sums[first[1:]] - sums[first[:-1]]),
+                    "items": pa.array(listed, pa.list_(pa.string())),
+                }
+                if with_text:
+                    _, offsets = utf8(batch["text"])
+                    places = zip(batch["text"], first[:-1], first[1:], offsets[:-1], strict=True)
+                    clean = [_without(t.as_py(), hit[a:b], starts[a:b] - o, ends[a:b] - o) for t, a, b, o in places]
+                    out["clean_text"] = pa.array(clean, pa.string())
+                yield pa.RecordBatch.from_pydict(out)
+
+        return run
+
+    rounds = _rounds(compiled(items.select(F.col(item_col).cast("string"), item_text_col), window, most_words), most_bytes)
+    shards = next(rounds)
+    for following in rounds:
+        found = texts.mapInArrow(search(shards), f"id {id_type}, text string, hit binary, items array<string>")
+        texts = materialize(spark, found, "searched")
+        for shard in shards:
+            shard.unpersist()
+        shards = following
+    return texts.mapInArrow(report(shards), f"id {id_type}, n_words long, n_hit long, items array<string>" + ", clean_text string" * with_text)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,10 @@ def expected(text, items, window):
     return len(words), len(hit), sorted(str(x) for x in found if x is not None)
 
 
-@pytest.mark.parametrize(("window", "most_words"), [(4, 1000), (4, 12), (10, 1000)])
-def test_matches_brute_force(spark, window, most_words):
+@pytest.mark.parametrize(
+    ("window", "most_words", "most_bytes"), [(4, 1000, 1 << 20), (4, 12, 1 << 20), (4, 60, 1), (10, 1000, 1 << 20)]
+)
+def test_matches_brute_force(spark, window, most_words, most_bytes):
     rng = random.Random(window + most_words)
 
     def text(least, most, letters="abcd"):
@@ -40,7 +42,8 @@ def test_matches_brute_force(spark, window, most_words):
     texts += [text(0, 40, "abcdefq") + " " + text(0, 12) for _ in range(60)]
     texts += [" z ".join([text(1, 9, "efg"), items[2][1].upper(), items[3][1]]), texts[9]]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, items int")
-    found = find_items(docs, spark.createDataFrame(items, "item_id long, text string"), window=window, most_words=most_words)
+    items_table = spark.createDataFrame(items, "item_id long, text string")
+    found = find_items(docs, items_table, window=window, most_words=most_words, most_bytes=most_bytes)
     for row in found.collect():
         assert (row["n_words"], row["n_hit"], row["items"]) == expected(texts[row["id"]], items, window), texts[row["id"]]
         assert len(words_of(row["clean_text"])) == row["n_words"] - row["n_hit"]
