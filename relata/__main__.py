@@ -19,15 +19,29 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from relata.plans import activity, audit, checks, chess, club, loads, maintenance, messaging, network, people, shop, transfer
+from relata.plans import (
+    activity,
+    audit,
+    checks,
+    chess,
+    club,
+    loads,
+    maintenance,
+    messaging,
+    network,
+    people,
+    recommendations,
+    shop,
+    transfer,
+)
 from relata.session import build_session
 from relata.sources.store import TableStore
 from relata.streaming import audit as audit_streaming
 from relata.streaming import clock, visits
 
 MODULES = (
-    messaging, people, network, activity, shop, chess, club, checks, maintenance, transfer, audit, loads,
-    audit_streaming, clock, visits,
+    messaging, people, network, recommendations, activity, shop, chess, club, checks, maintenance, transfer, audit,
+    loads, audit_streaming, clock, visits,
 )
 
 

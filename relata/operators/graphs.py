@@ -52,13 +52,12 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("item"), F.col("b").alias("component")).union(roots)
 
 
-def shared_neighbours(links: DataFrame, block: int = HUB_BLOCK) -> DataFrame:
-    """``(a, b, shared)`` for all a < b that aren't linked themselves but have neighbours in common.
+def pairs_around(links: DataFrame, block: int = HUB_BLOCK) -> DataFrame:
+    """``(a, b, shared)`` for all a < b that some ``a`` of ``links`` is linked to both, and how many are.
 
-    ``links`` holds each link ``(a, b)`` in both directions, once.  The pairs
-    around one neighbour grow with the square of its links, so a hub's links
-    are dealt into blocks, each of which meets all of the hub's links in a
-    task of its own.
+    ``links`` holds each link ``(a, b)`` once.  The pairs around one item
+    grow with the square of its links, so a hub's links are dealt into
+    blocks, each of which meets all of the hub's links in a task of its own.
     """
     hubs = links.groupBy("a").agg(F.ceil(F.count("*") / F.lit(block)).cast("int").alias("blocks")).where("blocks > 1")
     hubs = materialize(links.sparkSession, hubs, "hubs")
@@ -71,7 +70,15 @@ def shared_neighbours(links: DataFrame, block: int = HUB_BLOCK) -> DataFrame:
     tasks = parallelism(links.sparkSession)
     one, other = (side.repartition(tasks, "hub", "block") for side in (one, other))
     pairs = one.join(other, ["hub", "block"]).where("a < b")
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared")).join(links, ["a", "b"], "left_anti")
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
+
+
+def shared_neighbours(links: DataFrame, block: int = HUB_BLOCK) -> DataFrame:
+    """``(a, b, shared)`` for all a < b that aren't linked themselves but have neighbours in common.
+
+    ``links`` holds each link ``(a, b)`` in both directions, once.
+    """
+    return pairs_around(links, block).join(links, ["a", "b"], "left_anti")
 
 
 def fewest_steps(links: DataFrame) -> DataFrame:

@@ -2,6 +2,10 @@
 
 * ``messaging``   reports over private messages
 * ``people``      ages, birthdays, names, listings and likes
+* ``network``     duplicate and closed accounts, friends and influence
+* ``recommendations`` media that users are likely to like
+* ``activity``    users active in the last days, from stored summaries
+* ``club``        forums, flights, stock and retention
 * ``shop``        stock, prices and catalog views
 * ``chess``       wins, seats, game lengths and move numbers
 * ``checks``      data-quality reports driven by the table specs

@@ -141,7 +141,7 @@ def erase(store: TableStore, tables: dict[str, DataFrame], ids: DataFrame) -> li
 
 
 def erase_accounts(
-    spark: SparkSession, data_dir: str, user_ids: Iterable[int] | None = None, store: TableStore | None = None
+    spark: SparkSession, data_dir: str, user_ids: Iterable[int] | int | None = None, store: TableStore | None = None
 ) -> DataFrame:
     """Erase accounts with everything that belongs to them, so that no row refers to them any more.
 
@@ -155,7 +155,8 @@ def erase_accounts(
         inactive = tables["profiles"].where("not is_active").select(F.col("user_id").alias("id"))
         chosen = tables["users"].join(inactive, "id", "left_semi")
     else:
-        chosen = spark.createDataFrame([(i,) for i in user_ids], "id long")
+        named = [user_ids] if isinstance(user_ids, int) else user_ids
+        chosen = spark.createDataFrame([(i,) for i in named], "id long")
     report = erase(store or TableStore.for_job(spark, "erased_accounts"), tables, unique_keys(chosen, "id", "erased-users"))
     columns = ("rows_before", "rows_removed", "rows_changed", "rows_after")
     return spark.createDataFrame(report, ", ".join(["table_name string", *[f"{c} bigint" for c in columns]]))
