@@ -11,13 +11,15 @@ under a segment are compared with a banded edit distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relata.llm.carried import packed, unpacked
 from relata.llm.linked_groups import links_within_keys
 from relata.operators.graphs import components
 from relata.sources.store import materialize, with_row_keys
@@ -34,23 +36,35 @@ def long_lines(text: str | None, least_chars: int) -> Iterator[tuple[int, str, i
             yield number, line, int.from_bytes(xxhash.xxh64_digest(line.encode()), "big", signed=True)
 
 
-def segment_keys(line: str, edits: int) -> set[int]:
-    """Hashes of the segments under which a line is listed, with their number and line length."""
-    keys = set()
+@lru_cache(maxsize=4096)
+def _segments(length: int, edits: int) -> list[tuple[int, int, int]]:
+    """Start, end and mark of the substrings under which a line of ``length`` characters is listed.
+
+    The mark tells the segment's number and the length of the line that it is a segment of.
+    """
+    found = []
     parts = edits + 1
     for shorter in range(edits + 1):
-        length = len(line) - shorter
+        cut = length - shorter
         start = 0
         for part in range(parts):
-            size = length // parts + (part >= parts - length % parts)
+            size = cut // parts + (part >= parts - cut % parts)
             # Edits before the segment shift it by as many places at most, and so do
             # those after it, counted from the end.
             low = max(start - part, start + shorter - (edits - part), 0)
-            high = min(start + part, start + shorter + (edits - part), len(line) - size)
-            for at in range(low, high + 1):
-                keys.add(xxhash.xxh64_intdigest(line[at : at + size].encode(), length * parts + part))
+            high = min(start + part, start + shorter + (edits - part), length - size)
+            found += [(at, at + size, cut * parts + part) for at in range(low, high + 1)]
             start += size
-    return keys
+    return found
+
+
+def segment_keys(line: str, edits: int) -> set[int]:
+    """Hashes of the segments under which a line is listed, with their number and line length."""
+    segments = _segments(len(line), edits)
+    if line.isascii():
+        data = line.encode()
+        return {xxhash.xxh64_intdigest(data[start:end], mark) for start, end, mark in segments}
+    return {xxhash.xxh64_intdigest(line[start:end].encode(), mark) for start, end, mark in segments}
 
 
 def _signatures(lines: np.ndarray) -> np.ndarray:
@@ -155,10 +169,14 @@ def repeated_lines(
 
     id_type = dict(texts.dtypes)["id"]
     seen = materialize(spark, texts.mapInArrow(occurrences, f"id {id_type}, line int, item long"), "lines")
-    by_key = Window.partitionBy("key")
     keys = texts.mapInArrow(listed, "key long, item long")
-    keys = keys.withColumns({"low": F.min("item").over(by_key), "high": F.max("item").over(by_key)})
-    members = materialize(spark, keys.where("low < high").select("key", "item").distinct(), "lines")
+    # Each task sums up a common key before the shuffle.  The keys of several lines are then
+    # written: Spark knows how many they are, and broadcasts them or splits the rows of a common one.
+    shared = keys.groupBy("key").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low < high")
+    shared = materialize(spark, shared.select("key"), "keys")
+    # Dealt by both columns: the rows of one key must not have to meet in one task here.
+    members = keys.join(shared, "key", "left_semi").repartition("key", "item").distinct()
+    members = materialize(spark, members, "lines")
     values = texts.mapInArrow(lines, "item long, value string").join(members.select("item").distinct(), "item", "left_semi")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = links_within_keys(members.join(values.dropDuplicates(["item"]), "item"), partitions, compare)
@@ -187,8 +205,9 @@ def _cut(text_col: str) -> Column:
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without repeated lines; of rows that share an id or have none, each is a document of its own."""
-    rows = with_row_keys(docs.sparkSession, docs, F.col(id_col))
-    return without_lines(rows, repeated_lines(rows, "_row", text_col), "_row", text_col).drop("_row")
+    rows = with_row_keys(docs.sparkSession, packed(docs, id_col, text_col), F.col(id_col))
+    cleaned = without_lines(rows, repeated_lines(rows, "_row", text_col), "_row", text_col)
+    return unpacked(cleaned, docs.columns, id_col, text_col)
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

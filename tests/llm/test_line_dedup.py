@@ -74,3 +74,12 @@ def test_rows_without_ids_and_empty_tables(spark):
     assert [tuple(r) for r in repeated_lines(docs).collect()] == [(4, [0])]
     assert [r["text"] for r in without_lines(docs, repeated_lines(docs)).orderBy("doc_id").collect()] == [line, "end", "end"]
     assert repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_a_segment_shared_by_very_many_lines(spark):
+    """More lines begin alike than are compared in one task; only the edited copies go."""
+    rng = random.Random(8)
+    bases = ["the same beginning of a line " + "".join(rng.choices("abcdefghijklmnop", k=30)) for _ in range(2500)]
+    rows = [*enumerate(bases), *[(5000 + i, f"{line}!") for i, line in enumerate(bases[:50])]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert {r["id"] for r in repeated_lines(docs).collect()} == set(range(5000, 5050))
