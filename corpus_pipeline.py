@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relata.llm.carried import packed, unpacked
 from relata.llm.decontamination import find_items
 from relata.llm.line_dedup import without_repeated_lines
 from relata.llm.quality import judged, measured
@@ -26,8 +27,9 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    rows = materialize(spark, measured(docs), "quality")
-    return judged(rows).where("kept").select(docs.columns)
+    read = ("text", "lang", "source")
+    rows = materialize(spark, measured(packed(docs, *read)), "quality")
+    return unpacked(judged(rows).where("kept"), docs.columns, *read)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,21 +39,19 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, or one without an id if none has any."""
-    rows = with_row_keys(spark, docs, F.col("doc_id").isNull(), F.col("doc_id"))
+    rows = with_row_keys(spark, packed(docs, "doc_id", "text"), F.col("doc_id").isNull(), F.col("doc_id"))
     kept = near_duplicates(rows, "_row").where("id = component").select(F.col("id").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    return unpacked(rows.join(kept, "_row", "left_semi"), docs.columns, "doc_id", "text")
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut benchmark passages out, and drop documents that largely consist of them."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     # The search hands on whatever is given as the id: here all other columns, so that nothing has to be joined back.
-    others = {name: f"c{i}" for i, name in enumerate(docs.columns) if name not in ("text", "n_chars")}
-    record = F.struct(F.lit(True).alias("row"), *[F.col(f"`{name}`").alias(short) for name, short in others.items()])
-    found = find_items(docs.select(record.alias("record"), "text"), items, "record")
+    found = find_items(packed(docs, "text"), items, "others")
     kept = found.where(F.col("n_hit") <= MOST_BENCHMARK_SHARE * F.col("n_words"))
-    cleaned = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("bigint")}
-    return kept.select(*[(cleaned[c] if c in cleaned else F.col("id")[others[c]]).alias(c) for c in docs.columns])
+    cleaned = _counted(kept.select(F.col("id").alias("others"), F.col("clean_text").alias("text")))
+    return unpacked(cleaned, docs.columns, "text", "n_chars")
 
 
 def piece_encoding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
