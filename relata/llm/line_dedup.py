@@ -10,13 +10,13 @@ under a segment are compared with a banded edit distance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relata.llm.carried import packed, unpacked
@@ -26,6 +26,9 @@ from relata.sources.store import materialize, with_row_keys
 
 SPACE = " \t\x0b\x0c\r"
 _CELLS = 1 << 21  # characters compared at once
+SAMPLE_TEXTS = 10_000  # texts that are searched for common segments
+COMMON_LINES = 8  # lines of the sample that make a segment common
+MOST_COMMON = 10_000  # common segments that every task is told of
 
 
 def long_lines(text: str | None, least_chars: int) -> Iterator[tuple[int, str, int]]:
@@ -126,6 +129,18 @@ def similar_lines(lines: np.ndarray, left: np.ndarray, right: np.ndarray, edits:
     return out
 
 
+def _common_keys(texts: DataFrame, listed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``(key, common)``: keys under which several lines of a sample of the texts are listed, the most common ones.
+
+    They only decide how rows are dealt to tasks, never which lines are compared.
+    """
+    count = texts.count()
+    some = texts.sample(min(1.0, SAMPLE_TEXTS / count), seed=1) if count else texts
+    found = listed(some).distinct().groupBy("key").agg(F.count("*").alias("lines")).where(F.col("lines") >= COMMON_LINES)
+    found = found.orderBy(F.desc("lines")).limit(MOST_COMMON).select("key", F.lit(True).alias("common"))
+    return materialize(texts.sparkSession, found, "keys")
+
+
 def repeated_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 2, least_chars: int = 20
 ) -> DataFrame:
@@ -169,13 +184,15 @@ def repeated_lines(
 
     id_type = dict(texts.dtypes)["id"]
     seen = materialize(spark, texts.mapInArrow(occurrences, f"id {id_type}, line int, item long"), "lines")
-    keys = texts.mapInArrow(listed, "key long, item long")
-    # Each task sums up a common key before the shuffle.  The keys of several lines are then
-    # written: Spark knows how many they are, and broadcasts them or splits the rows of a common one.
-    shared = keys.groupBy("key").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low < high")
-    shared = materialize(spark, shared.select("key"), "keys")
-    # Dealt by both columns: the rows of one key must not have to meet in one task here.
-    members = keys.join(shared, "key", "left_semi").repartition("key", "item").distinct()
+
+    def keys_of(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(listed, "key long, item long")
+
+    keys = keys_of(texts).join(F.broadcast(_common_keys(texts, keys_of)), "key", "left")
+    # A common key is known to have several lines, so its rows need not meet: each line of it is a group of its own.
+    group = Window.partitionBy("key", F.when(F.col("common"), F.col("item")))
+    keys = keys.withColumns({"low": F.min("item").over(group), "high": F.max("item").over(group)})
+    members = keys.where("common or low < high").select("key", "item").distinct()
     members = materialize(spark, members, "lines")
     values = texts.mapInArrow(lines, "item long, value string").join(members.select("item").distinct(), "item", "left_semi")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
