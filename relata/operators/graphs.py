@@ -73,6 +73,39 @@ def pairs_around(links: DataFrame, block: int = HUB_BLOCK) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
+def most_shared(links: DataFrame, k: int, block: int = HUB_BLOCK, hubs: int = 8) -> DataFrame:
+    """``(item, other, shared, position)``: the ``k`` others that share most of an item's neighbours.
+
+    ``links`` holds each link ``(a, b)`` once; items and others are from ``b``, neighbours from ``a``.
+    The pairs around the largest few ``hubs`` aren't listed, as they would outnumber
+    all others.  Items linked to the same hubs differ by their other neighbours
+    only: where two have none in common, the smallest of such items come first.
+    """
+    spark = links.sparkSession
+    largest = links.groupBy("a").agg(F.count("*").alias("n")).where(F.col("n") > block).orderBy(F.desc("n"), "a").limit(hubs)
+    largest = materialize(spark, largest.agg(F.collect_list("a").alias("all")).select(F.posexplode("all").alias("bit", "a")), "hubs")
+    sets = links.join(largest, "a").groupBy("b").agg(F.bit_or(F.expr("shiftleft(1, bit)")).alias("hubs"))
+    sets = materialize(spark, sets.withColumnRenamed("b", "item"), "hub-members")
+
+    pairs = pairs_around(links.join(largest, "a", "left_anti"), block)
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("item").alias(side), F.col("hubs").alias(f"hubs_{side}")), side, "left")
+    common = F.coalesce(F.bit_count(F.col("hubs_a").bitwiseAND(F.col("hubs_b"))), F.lit(0))
+    pairs = pairs.select("a", "b", (F.col("shared") + common).alias("shared"))
+    both = pairs.select(F.inline(F.array(*[F.struct(F.col(x).alias("item"), F.col(y).alias("other"), "shared") for x, y in ("ab", "ba")])))
+
+    # One more than k, as an item doesn't go with itself.
+    members = top_per_item(sets.select("hubs", F.col("item").alias("other"), F.lit(0).alias("n")), "hubs", "other", "n", k + 1)
+    kinds = sets.select(F.col("hubs").alias("kind")).distinct()
+    overlap = F.bit_count(F.col("kind").bitwiseAND(F.col("hubs"))).cast("bigint")
+    near = kinds.crossJoin(members).select("kind", "other", overlap.alias("shared")).where("shared > 0")
+    near = materialize(spark, top_per_item(near, "kind", "other", "shared", k + 1).drop("position"), "hub-members")
+    near = sets.join(near, F.col("hubs") == F.col("kind")).where("item <> other").select("item", "other", "shared")
+    # All rows of an item meet in one task, for both the sums and the order.
+    found = both.union(near).repartition(parallelism(spark), "item")
+    return top_per_item(found.groupBy("item", "other").agg(F.max("shared").alias("shared")), "item", "other", "shared", k)
+
+
 def shared_neighbours(links: DataFrame, block: int = HUB_BLOCK) -> DataFrame:
     """``(a, b, shared)`` for all a < b that aren't linked themselves but have neighbours in common.
 

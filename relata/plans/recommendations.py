@@ -8,11 +8,12 @@ of all users, as if ``prior`` more people with average taste liked it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from relata.operators.graphs import pairs_around, top_per_item
+from relata.operators.graphs import most_shared, top_per_item
 from relata.operators.ordering import number_rows
+from relata.session import parallelism
 from relata.sources.store import TableStore, materialize
 from relata.sources.tables import table_path
 
@@ -28,7 +29,7 @@ def by_popularity(likes: DataFrame, media: DataFrame) -> DataFrame:
 
 
 def most_popular(likes: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
-    """``(user_id, media_id)``: the ``k`` most liked media that each user doesn't like yet.
+    """``(user_id, media_id, likes)``: the ``k`` most liked media that each user doesn't like yet.
 
     A user's liked media leave gaps in the places; the first k places in gaps
     are the answer, so no user meets more than k other media.
@@ -39,7 +40,7 @@ def most_popular(likes: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
     after = F.coalesce(F.lead("place").over(in_order) - 1, F.lit(ranked.count()))
     gaps = places.select("user_id", "place", F.least(after, F.row_number().over(in_order) - 1 + k).alias("last"))
     gap = F.when(F.col("last") > F.col("place"), F.sequence(F.col("place") + 1, F.col("last")))
-    return gaps.select("user_id", F.explode(gap).alias("place")).join(ranked, "place").select("user_id", "media_id")
+    return gaps.select("user_id", F.explode(gap).alias("place")).join(ranked, "place").select("user_id", "media_id", "likes")
 
 
 def suggestions(likes: DataFrame, ranked: DataFrame, k: int, prior: float = PRIOR) -> DataFrame:
@@ -49,23 +50,32 @@ def suggestions(likes: DataFrame, ranked: DataFrame, k: int, prior: float = PRIO
     media liked together with the user's own and the most popular ones.
     """
     spark = likes.sparkSession
-    together = pairs_around(likes.select(F.col("user_id").alias("a"), F.col("media_id").alias("b")))
-    both = F.inline(F.array(*[F.struct(F.col(x).alias("liked"), F.col(y).alias("media_id"), "shared") for x, y in ("ab", "ba")]))
-    similar = materialize(spark, top_per_item(together.select(both), "liked", "media_id", "shared", SIMILAR), "similar-media")
+    similar = most_shared(likes.select(F.col("user_id").alias("a"), F.col("media_id").alias("b")), SIMILAR)
+    similar = similar.select(F.col("item").alias("liked"), F.col("other").alias("media_id"), "shared").join(ranked, "media_id")
+    lists = [F.collect_list(c).alias(c) for c in ("media_id", "shared", "likes")]
+    similar = materialize(spark, similar.groupBy("liked").agg(*lists), "similar-media")
 
     trust = likes.join(ranked, "media_id").select(
         "user_id", F.col("media_id").alias("liked"), (1 / (F.col("likes") + F.lit(prior))).alias("trust")
     )
     trust = materialize(spark, trust, "trust")
-    own = trust.join(similar, "liked").select("user_id", "media_id", (F.col("shared") * F.col("trust")).alias("own"))
-    popular = most_popular(likes, ranked, k).withColumn("own", F.lit(0.0))
-    candidates = own.union(popular).groupBy("user_id", "media_id").agg(F.sum("own").alias("own"))
-    candidates = candidates.join(likes, ["user_id", "media_id"], "left_anti")
-
     everyone = trust.groupBy("user_id").agg((F.sum("trust") * prior).alias("general"))
     everyone = materialize(spark, everyone, "taste")
+
+    def one(rows: DataFrame, media_id: str, likes: Column) -> DataFrame:
+        lists = F.array(media_id).alias("media_id"), F.array(F.lit(0).cast("bigint")).alias("shared"), F.array(likes).alias("likes")
+        return rows.select("user_id", F.lit(0.0).alias("trust"), *lists)
+
+    # Candidates travel to their user as lists, once; a user's own media go along without a number of likes.
+    own = trust.join(similar, "liked").select("user_id", "trust", "media_id", "shared", "likes")
+    lists = own.union(one(most_popular(likes, ranked, k), "media_id", F.col("likes")))
+    lists = lists.union(one(trust, "liked", F.lit(None).cast("bigint"))).repartition(parallelism(spark), "user_id")
+    candidates = lists.select("user_id", "trust", F.inline(F.arrays_zip("media_id", "shared", "likes")))
+    candidates = candidates.groupBy("user_id", "media_id").agg(
+        F.sum(F.col("shared") * F.col("trust")).alias("own"), F.max("likes").alias("likes"), F.bool_or(F.col("likes").isNull()).alias("known")
+    )
     share = F.col("likes") / F.lit(max(everyone.count(), 1))
-    scored = candidates.join(everyone, "user_id").join(ranked, "media_id")
+    scored = candidates.where("not known").join(everyone, "user_id")
     scored = scored.select("user_id", "media_id", (F.col("own") + F.col("general") * share).alias("score"))
     return top_per_item(scored, "user_id", "media_id", "score", k)
 

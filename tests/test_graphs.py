@@ -2,11 +2,12 @@
 
 import random
 from collections import Counter, defaultdict, deque
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 
-from relata.operators.graphs import components, fewest_steps, influence, shared_neighbours
+from relata.operators import graphs
+from relata.operators.graphs import components, fewest_steps, influence, most_shared, pairs_around, shared_neighbours
 
 
 def links_of(spark, pairs):
@@ -71,6 +72,38 @@ def test_shared_neighbours_of_hubs(spark, block):
     assert found == expected and len(found) > 300
 
 
+@pytest.mark.parametrize("hubs", [0, 2, 8])
+def test_most_shared_counts_hubs_without_their_pairs(spark, hubs):
+    """Five hubs are linked to many items each; however many are set apart, the order is that of all pairs."""
+    rng = random.Random(6)
+    links = {(a, rng.randrange(60)) for a in range(40) for _ in range(4)}
+    links |= {(100 + hub, b) for hub in range(5) for b in range(80) if rng.random() < 0.2 + 0.15 * hub}
+    around = defaultdict(set)
+    for a, b in links:
+        around[a].add(b)
+    shared = Counter(pair for members in around.values() for pair in permutations(members, 2))
+    for k in (1, 7, 100):
+        expected = []
+        for item in {a for a, _ in shared}:
+            others = sorted((-n, b) for (a, b), n in shared.items() if a == item)[:k]
+            expected += [(item, b, -n, place) for place, (n, b) in enumerate(others, 1)]
+        found = most_shared(links_of(spark, [*links]), k, block=10, hubs=hubs).select("item", "other", "shared", "position")
+        assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
+
+
+def test_most_shared_does_not_list_the_pairs_around_a_hub(spark, monkeypatch):
+    listed = []
+
+    def counted(links, block):
+        listed.append(pairs_around(links, block).count())
+        return pairs_around(links, block)
+
+    monkeypatch.setattr(graphs, "pairs_around", counted)
+    links = links_of(spark, [(1, b) for b in range(3000)] + [(2, 5), (2, 2999)])
+    found = most_shared(links, 2, block=1000).where("item = 5").orderBy("position").select("other", "shared").collect()
+    assert listed == [1] and [tuple(r) for r in found] == [(2999, 2), (0, 1)]
+
+
 @pytest.mark.parametrize("pairs", [CASES[0], CASES[3], CASES[5]])
 def test_influence_is_the_fixed_point(spark, pairs):
     pairs = sorted({(a, b) for a, b in pairs if a != b})
