@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from relata.operators.packed_links import PackedLinks
 from relata.session import parallelism
 from relata.sources.store import materialize
 
@@ -146,32 +147,24 @@ def influence(links: DataFrame, follow: float = 0.85, accuracy: float = 0.0005)
     follows from the weights of those who link to it, and the weights divided
     by their sum are the result.  Before each round the weights are scaled so
     that their sum fits the same rule, which leaves only their proportions to
-    settle.  A step shrinks the total error by ``follow`` at least; the rounds
-    end once no more than ``accuracy`` can be wrong in all weights together.
+    settle.
+
+    No weight is wrong by more than the part ``accuracy`` at the end.  If every
+    weight changes by less than some part of 1 in a step, none is wrong by more
+    than that part.  A larger change at one item, divided by its weight, is the
+    part by which it can mislead any other, times the walk's visits to the item
+    before it leaves for good: 1 / (1 - follow ** 2) at most.
     """
-    spark, steps = links.sparkSession, 4
-    degrees = links.groupBy("a").agg((follow / F.count("*")).alias("part"))
-    weighted = materialize(spark, links.join(materialize(spark, degrees, "degrees"), "a"), "links")
-    sources = weighted.select(F.col("a").alias("item")).distinct()
-    # Nobody links to the other items: their weight is 1.
-    linked = weighted.select(F.col("b").alias("item")).distinct().join(sources.withColumn("leads", F.lit(True)), "item", "left")
-    weights = materialize(spark, linked.select("item", F.coalesce("leads", F.lit(False)).alias("leads"), F.lit(1.0).alias("weight")), "influence")
-    others = sources.join(weights, "item", "left_anti")
-    whole, change = weights.count() + follow * others.count(), None
-    while whole and (change is None or change * follow**steps / (1 - follow**steps) > accuracy):
-        total = weights.agg(F.sum("weight") - follow * F.coalesce(F.sum(F.when(F.col("leads"), F.col("weight"))), F.lit(0.0))).first()[0]
-        start = weights.select("item", "leads", (F.col("weight") * F.lit(whole / total)).alias("weight"))
-        moved = start
-        for _ in range(steps):
-            passed = weighted.join(moved.select(F.col("item").alias("a"), "weight"), "a", "left")
-            received = F.sum(F.col("part") * F.coalesce("weight", F.lit(1.0)))
-            moved = passed.groupBy(F.col("b").alias("item")).agg((1 + received).alias("weight"))
-        both = start.withColumnRenamed("weight", "before").join(moved, "item")
-        weights = materialize(spark, both.withColumn("change", F.abs(F.col("weight") - F.col("before"))), "influence")
-        change = weights.agg(F.sum("change")).first()[0]
-    ranked = weights.select("item", "weight").union(others.select("item", F.lit(1.0)))
-    total = ranked.agg(F.sum("weight")).first()[0]
-    return ranked.select("item", (F.col("weight") / F.lit(total)).alias("influence"))
+    tolerance = accuracy / 2
+    packed = PackedLinks(links, follow)
+    if not packed.count:
+        return packed.items.select("item", F.lit(1.0).alias("influence"))
+    settled, scale, doubt = None, 1.0, None
+    while doubt is None or doubt / (1 - follow**2) > tolerance:
+        settled = packed.after(settled, scale, 4, tolerance)
+        change, doubt, total = settled.agg(F.sum("change"), F.sum("doubt"), F.sum("total")).first()
+        scale = packed.count / (packed.count - change)
+    return packed.weights(settled).select("item", (F.col("weight") / F.lit(total)).alias("influence"))
 
 
 def top_per_item(pairs: DataFrame, item: str, other: str, score: str, k: int) -> DataFrame:

@@ -6,8 +6,9 @@ from itertools import combinations, permutations
 
 import pytest
 
-from relata.operators import graphs
+from relata.operators import graphs, packed_links
 from relata.operators.graphs import components, fewest_steps, influence, most_shared, pairs_around, shared_neighbours
+from relata.sources import store
 
 
 def links_of(spark, pairs):
@@ -117,3 +118,34 @@ def test_influence_is_the_fixed_point(spark, pairs):
         linked = sum(found[a] / out[a] for a, b in pairs if b == item)
         assert value == pytest.approx(0.15 / len(found) + 0.85 * (linked + idle / len(found)), rel=2e-3)
     assert sum(found.values()) == pytest.approx(1)
+
+
+def test_influence_across_many_blocks_and_parts_of_a_hub(spark, monkeypatch):
+    """Items 0 and 1 write to very many, and nearly all write to item 2."""
+    pairs = {(hub, b) for hub in (0, 1) for b in range(2, 90)} | {(a, 2) for a in range(90) if a % 7} | set(some_pairs(8, 90, 200))
+    links = links_of(spark, sorted((a, b) for a, b in pairs if a != b))
+    expected = dict(influence(links).collect())
+    monkeypatch.setattr(packed_links, "BLOCK", 8)
+    monkeypatch.setattr(packed_links, "HUB", 20)
+    packed = packed_links.PackedLinks(links, 0.85)
+    assert packed.blocks == 12 and packed.packed.count() > 12
+    assert dict(influence(links).collect()) == pytest.approx(expected, rel=1e-3)
+
+
+def test_influence_of_many_groups_takes_no_more_rounds_than_of_one(spark, monkeypatch):
+    written = []
+
+    def folder(spark, label):
+        written.append(label)
+        return new_folder(spark, label)
+
+    new_folder = store.new_folder
+    monkeypatch.setattr(store, "new_folder", folder)
+    group = sorted({(a, b) for a, b in some_pairs(3, 30, 120) if a != b})
+    tables = []
+    for groups in (1, 1000):
+        written.clear()
+        links = links_of(spark, group).crossJoin(spark.range(groups)).selectExpr("a + 100 * id AS a", "b + 100 * id AS b")
+        assert influence(links).count() == groups * len({item for pair in group for item in pair})
+        tables.append(len(written))
+    assert tables[0] == tables[1]
